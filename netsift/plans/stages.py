@@ -44,14 +44,15 @@ def raw_column_check(landed: DataFrame, required=C.RAW_CONN_COLUMNS):
     return check_columns(landed.sparkSession, landed.columns, required)
 
 
-def merge_landed(landed: DataFrame, captures: DataFrame, warn: bool = True) -> DataFrame:
+def merge_landed(landed: DataFrame, captures: DataFrame, keep=()) -> DataFrame:
     """Merge landed connection records of all registered captures.
 
     Keeps the 20 text fields ts .. resp_ip_bytes and adds the integer class
     label: 0 where the label text equals the capture's benign text exactly,
     otherwise the capture's class code. Records of unregistered captures are
     left out. The registry is a lookup table joined by broadcast after its
-    size is checked, so the records are never shuffled.
+    size is checked, so the records are never shuffled. ``keep`` names
+    further landed columns to carry along at the end.
     """
     _, ok = raw_column_check(landed)
     enforce(ok, "landed records lack some of the raw connection columns", raise_on_failure=False)
@@ -64,6 +65,7 @@ def merge_landed(landed: DataFrame, captures: DataFrame, warn: bool = True) -> D
     return joined.select(
         *[col(c) for c in MERGED_TEXT_COLUMNS],
         encode_label(col(C.LABEL), F.col("_benign_value"), F.col("_class_code")).alias(C.LABEL),
+        *[col(k) for k in keep],
     )
 
 
