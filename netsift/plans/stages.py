@@ -190,12 +190,20 @@ def engineer_features(
             checks.append((name,) + row)
             if not row[-1]:
                 log.warning("cardinality check %s failed for %s", name, row[0])
+    return FeatureResult(transform_features(cleaned, model, state_col, history_col), model, checks)
+
+
+
+def transform_features(cleaned: DataFrame, model: ReductionModel | None, state_col: str = "connState",
+                       history_col: str = "history") -> DataFrame:
+    """The feature projection with a fitted history model (works on streams)."""
+    ports, addresses = feature_roles(cleaned)
     out = []
     for c in cleaned.columns:
         if c in addresses:
             continue
-        if c in bucketed:
-            out.append(bucketed[c].alias(c))
+        if c in ports:
+            out.append(bucket_port(col(c)).alias(c))
         elif c == state_col:
             out.append(collapse_conn_state(col(c)).alias(c))
         elif c == history_col and model is not None:
@@ -204,7 +212,7 @@ def engineer_features(
             out.append(col(c))
     for a in addresses:
         out.extend(octet_columns(a, col(a)))
-    return FeatureResult(cleaned.select(*out), model, checks)
+    return cleaned.select(*out)
 
 
 # ---------------------------------------------------------------- serve
@@ -249,13 +257,28 @@ def serve_features(features: DataFrame, dedupe: bool = True, observe: bool = Fal
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~complete).alias("excluded_null_rows"),
         )
-    kept = source.where(complete)
     model = fit_categories(features.where(complete), texts)
-    encoded = kept.select(*[col(c) for c in ints], *[e for t in texts for e in model.indicators(t)])
+    encoded = encode_rows(source, model)
     table = encoded.dropDuplicates() if dedupe else encoded
     return ServeResult(table, model, type_check, encoded, observation)
 
 
+def complete_rows(df: DataFrame) -> DataFrame:
+    """Rows without NULL in any column."""
+    complete = F.lit(True)
+    for c in df.columns:
+        complete = complete & col(c).isNotNull()
+    return df.where(complete)
+
+
+def encode_rows(features: DataFrame, model: CategoryModel) -> DataFrame:
+    """Served columns of the complete feature rows with a fitted category
+    model: label, integer features, then indicators (works on streams)."""
+    ints, texts = served_layout(features)
+    kept = complete_rows(features)
+    return kept.select(*[col(c) for c in ints], *[e for t in texts for e in model.indicators(t)])
+
+
 def readiness_check(served: DataFrame, raise_on_failure: bool = True) -> list:
     """Every served column int without NULL or NaN (one aggregate)."""
     rows = check_model_ready(served)

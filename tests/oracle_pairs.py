@@ -5,6 +5,7 @@ over views named as the tables.
 """
 
 from netsift.plans import ingest_jobs, iiot_jobs, pipeline_jobs, transform_jobs
+from netsift.streaming import jobs as streaming_jobs
 
 PAIRS = {
     "merged_connections": [transform_jobs.merge_captures, ingest_jobs.write_stage_csv],
@@ -66,3 +67,10 @@ PAIRS.update({
     "cleaned_text_distinct_counts": [transform_jobs.column_distinct_counts],
     "high_cardinality_categoricals": [transform_jobs.high_cardinality_columns],
 })
+
+
+PAIRS.update({
+    "distinct_records_first_arrival": [streaming_jobs.stream_land_connections],
+    "label_counts_by_capture": [streaming_jobs.stream_class_counts],
+    "timely_hourly_counts": [streaming_jobs.stream_hourly_counts],
+})
