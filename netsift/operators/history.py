@@ -95,6 +95,34 @@ class ReductionModel:
             expr = F.when(cond, F.lit(dst)) if expr is None else expr.when(cond, F.lit(dst))
         return F.lit(None).cast("string") if expr is None else expr.otherwise(F.lit(None).cast("string"))
 
+    def apply(self, df: DataFrame, source: str, target: str, missing: str | None = None) -> DataFrame:
+        """Adds (or replaces) ``target`` with the final label of ``source``.
+
+        Each step is its own named column, so every flag pass is evaluated
+        once per row rather than once per reference in the next step.
+        """
+        rules = self.collapse.rules
+        kept = [s for s in self.survivors if s is not None]
+        h1 = df.withColumn("_h1", first_flag(F.col(source), rules.malicious))
+        h2 = h1.withColumn("_h2", first_flag(F.col("_h1"), rules.benign) if self.collapse.second_pass else F.col("_h1"))
+        merged = rules.group(F.col("_h2"))
+        h3 = h2.withColumn("_h3", F.when(F.col("_h2").isin(kept), F.col("_h2")).otherwise(merged) if kept else merged)
+        final = self._final(F.col("_h3"))
+        if missing is not None:
+            final = F.coalesce(final, F.lit(missing))
+        return h3.withColumn(target, final).drop("_h1", "_h2", "_h3")
+
+    def _final(self, r1: Column) -> Column:
+        by_final: dict = {}
+        for src, dst in self.final_of:
+            if src is not None and dst is not None:
+                by_final.setdefault(dst, []).append(src)
+        expr = None
+        for dst, sources in sorted(by_final.items()):
+            cond = r1.isin(sources)
+            expr = F.when(cond, F.lit(dst)) if expr is None else expr.when(cond, F.lit(dst))
+        return F.lit(None).cast("string") if expr is None else expr.otherwise(F.lit(None).cast("string"))
+
     @property
     def labels(self) -> list:
         return sorted({dst for _, dst in self.final_of}, key=lambda v: (v is None, v))

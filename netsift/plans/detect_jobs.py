@@ -16,7 +16,7 @@ from netsift.operators.metrics import confusion_matrix as matrix_of
 from netsift.operators.sampling import detector_sets, seeded_rank
 from netsift.plans import stages
 from netsift.plans.transform_jobs import serve_features
-from netsift.session import work_dir
+from netsift.session import checkpointed, work_dir
 from netsift.sources.files import write_parquet
 from netsift.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def build_detector_sets(spark: SparkSession, tables_dir: str, seed: int = SEED)
     set per family, stored (partitioned by set) for reuse."""
     # The served table feeds several size counts and every set; store it
     # once in the checkpoint folder instead of recomputing its lineage.
-    served = serve_features(spark, tables_dir).checkpoint()
+    served = checkpointed(serve_features(spark, tables_dir))
     sets = detector_sets(served, seed)
     dest = work_dir(spark, "detector-sets")
     write_parquet(sets, dest, ["set"])
@@ -62,7 +62,7 @@ def truth_of(label: str = C.LABEL):
 
 
 def _stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     merged = stages.merge_landed(raw.withColumn("_capture", F.col("capture_id")), read_table(spark, tables_dir, "captures"),
                                  keep=("_capture",))
     return merged.select(

@@ -16,7 +16,7 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-
 
 
 def iiot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "iiot_records")
+    return read_table(spark, tables_dir, "iiot_records", spread_scan=True)
 
 
 def explore_iiot(spark: SparkSession, tables_dir: str) -> DataFrame:

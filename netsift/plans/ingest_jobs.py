@@ -19,7 +19,7 @@ LANDED_COLUMNS = C.RAW_CONN_COLUMNS + ("capture_id", "arrived_at")
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "conn_log_lines")
+    return read_table(spark, tables_dir, "conn_log_lines", spread_scan=True)
 
 
 def land_conn_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def log_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_iiot_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the industrial records unchanged, as an all-text table."""
-    src = read_table(spark, tables_dir, "iiot_records")
+    src = read_table(spark, tables_dir, "iiot_records", spread_scan=True)
     dest = work_dir(spark, "landing") + "/iiot"
     landing.land_table(src, dest, by_capture=False)
     return spark.read.parquet(dest).select(*[col(c) for c in src.columns])
@@ -61,9 +61,9 @@ def land_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     dest = work_dir(spark, "landing")
     lines = log_lines(spark, tables_dir).join(fmt("labeled_conn_log"), "capture_id", "left_semi")
     landing.land_log_lines(lines, f"{dest}/conn_log", f"{dest}/quarantine")
-    conn = read_table(spark, tables_dir, "conn_raw").join(fmt("landed_conn"), "capture_id", "left_semi")
+    conn = read_table(spark, tables_dir, "conn_raw", spread_scan=True).join(fmt("landed_conn"), "capture_id", "left_semi")
     landing.land_table(conn, f"{dest}/conn")
-    iiot = read_table(spark, tables_dir, "iiot_records").crossJoin(fmt("csv_headered"))
+    iiot = read_table(spark, tables_dir, "iiot_records", spread_scan=True).crossJoin(fmt("csv_headered"))
     landing.land_table(iiot, f"{dest}/iiot")
     counts = []
     for name in ("conn_log", "conn", "iiot"):
@@ -126,13 +126,13 @@ def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First twenty landed records by arrival, uid and start time."""
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     return profile.preview(raw, 20, [F.col("arrived_at").asc(), F.col("uid").asc(), F.col("ts").asc()])
 
 
 def distinct_conn_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw connection states, NULL included."""
-    return profile.distinct_values(read_table(spark, tables_dir, "conn_raw"), "conn_state")
+    return profile.distinct_values(read_table(spark, tables_dir, "conn_raw", spread_scan=True), "conn_state")
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     arrival time); each is map-side combined, so a much-repeated record costs
     one row per task in the exchange.
     """
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     full = raw.groupBy(*[col(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("_c"))
     no_arrival = [c for c in raw.columns if c != "arrived_at"]
     records = full.groupBy(*[col(c) for c in no_arrival]).agg(
@@ -165,7 +165,7 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per capture and UTC event day: rows, rows over an hour late, worst delay."""
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     ts = strict_double(F.col("ts"))
     delay = epoch_seconds(F.col("arrived_at"), raw.schema["arrived_at"].dataType) - ts
     rows = raw.select("capture_id", ts.alias("_ts"), delay.alias("_delay")).where(F.col("_ts").isNotNull())
@@ -178,7 +178,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed-connection capture: rows, benign rows, distinct hosts, time range."""
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     registry = read_table(spark, tables_dir, "captures").where(F.col("source_format") == "landed_conn").select(
         "capture_id", "capture_name", "benign_value"
     )
@@ -207,7 +207,7 @@ def explore_conn_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per capture: shape, label counts and binary-label counts."""
     from netsift.plans.explore import explore_counts
 
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     registry = bounded_broadcast(read_table(spark, tables_dir, "captures").select("capture_id", F.col("benign_value").alias("_benign")))
     joined = raw.join(registry, "capture_id", "left")
     return explore_counts(joined, "label", F.col("_benign"), by=["capture_id"]).select("capture_id", "section", "value", "n")
@@ -218,7 +218,7 @@ def upsert_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivered version, and store the merged table."""
     from netsift.operators.upsert import upsert_latest
 
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     dest = work_dir(spark, "upsert")
     merged = upsert_latest(None, raw, "uid", "arrived_at")
     write_parquet(merged, dest)
@@ -229,7 +229,7 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct non-NULL values per text column of the landing."""
     from netsift.operators.approx import approx_distinct
 
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     texts = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
     return approx_distinct(raw, texts)
 
@@ -238,5 +238,5 @@ def approx_frequent_histories(spark: SparkSession, tables_dir: str) -> DataFrame
     """History values in at least one percent of landed records."""
     from netsift.operators.approx import frequent_items
 
-    raw = read_table(spark, tables_dir, "conn_raw")
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     return frequent_items(raw, "history", support=0.01, error=0.001).withColumnRenamed("value", "history")

@@ -15,6 +15,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from netsift import config as C
@@ -78,8 +79,14 @@ def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataF
     if stage == "merge":
         store.write(spark, "merge", stages.merge_landed(landed, captures))
     elif stage == "clean":
-        result = stages.clean(store.read(spark, "merge"))
-        store.write(spark, "clean", result.table, {"metadata": result.metadata, "pruning": result.report})
+        # The profile, the cleaned table and the metadata table all read the
+        # typed rows: parse the text once for the three of them.
+        typed = stages.type_connections(store.read(spark, "merge")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            result = stages.clean_typed(typed)
+            store.write(spark, "clean", result.table, {"metadata": result.metadata, "pruning": result.report})
+        finally:
+            typed.unpersist()
     elif stage == "features":
         result = stages.engineer_features(store.read(spark, "clean"))
         store.write(spark, "features", result.table)

@@ -16,14 +16,14 @@ def run_transformation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the four stages, storing each stage table; returns the served table."""
     root = work_dir(spark, "transformation")
     return pipeline.run_transformation(
-        spark, read_table(spark, tables_dir, "conn_raw"), read_table(spark, tables_dir, "captures"), root
+        spark, read_table(spark, tables_dir, "conn_raw", spread_scan=True), read_table(spark, tables_dir, "captures"), root
     )
 
 
 def resume_transformation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run stopped after cleaning, resumed from its last complete stage."""
     root = work_dir(spark, "transformation")
-    landed = read_table(spark, tables_dir, "conn_raw")
+    landed = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     captures = read_table(spark, tables_dir, "captures")
     pipeline.run_transformation(spark, landed, captures, root, stop_after="clean")
     return pipeline.resume_transformation(spark, root)

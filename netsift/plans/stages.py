@@ -101,13 +101,17 @@ class CleanResult:
     class_check: list
 
 
-def clean(merged: DataFrame, warn_missing_classes: bool = True) -> CleanResult:
+def clean(merged: DataFrame) -> CleanResult:
     """Type the merged table, set ts and uid aside, drop pruned columns.
 
     One aggregate judges every column by all three rules (before any drop)
     and counts the expected classes.
     """
-    typed = type_connections(merged)
+    return clean_typed(type_connections(merged))
+
+
+def clean_typed(typed: DataFrame) -> CleanResult:
+    """Cleaning of an already typed merged table."""
     metadata, features = split_metadata(typed, C.METADATA_COLUMNS)
     profile = profile_for_pruning(features, classes=C.EXPECTED_CLASSES)
     class_check = check_classes(profile.class_counts, C.EXPECTED_CLASSES)
@@ -206,13 +210,14 @@ def transform_features(cleaned: DataFrame, model: ReductionModel | None, state_c
             out.append(bucket_port(col(c)).alias(c))
         elif c == state_col:
             out.append(collapse_conn_state(col(c)).alias(c))
-        elif c == history_col and model is not None:
-            out.append(F.coalesce(model.transform(col(c)), F.lit(C.MISSING_HISTORY)).alias(c))
         else:
             out.append(col(c))
     for a in addresses:
         out.extend(octet_columns(a, col(a)))
-    return cleaned.select(*out)
+    projected = cleaned.select(*out)
+    if model is not None and history_col in projected.columns:
+        projected = model.apply(projected, history_col, history_col, C.MISSING_HISTORY)
+    return projected
 
 
 # ---------------------------------------------------------------- serve

@@ -18,11 +18,12 @@ from netsift.operators.columns import col, column_kind, filter_class
 from netsift.operators.history import FlagRules, fit_collapse, fit_reduction, rare_round
 from netsift.operators.prune import profile_for_pruning, prune_report
 from netsift.plans import stages
+from netsift.session import checkpointed
 from netsift.sources.tables import read_table
 
 
 def landed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "conn_raw")
+    return read_table(spark, tables_dir, "conn_raw", spread_scan=True)
 
 
 def merged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,6 +34,12 @@ def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.type_connections(merged(spark, tables_dir))
 
 
+def typed_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed table stored once in the checkpoint folder, for jobs that
+    read it several times (fits, then the transform)."""
+    return checkpointed(typed(spark, tables_dir))
+
+
 def merge_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records of registered captures with an integer class label."""
     return merged(spark, tables_dir)
@@ -45,7 +52,7 @@ def type_conn_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed table without metadata and without pruned columns."""
-    return stages.clean(merged(spark, tables_dir)).table
+    return stages.clean_typed(typed_stage(spark, tables_dir)).table
 
 
 def conn_row_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,10 +198,9 @@ def reduce_history_cardinality(spark: SparkSession, tables_dir: str) -> DataFram
     """Each raw history with its final label after the rare-label rounds."""
     hist = _history_hist(spark, tables_dir)
     model = fit_reduction(hist, "value", "n")
-    return hist.select(
-        F.col("value").alias("history"),
-        F.coalesce(model.transform(F.col("value")), F.lit(C.MISSING_HISTORY)).alias("final_label"),
-        F.lit(model.rounds).cast("int").alias("rounds"),
+    labelled = model.apply(hist, "value", "final_label", C.MISSING_HISTORY)
+    return labelled.select(
+        F.col("value").alias("history"), "final_label", F.lit(model.rounds).cast("int").alias("rounds")
     )
 
 

@@ -38,6 +38,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back: later
+    passes read the stored rows in parallel, and a lost executor costs a
+    re-read rather than a recomputation of the whole lineage."""
+    spark = df.sparkSession
+    root = shared_root(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder path under the shared root, unique to this call."""
     return f"{shared_root(spark)}/netsift/{name}-{uuid.uuid4().hex[:12]}"

@@ -83,7 +83,7 @@ def read_log_files(spark: SparkSession, paths) -> DataFrame:
     Each file is read whole by one task (``wholetext``) so line numbers are
     exact; log files are rotated at a bounded size, so a task holds one file.
     """
-    files = spark.read.option("wholetext", True).text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.split(F.col("value"), "\n").alias("_lines")
     )
     # A file ending in a newline leaves one empty piece after it.

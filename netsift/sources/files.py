@@ -1,7 +1,7 @@
-"""CSV and Parquet sources and sinks.
+r"""CSV and Parquet sources and sinks.
 
 CSV written here keeps text exact: no trimming of leading or trailing spaces,
-NULL written as an empty field and the empty string as "", quotes doubled.
+NULL written as \N and the empty string as "", quotes doubled.
 The readers use the same conventions, so a table survives a round trip.
 """
 
@@ -17,8 +17,7 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -19,7 +19,7 @@ from netsift.functions.parse import strict_double
 from netsift.functions.time import epoch_seconds, utc_hour_start
 from netsift.operators.columns import col
 from netsift.plans import stages
-from netsift.session import work_dir
+from netsift.session import checkpointed, work_dir
 from netsift.sources.tables import read_table, table_path
 from netsift.streaming.sinks import BATCH, has_batches, latest_per_key, read_batches, write_batch
 from netsift.streaming.sources import file_stream, run_to_end
@@ -132,8 +132,8 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fitted_serving(spark: SparkSession, tables_dir: str):
     """Learn the cleaning, feature and encoding state from the batch table."""
     captures = read_table(spark, tables_dir, "captures")
-    merged = stages.merge_landed(read_table(spark, tables_dir, "conn_raw"), captures)
-    cleaned = stages.clean(merged)
+    merged = stages.merge_landed(read_table(spark, tables_dir, "conn_raw", spread_scan=True), captures)
+    cleaned = stages.clean_typed(checkpointed(stages.type_connections(merged)))
     feats = stages.engineer_features(cleaned.table)
     served = stages.serve_features(feats.table)
     return captures, cleaned.profile.dropped, feats.history, served.categories
@@ -183,7 +183,7 @@ def stream_score_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures, dropped, history, categories = fitted_serving(spark, tables_dir)
     from netsift.plans.transform_jobs import serve_features
 
-    served = serve_features(spark, tables_dir).checkpoint()
+    served = checkpointed(serve_features(spark, tables_dir))
     sets = detector_sets(served)
     feats = [c for c in served.columns if c != C.LABEL]
     forest = fit_isolation_forest(sets.where(F.col("set") == "train").drop("set"), feats)
