@@ -11,18 +11,23 @@ from pyspark.sql import functions as F
 from netsift.operators.columns import col
 
 
-def approx_distinct(df: DataFrame, cols, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct(df: DataFrame, cols, lg_k: int = 14, exact_below: int = 1000) -> DataFrame:
     """(column_name, approx_distinct): distinct non-NULL values per column.
 
-    One HyperLogLog++ pass estimates every column; a second pass counts
-    exactly only the columns estimated below ``exact_below``, which are
-    cheap to count and where a sketch's small error matters most.
+    One pass builds a HyperLogLog sketch per column (2**lg_k registers, a
+    relative standard error near 1.04 / 2**(lg_k/2), 0.8 % for 14); sketches
+    merge across tasks, so the exchange holds one sketch per column per task.
+    A second pass counts exactly only the columns estimated below
+    ``exact_below``, which are cheap to count and where a sketch's small
+    error matters most.
     """
     cols = list(cols)
     spark = df.sparkSession
     if not cols:
         return spark.createDataFrame([], "column_name string, approx_distinct bigint")
-    est = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"v{i}") for i, c in enumerate(cols)]).first()
+    est = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_k)).alias(f"v{i}") for i, c in enumerate(cols)]
+    ).first()
     values = {c: int(est[f"v{i}"]) for i, c in enumerate(cols)}
     small = [c for c in cols if values[c] < exact_below]
     if small:

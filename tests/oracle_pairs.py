@@ -4,7 +4,7 @@ Each SQL file in ``netsift/plans/sql`` states in DuckDB what a job returns,
 over views named as the tables.
 """
 
-from netsift.plans import ingest_jobs, iiot_jobs, pipeline_jobs, transform_jobs
+from netsift.plans import detect_jobs, ingest_jobs, iiot_jobs, pipeline_jobs, transform_jobs
 from netsift.streaming import jobs as streaming_jobs
 
 PAIRS = {
@@ -74,3 +74,13 @@ PAIRS.update({
     "label_counts_by_capture": [streaming_jobs.stream_class_counts],
     "timely_hourly_counts": [streaming_jobs.stream_hourly_counts],
 })
+
+PAIRS.update({
+    "syn_detector_confusion": [detect_jobs.confusion_matrix],
+    "syn_detector_report": [detect_jobs.classification_report],
+    "landing_summary": [ingest_jobs.land_all_sources],
+})
+
+# The served table's SQL lists the indicator columns the sf0.01 and odd
+# tables give; smaller tables have fewer labels and so fewer columns.
+FIXED_WIDTH = {"served_table"}
