@@ -72,6 +72,23 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+# Output folders this process created; only these may be replaced.
+_CREATED: set[str] = set()
+
+
+def replace_mode(spark: SparkSession, path: str) -> str:
+    """Save mode for writing ``path``: a folder this run created may be
+    replaced ('overwrite'); any other existing folder is refused, so a
+    write never deletes data it did not make."""
+    key = path.rstrip("/")
+    if key in _CREATED:
+        return "overwrite"
+    if path_exists(spark, key):
+        raise FileExistsError(f"{key} exists and was not written by this run; write to a new folder")
+    _CREATED.add(key)
+    return "errorifexists"
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a lookup table whose size is checked first.
 

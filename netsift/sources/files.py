@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from netsift.operators.columns import type_by_position
+from netsift.session import replace_mode
 
 CSV_OPTIONS = {
     "header": "true",
@@ -53,12 +54,14 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder of headered CSV parts."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a folder of headered CSV parts; writing the same folder again in
+    this run replaces it (see :func:`netsift.session.replace_mode`)."""
+    df.write.mode(replace_mode(df.sparkSession, path)).options(**CSV_OPTIONS).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder holding exactly one headered CSV file.
+    """Write a folder holding exactly one headered CSV file (replaced when
+    written again in this run).
 
     Only the final write is one task; everything before it stays parallel
     (a shuffle to one partition, not a coalesce of the whole plan).
@@ -67,9 +70,12 @@ def write_single_csv(df: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=None, dynamic: bool = False) -> None:
-    """Replace ``path`` (or, with ``dynamic``, only the partitions present in
-    ``df``) with Parquet files."""
-    writer = df.write.mode("overwrite")
+    """Write Parquet files to ``path``. Writing a folder again in this run
+    replaces it, or with ``dynamic`` only the partitions present in ``df``."""
+    mode = replace_mode(df.sparkSession, path)
+    if dynamic and mode == "errorifexists":
+        mode = "overwrite"  # a new folder: nothing there to replace
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         if dynamic:

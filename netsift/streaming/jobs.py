@@ -21,7 +21,7 @@ from netsift.operators.columns import col
 from netsift.plans import stages
 from netsift.session import checkpointed, work_dir
 from netsift.sources.tables import read_table, table_path
-from netsift.streaming.sinks import BATCH, has_batches, latest_per_key, read_batches, write_batch
+from netsift.streaming.sinks import has_batches, latest_per_key, read_batches, write_batch
 from netsift.streaming.sources import file_stream, run_to_end
 
 log = logging.getLogger(__name__)
@@ -54,8 +54,8 @@ def land_records(stream: DataFrame, dest: str, checkpoint: str, arrival: str = "
         spark = batch.sparkSession
         fresh = batch.groupBy(*[col(c) for c in record_cols]).agg(F.min(col(arrival)).alias("first_arrived_at"))
         fresh = fresh.withColumn("_key", key(fresh))
-        if has_batches(spark, dest):
-            prior = read_batches(spark, dest).where(F.col(BATCH) < batch_id).select(
+        if has_batches(spark, dest, before=batch_id):
+            prior = read_batches(spark, dest, before=batch_id).select(
                 "_key", *[col(c).alias(f"_p_{c}") for c in record_cols]
             )
             cond = [fresh["_key"] == prior["_key"]] + [col(c).eqNullSafe(F.col(f"_p_{c}")) for c in record_cols]

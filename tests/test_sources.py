@@ -66,3 +66,15 @@ def test_landing_again_replaces_only_that_capture(spark, scratch_dir):
     landing.land_table(a.where("capture_id = 1"), scratch_dir + "/land")
     back = landing.read_landing(spark, scratch_dir + "/land", ["v", "capture_id"])
     assert sorted(tuple(r) for r in back.collect()) == [("x", 1), ("y", 1), ("z", 2)]
+
+
+def test_writers_never_replace_a_folder_they_did_not_make(spark, scratch_dir):
+    import pytest
+
+    existing = os.path.join(scratch_dir, "theirs")
+    os.makedirs(existing)
+    with open(os.path.join(existing, "keep.txt"), "w") as fh:
+        fh.write("not ours")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(3), existing)
+    assert os.path.exists(os.path.join(existing, "keep.txt"))

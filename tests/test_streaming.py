@@ -48,3 +48,14 @@ def test_running_counts_survive_a_restart(spark, data_root, scratch_dir):
     got = latest_per_key(spark, scratch_dir + "/table", ["capture_id", "label"], ["n"])
     expected = raw.groupBy("capture_id", "label").agg(F.count(F.lit(1)).alias("n"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_a_replayed_batch_is_read_once(spark, scratch_dir):
+    from netsift.streaming.sinks import read_batches, write_batch
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_batch(df, scratch_dir + "/t", 0)
+    write_batch(df, scratch_dir + "/t", 0)  # the same batch again after a restart
+    write_batch(df.limit(1), scratch_dir + "/t", 1)
+    assert read_batches(spark, scratch_dir + "/t").count() == 3
+    assert read_batches(spark, scratch_dir + "/t", before=1).count() == 2
