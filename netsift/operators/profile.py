@@ -140,15 +140,6 @@ def order_by_count(counts: DataFrame, count_col: str = "count", value_cols=None)
     return counts.orderBy(F.col(count_col).desc(), *[col(c).asc_nulls_last() for c in value_cols])
 
 
-def rank_by_count(counts: DataFrame, count_col: str, value_cols, rank_name: str = "rank") -> DataFrame:
-    """Adds a dense 1-based rank: count descending, ties by value ascending
-    with NULL last. Meant for aggregated tables (one row per value)."""
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col(count_col).desc(), *[col(c).asc_nulls_last() for c in value_cols])
-    return counts.withColumn(rank_name, F.row_number().over(w))
-
-
 def preview(df: DataFrame, n: int, order_by) -> DataFrame:
     """The first ``n`` rows in a repeatable order (a top-k, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
