@@ -97,15 +97,22 @@ def sentinel_rates(df: DataFrame, token: str = "-") -> DataFrame:
 def frequency_table(df: DataFrame, c: str, value_name: str | None = None) -> DataFrame:
     """(value, count, frequency): frequency = count / all rows * 100, NULL a group.
 
-    The total is a one-row aggregate broadcast to the counts, so the table
-    needs no window over all rows.
+    The total is the sum of the (small) count table, broadcast back as one
+    row, so the rows are read and shuffled once and no window spans the table.
     """
     value_name = value_name or c
     counts = df.groupBy(col(c).alias(value_name)).agg(F.count(F.lit(1)).alias("count"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        value_name, "count", (F.col("count") / F.col("_total") * 100).alias("frequency")
-    )
+    return with_share(counts, "count", "frequency")
+
+
+def with_share(counts: DataFrame, count_col: str, share_name: str, by=()) -> DataFrame:
+    """Adds ``share_name`` = count / total of its ``by`` group * 100 (doubles,
+    in that order); the totals are an aggregate of the count table itself."""
+    by = list(by)
+    totals = counts.groupBy(*[col(b) for b in by]).agg(F.sum(col(count_col)).alias("_total"))
+    # Without groups the totals are a single row: every count row meets it once.
+    joined = counts.join(F.broadcast(totals), by) if by else counts.crossJoin(F.broadcast(totals))
+    return joined.select(*counts.columns, (col(count_col) / F.col("_total") * 100).alias(share_name))
 
 
 def class_null_rates(df: DataFrame, label: str, value) -> DataFrame:

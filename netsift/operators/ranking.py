@@ -13,15 +13,19 @@ def global_rank(df: DataFrame, order_by, name: str = "rank") -> DataFrame:
 
     The sort is range-partitioned across tasks; each row's number is the count
     of rows in earlier partitions plus its position in its own partition. The
-    per-partition counts are one small aggregate (one row per partition),
-    broadcast back. ``order_by`` should be a total order (end with a unique
-    key) so the numbering is repeatable.
+    sorted rows are stored once (a reliable checkpoint), so the per-partition
+    counts and the numbered rows come from the same partitions; the counts
+    are one small aggregate (one row per partition), broadcast back.
+    ``order_by`` should be a total order (end with a unique key) so the
+    numbering is repeatable.
     """
-    sorted_df = df.orderBy(*order_by).select(
+    from netsift.session import checkpointed
+
+    sorted_df = checkpointed(df.orderBy(*order_by).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
-    )
+    ))
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from netsift import config as C
 from netsift.operators.columns import col, drop_matching
+from netsift.operators.profile import with_share
 from netsift.plans.explore import binary_label, explore_counts
 from netsift.sources.tables import read_table
 
@@ -44,11 +45,10 @@ def iiot_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = iiot(spark, tables_dir)
     kind = F.lower(F.trim(col(C.IIOT_TARGET)))
     counts = t.groupBy(kind.alias("attack_type")).agg(F.count(F.lit(1)).alias("n"))
-    total = t.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return with_share(counts, "n", "share").select(
         "attack_type",
         "n",
-        (F.col("n") / F.col("_total") * 100).alias("share"),
+        "share",
         F.when(F.col("attack_type") == C.IIOT_BENIGN.lower(), 0).otherwise(1).cast("int").alias("binary"),
     )
 

@@ -63,8 +63,11 @@ def land_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing.land_log_lines(lines, f"{dest}/conn_log", f"{dest}/quarantine")
     conn = read_table(spark, tables_dir, "conn_raw", spread_scan=True).join(fmt("landed_conn"), "capture_id", "left_semi")
     landing.land_table(conn, f"{dest}/conn")
-    iiot = read_table(spark, tables_dir, "iiot_records", spread_scan=True).crossJoin(fmt("csv_headered"))
-    landing.land_table(iiot, f"{dest}/iiot")
+    # Each headered-CSV capture lands the industrial records as its own
+    # partition; the registry is a bounded table, so its ids are listed.
+    iiot = read_table(spark, tables_dir, "iiot_records", spread_scan=True)
+    for row in fmt("csv_headered").collect():
+        landing.land_table(iiot.withColumn("capture_id", F.lit(row["capture_id"]).cast("bigint")), f"{dest}/iiot")
     counts = []
     for name in ("conn_log", "conn", "iiot"):
         t = spark.read.parquet(f"{dest}/{name}") if _has_data(spark, f"{dest}/{name}") else None

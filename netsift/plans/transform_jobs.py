@@ -228,9 +228,11 @@ def validate_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence of the 23 raw columns for every capture in the landing table."""
     raw = landed_connections(spark, tables_dir)
     rows, ok = stages.raw_column_check(raw)
-    checks = spark.createDataFrame(rows, "column_name string, present boolean").withColumn("passed", F.lit(ok))
-    ids = raw.select("capture_id").distinct()
-    return ids.crossJoin(F.broadcast(checks)).select("capture_id", "column_name", "present", "passed")
+    checks = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.lit(present).alias("present"), F.lit(ok).alias("passed"))
+        for name, present in rows
+    ])
+    return raw.select("capture_id").distinct().select("capture_id", F.inline(checks))
 
 
 def validate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,10 +300,7 @@ def conn_state_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each state group within each class."""
     m = merged(spark, tables_dir)
     counts = m.groupBy(C.LABEL, collapse_conn_state("conn_state").alias("grp")).agg(F.count(F.lit(1)).alias("n"))
-    totals = m.groupBy(C.LABEL).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.join(F.broadcast(totals), C.LABEL).select(
-        C.LABEL, "grp", "n", (F.col("n") / F.col("_rows") * 100).alias("share")
-    )
+    return profile.with_share(counts, "n", "share", by=[C.LABEL])
 
 
 def resp_port_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:

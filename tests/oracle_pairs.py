@@ -84,3 +84,8 @@ PAIRS.update({
 # The served table's SQL lists the indicator columns the sf0.01 and odd
 # tables give; smaller tables have fewer labels and so fewer columns.
 FIXED_WIDTH = {"served_table"}
+
+PAIRS.update({
+    "raw_column_presence": [transform_jobs.validate_raw_columns],
+    "pruning_verdicts": [transform_jobs.prune_columns_report],
+})
