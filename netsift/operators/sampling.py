@@ -48,37 +48,36 @@ def detector_sets(served: DataFrame, seed: int = 7, label: str = "label", benign
     'train': floor(train_fraction * B) of the B benign rows; 'holdout': the
     other benign rows; 'train_mixed': train plus floor(|train| / mix_ratio)
     rows of the first family; 'test_<f>': holdout plus |holdout| rows of
-    family f that are not in train_mixed. Sizes are exact; too few rows
-    of a family raise.
+    family f that are not in train_mixed. Sizes are exact; too few rows of a
+    family raise.
+
+    Rows are ranked once, per class, in seeded hash order; a row's rank
+    alone decides which sets it belongs to, so every set comes out of one
+    pass (each row is repeated once per set holding it).
     """
     cols = served.columns
-    benign_rows, bsizes = seeded_rank(served.where(col(label) == F.lit(benign)), seed)
-    b = bsizes.get(None, 0)
+    fams = list(families)
+    ranked, sizes = seeded_rank(served.where(col(label).isin([benign] + fams)), seed, group_col=label)
+    b = sizes.get(benign, 0)
     n_train = int(b * train_fraction)
     n_hold = b - n_train
     n_mix = n_train // mix_ratio
-    fams = list(families)
-    mal, msizes = seeded_rank(served.where(col(label).isin(fams)), seed + 1, group_col=label)
-    need = {f: n_hold + (n_mix if f == fams[0] else 0) for f in fams}
+    skip = {f: (n_mix if f == fams[0] else 0) for f in fams}
     for f in fams:
-        if msizes.get(f, 0) < need[f]:
-            raise SampleSizeError(f"family {f} has {msizes.get(f, 0)} rows, {need[f]} are needed")
+        if sizes.get(f, 0) < skip[f] + n_hold:
+            raise SampleSizeError(f"family {f} has {sizes.get(f, 0)} rows, {skip[f] + n_hold} are needed")
     r, lab = F.col("_rank"), col(label)
-    train = benign_rows.where(r <= n_train)
-    hold = benign_rows.where(r > n_train)
-    mixed_extra = mal.where((lab == fams[0]) & (r <= n_mix))
-    parts = [
-        train.select(F.lit("train").alias("set"), *cols),
-        hold.select(F.lit("holdout").alias("set"), *cols),
-        train.select(F.lit("train_mixed").alias("set"), *cols),
-        mixed_extra.select(F.lit("train_mixed").alias("set"), *cols),
-    ]
+    none = F.array().cast("array<string>")
+    benign_sets = F.when(r <= n_train, F.array(F.lit("train"), F.lit("train_mixed"))).otherwise(
+        F.array(F.lit("holdout"), *[F.lit(f"test_{f}") for f in fams])
+    )
+    family_sets = None
     for f in fams:
-        skip = n_mix if f == fams[0] else 0
-        picked = mal.where((lab == f) & (r > skip) & (r <= skip + n_hold))
-        parts.append(hold.select(F.lit(f"test_{f}").alias("set"), *cols))
-        parts.append(picked.select(F.lit(f"test_{f}").alias("set"), *cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        in_test = (r > skip[f]) & (r <= skip[f] + n_hold)
+        sets_f = F.when(in_test, F.array(F.lit(f"test_{f}")))
+        if f == fams[0]:
+            sets_f = F.when(r <= n_mix, F.array(F.lit("train_mixed"))).when(in_test, F.array(F.lit(f"test_{f}")))
+        sets_f = sets_f.otherwise(none)
+        family_sets = F.when(lab == f, sets_f) if family_sets is None else family_sets.when(lab == f, sets_f)
+    member = F.when(lab == F.lit(benign), benign_sets).otherwise(family_sets.otherwise(none))
+    return ranked.select(F.explode(member).alias("set"), *[col(c) for c in cols])

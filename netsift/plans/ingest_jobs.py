@@ -243,3 +243,33 @@ def approx_frequent_histories(spark: SparkSession, tables_dir: str) -> DataFrame
 
     raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
     return frequent_items(raw, "history", support=0.01, error=0.001).withColumnRenamed("value", "history")
+
+
+def label_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per capture, every label text with its row count, its normalised form
+    (trimmed, lower case) and the class code exact matching gives it, so a
+    data team sees how many rows odd spellings move out of the benign class."""
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
+    registry = bounded_broadcast(read_table(spark, tables_dir, "captures").select(
+        "capture_id", F.col("benign_value").alias("_benign"), F.col("class_code").alias("_code")))
+    counts = raw.groupBy("capture_id", "label").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(registry, "capture_id", "left").select(
+        "capture_id",
+        "label",
+        "n",
+        F.lower(F.trim(F.col("label"))).alias("normalised"),
+        F.when(F.col("label") == F.col("_benign"), 0).otherwise(F.col("_code")).cast("int").alias("class_code"),
+    )
+
+
+def scan_sources(spark: SparkSession, tables_dir: str, min_responders: int = 20) -> DataFrame:
+    """Originators that reached at least ``min_responders`` distinct
+    responders on one responder port: horizontal scans, the signature of the
+    captured malware spreading. Distinct responders are counted per (host,
+    port) after map-side deduplication, so a very busy host is no hot spot."""
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
+    per = raw.groupBy(F.col("id_orig_h").alias("orig_h"), F.col("id_resp_p").alias("resp_port")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("id_resp_h").alias("n_resp"),
+    )
+    return per.where(F.col("n_resp") >= min_responders)

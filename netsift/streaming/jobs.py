@@ -10,6 +10,7 @@ its checkpoint) and returns the resulting table.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,40 +130,52 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.where(~F.col("too_late")).select("hour_start", "label", "n")
 
 
-def fitted_serving(spark: SparkSession, tables_dir: str):
+@dataclass
+class ServingState:
+    """Cleaning, feature and encoding state learned from the batch table,
+    and the batch served table itself."""
+
+    captures: DataFrame
+    dropped: list
+    history: object
+    categories: object
+    served: DataFrame
+
+
+def fitted_serving(spark: SparkSession, tables_dir: str) -> ServingState:
     """Learn the cleaning, feature and encoding state from the batch table."""
     captures = read_table(spark, tables_dir, "captures")
     merged = stages.merge_landed(read_table(spark, tables_dir, "conn_raw", spread_scan=True), captures)
     cleaned = stages.clean_typed(checkpointed(stages.type_connections(merged)))
     feats = stages.engineer_features(cleaned.table)
     served = stages.serve_features(feats.table)
-    return captures, cleaned.profile.dropped, feats.history, served.categories
+    return ServingState(captures, cleaned.profile.dropped, feats.history, served.categories, served.table)
 
 
-def served_stream(stream: DataFrame, captures: DataFrame, dropped, history, categories, keep_uid: bool = False) -> DataFrame:
+def served_stream(stream: DataFrame, state: ServingState, keep_uid: bool = False) -> DataFrame:
     """Served rows of streamed records with state learned in batch: the
     same projections as the batch stages, without duplicate removal (which
     would need unbounded state). With ``keep_uid`` the connection id leads."""
-    typed = stages.type_connections(stages.merge_landed(stream, captures))
-    kept = [c for c in typed.columns if c not in C.METADATA_COLUMNS and c not in dropped]
-    feats = stages.transform_features(typed.select(*[col(c) for c in kept]), history)
-    if not keep_uid:
-        return stages.encode_rows(feats, categories)
-    with_uid = stages.transform_features(typed.select(*[col(c) for c in kept], col("uid").alias("_uid")), history)
-    ints, texts = stages.served_layout(feats)
+    typed = stages.type_connections(stages.merge_landed(stream, state.captures))
+    kept = [c for c in typed.columns if c not in C.METADATA_COLUMNS and c not in state.dropped]
+    extra = [col("uid").alias("_uid")] if keep_uid else []
+    feats = stages.transform_features(typed.select(*[col(c) for c in kept], *extra), state.history)
+    plain = feats.drop("_uid")
+    ints, texts = stages.served_layout(plain)
     complete = F.lit(True)
-    for c in feats.columns:
+    for c in plain.columns:
         complete = complete & col(c).isNotNull()
-    return with_uid.where(complete).select(
-        F.col("_uid").alias("uid"), *[col(c) for c in ints], *[e for t in texts for e in categories.indicators(t)]
+    lead = [F.col("_uid").alias("uid")] if keep_uid else []
+    return feats.where(complete).select(
+        *lead, *[col(c) for c in ints], *[e for t in texts for e in state.categories.indicators(t)]
     )
 
 
 def stream_encode_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served rows produced continuously from streamed records."""
-    captures, dropped, history, categories = fitted_serving(spark, tables_dir)
+    state = fitted_serving(spark, tables_dir)
     root = work_dir(spark, "stream-encode")
-    served = served_stream(connection_stream(spark, tables_dir), captures, dropped, history, categories)
+    served = served_stream(connection_stream(spark, tables_dir), state)
     query = (
         served.writeStream.format("parquet")
         .option("path", f"{root}/table")
@@ -180,15 +193,13 @@ def stream_score_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     from netsift.models.isolation_forest import fit_isolation_forest
     from netsift.operators.sampling import detector_sets
 
-    captures, dropped, history, categories = fitted_serving(spark, tables_dir)
-    from netsift.plans.transform_jobs import serve_features
-
-    served = checkpointed(serve_features(spark, tables_dir))
+    state = fitted_serving(spark, tables_dir)
+    served = checkpointed(state.served)
     sets = detector_sets(served)
     feats = [c for c in served.columns if c != C.LABEL]
     forest = fit_isolation_forest(sets.where(F.col("set") == "train").drop("set"), feats)
     stream = connection_stream(spark, tables_dir)
-    rows = served_stream(stream, captures, dropped, history, categories, keep_uid=True)
+    rows = served_stream(stream, state, keep_uid=True)
     rows = rows.withColumn("truth", F.when(F.col(C.LABEL) == C.BENIGN_CODE, 1).otherwise(-1).cast("int"))
     scored = forest.predict(rows, keep=("uid", "truth"))
     root = work_dir(spark, "stream-score")

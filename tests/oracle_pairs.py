@@ -89,3 +89,8 @@ PAIRS.update({
     "raw_column_presence": [transform_jobs.validate_raw_columns],
     "pruning_verdicts": [transform_jobs.prune_columns_report],
 })
+
+PAIRS.update({
+    "label_spellings": [ingest_jobs.label_text_variants],
+    "horizontal_scanners": [ingest_jobs.scan_sources],
+})
