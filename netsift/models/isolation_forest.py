@@ -145,10 +145,12 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
         cand = keyed.select(*row, F.col("_t.tree").alias("tree"), F.col("_t.key").alias("key"))
         from netsift.operators.ranking import top_k_per_group
 
-        sample = top_k_per_group(cand, ["tree"], [F.col("key")] + row, psi, name="_r")
+        # At most n_trees * psi rows: kept for the size check and the growth.
+        sample = top_k_per_group(cand, ["tree"], [F.col("key")] + row, psi, name="_r").persist()
         counts = {r["tree"]: r["c"] for r in sample.groupBy("tree").agg(F.count(F.lit(1)).alias("c")).collect()}
         if len(counts) == n_trees and min(counts.values()) >= psi or frac >= 1.0:
             break
+        sample.unpersist()
         frac = min(1.0, frac * 4)
     feats = list(features)
 
@@ -162,6 +164,7 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
         )
 
     rows = sample.select("tree", "key", *row).groupBy("tree").applyInPandas(grow, NODE_SCHEMA).collect()
+    sample.unpersist()
     per: dict = {}
     for r in rows:
         per.setdefault(r["tree"], []).append(r)

@@ -68,6 +68,33 @@ class CategoryModel:
         ]
 
 
+def index_strings(df: DataFrame, model: CategoryModel, cols=None) -> DataFrame:
+    """Adds ``<col>_indexed``: the label's position in the learned order
+    (0 for the most frequent), as a double like a string indexer's output;
+    an unseen label or NULL raises."""
+    cols = [c for c, _ in model.columns] if cols is None else list(cols)
+    out = df
+    for c in cols:
+        expr = None
+        for i, lab in enumerate(model.labels(c)):
+            cond = col(c) == F.lit(lab)
+            expr = F.when(cond, F.lit(float(i))) if expr is None else expr.when(cond, F.lit(float(i)))
+        fail = F.raise_error(F.concat(F.lit(f"unseen label in {c}: "), F.coalesce(col(c), F.lit("NULL"))))
+        out = out.withColumn(f"{c}_indexed", (expr.otherwise(fail) if expr is not None else fail).cast("double"))
+    return out
+
+
+def flatten_vector(df: DataFrame, c: str, prefix: str, size: int) -> DataFrame:
+    """One int column ``<prefix>_category_<i>`` per slot of vector column
+    ``c`` (``size`` slots); a slot past the vector's end gives 0."""
+    from pyspark.ml.functions import vector_to_array
+
+    arr = vector_to_array(col(c))
+    return df.select(
+        "*", *[F.coalesce(F.get(arr, i), F.lit(0.0)).cast("int").alias(f"{prefix}_category_{i}") for i in range(size)]
+    )
+
+
 def fit_categories(df: DataFrame, cols, max_labels: int = MAX_ENCODED_LABELS) -> CategoryModel:
     """Learn each column's label order. Only the histogram reaches the driver;
     a column with more than ``max_labels`` labels is rejected, since each

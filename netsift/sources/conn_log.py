@@ -78,18 +78,33 @@ def parse_quality(lines: DataFrame, by=("file_name",), carry=("capture_id",)) ->
 
 
 def read_log_files(spark: SparkSession, paths) -> DataFrame:
-    """Lines of log files as (file_name, line_no, line).
-
-    Each file is read whole by one task (``wholetext``) so line numbers are
-    exact; log files are rotated at a bounded size, so a task holds one file.
+    """Lines of log files as (file_name, line_no, line), split across tasks.
+
+    Files are read line by line (only '\\n' ends a line, so a carriage
+    return stays for the parser to remove) in splits of bounded size. A
+    line's number is the count of lines in the earlier splits of its file
+    plus its position in its own split: the rows are stored once with their
+    split and position, the per-split counts are one small aggregate, and no
+    file is ever held whole by one task.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.split(F.col("value"), "\n").alias("_lines")
+    from pyspark.sql import Window
+
+    from netsift.session import bounded_broadcast, checkpointed
+
+    raw = spark.read.text(paths, lineSep="\n").select(
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    raw = checkpointed(raw)
+    blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    # A file ending in a newline leaves one empty piece after it.
-    lines = F.when(
-        F.element_at(F.col("_lines"), -1) == "", F.slice(F.col("_lines"), 1, F.size(F.col("_lines")) - 1)
-    ).otherwise(F.col("_lines"))
-    return files.select("file_name", F.posexplode(lines).alias("_i", "line")).select(
-        "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"
+    return raw.join(bounded_broadcast(offsets), ["file_name", "_block"]).select(
+        "file_name",
+        (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("bigint").alias("line_no"),
+        "line",
     )

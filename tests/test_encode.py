@@ -29,3 +29,31 @@ def test_indicators_leave_last_label_all_zero_and_skip_one_label_columns(spark):
 def test_rows_with_null_are_not_served(spark):
     df = spark.createDataFrame([(0, "x", 1), (1, None, 2), (1, "y", None)], "label int, c string, n int")
     assert serve_features(df).table.count() == 1
+
+
+def test_indicators_equal_index_then_one_hot_then_flatten(spark):
+    from pyspark.ml.feature import OneHotEncoder
+
+    from netsift.operators.encode import flatten_vector, index_strings
+
+    rows = [("tcp", "S0"), ("tcp", "RST"), ("udp", "S0"), ("icmp", "OTH"), ("tcp", "S0"), ("udp", "N")]
+    df = spark.createDataFrame(rows, "proto string, state string")
+    model = fit_categories(df, ["proto", "state"])
+    direct = df.select(*[e for c in ("proto", "state") for e in model.indicators(c)])
+    indexed = index_strings(df, model)
+    enc = OneHotEncoder(inputCols=["proto_indexed", "state_indexed"], outputCols=["proto_vec", "state_vec"],
+                        dropLast=True).fit(indexed).transform(indexed)
+    for c in ("proto", "state"):
+        enc = flatten_vector(enc, f"{c}_vec", c, len(model.labels(c)) - 1)
+    staged = enc.select(*direct.columns)
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_unseen_label_fails_indexing(spark):
+    import pytest
+
+    from netsift.operators.encode import index_strings
+
+    model = fit_categories(spark.createDataFrame([("a",), ("b",)], "c string"), ["c"])
+    with pytest.raises(Exception):
+        index_strings(spark.createDataFrame([("z",)], "c string"), model).collect()

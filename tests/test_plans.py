@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from netsift.operators.prune import profile_for_pruning
@@ -33,7 +35,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
 
 def _jobs(spark, fn) -> int:
     sc = spark.sparkContext
-    group = f"count-{id(fn)}"
+    group = f"count-{uuid.uuid4().hex}"
     sc.setJobGroup(group, group)
     fn()
     sc.setJobGroup("idle", "idle")

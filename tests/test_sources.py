@@ -78,3 +78,22 @@ def test_writers_never_replace_a_folder_they_did_not_make(spark, scratch_dir):
     with pytest.raises(FileExistsError):
         write_csv(spark.range(3), existing)
     assert os.path.exists(os.path.join(existing, "keep.txt"))
+
+
+def test_line_numbers_are_exact_across_splits(spark, scratch_dir):
+    paths = []
+    for k in range(2):
+        path = os.path.join(scratch_dir, f"big{k}.log")
+        with open(path, "w") as fh:
+            fh.write("".join(f"{k}-line-{i:05d}\n" for i in range(1, 3001)))
+        paths.append(path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = conn_log.read_log_files(spark, paths).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(lines) == 6000
+    for r in lines:
+        k, _, i = r["line"].split("-")
+        assert r["file_name"].endswith(f"big{k}.log") and r["line_no"] == int(i)
