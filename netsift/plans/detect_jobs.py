@@ -129,6 +129,7 @@ def tune_detector_recall(spark: SparkSession, tables_dir: str, min_precision: fl
     cols = [c for c in sets.columns if c != "set"]
     feats = _features(cols)
     train, tsizes = seeded_rank(sets.where(F.col("set") == "train").select(*cols), SEED + 2)
+    train = checkpointed(train)
     n_val = tsizes.get(None, 0) // 10
     fit_rows = train.where(F.col("_rank") > n_val).drop("_rank")
     val_benign = train.where(F.col("_rank") <= n_val).drop("_rank")
@@ -137,12 +138,16 @@ def tune_detector_recall(spark: SparkSession, tables_dir: str, min_precision: fl
     unused = served.where(F.col(C.LABEL) != C.BENIGN_CODE).join(used, cols, "left_anti")
     unused_ranked, usizes = seeded_rank(unused, SEED + 3)
     val_mal = unused_ranked.where(F.col("_rank") <= n_val).drop("_rank")
-    validation = val_benign.unionByName(val_mal).withColumn("truth", truth_of())
+    validation = checkpointed(val_benign.unionByName(val_mal).withColumn("truth", truth_of()))
     results = []
     forest = fit_isolation_forest(fit_rows, feats)
     scored = forest.score(validation, keep=("truth",))
-    for contamination in (0.05, 0.1, 0.2):
-        cut = forest.score(fit_rows).agg(F.percentile_approx("score", 1 - contamination, 100000)).first()[0]
+    contaminations = (0.05, 0.1, 0.2)
+    # One pass over the training scores gives every setting's cut-off.
+    cuts = forest.score(fit_rows).agg(
+        F.percentile_approx("score", [1 - c for c in contaminations], 100000)
+    ).first()[0]
+    for contamination, cut in zip(contaminations, cuts):
         pred = scored.withColumn("prediction", F.when(F.col("score") > cut, -1).otherwise(1))
         results.append((f"isolation_forest contamination={contamination}", pred))
     for nu in (0.05, 0.1, 0.2):

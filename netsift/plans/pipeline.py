@@ -16,9 +16,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from netsift import config as C
+from netsift.operators.profile import missing_expr
+from netsift.operators.validate import check_model_ready, enforce
 from netsift.plans import stages
 from netsift.session import _fs, list_files, path_exists
 from netsift.sources.files import write_parquet
@@ -92,10 +95,16 @@ def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataF
         store.write(spark, "features", result.table)
     elif stage == "serve":
         served = stages.serve_features(store.read(spark, "features"), observe=True)
-        path = store.write(spark, "serve", served.table)
+        # Missing values of the served columns are counted while the table is
+        # written, so the readiness check needs no second pass.
+        ready = Observation("serve_output")
+        table = served.table.observe(ready, *[F.count_if(missing_expr(served.table, c)).alias(c) for c in served.table.columns])
+        store.write(spark, "serve", table)
         metrics = served.observation.get if served.observation is not None else {}
         log.info("serve: %s rows excluded for NULL values", metrics.get("excluded_null_rows"))
-        stages.readiness_check(spark.read.parquet(path))
+        rows = check_model_ready(served.table, ready.get)
+        bad = [r[0] for r in rows if not r[-1]]
+        enforce(not bad, f"served columns {bad} are not model-ready", raise_on_failure=True)
     else:
         raise ValueError(f"unknown stage {stage!r}")
 
