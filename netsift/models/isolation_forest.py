@@ -1,15 +1,19 @@
-"""Isolation forest (Liu, Ting and Zhou, ICDM 2008) as Spark jobs.
-
-Fit: every tree draws its own sample of ``sample_size`` training rows by a
-seeded per-tree hash (a row joins tree t's sample if its hash for t is among
-the smallest); rows are pre-filtered by a hash threshold so only a few times
-``sample_size`` candidates per tree leave their task. The trees are grown in
-parallel, one per group of ``applyInPandas``, and only their node arrays
-(at most 2**(depth+1) nodes each) reach the driver.
-
-Score: the forest is shipped to the tasks and every batch of rows walks all
-trees with vectorised numpy in ``mapInPandas``. The cut-off is the training
-score quantile ``1 - contamination``, an approximate percentile aggregate.
+"""Isolation forest (Liu, Ting and Zhou, ICDM 2008) as Spark jobs, by
+default in its extended form (Hariri, Kind and Brunner, IEEE TKDE 2021),
+which splits on random hyperplanes instead of single features.
+
+Features are standardised with one aggregate. Fit: every tree draws its own
+sample of ``sample_size`` training rows by a seeded per-tree hash (a row
+joins tree t's sample if its hash for t is among the smallest); rows are
+pre-filtered by a hash threshold so only a few times ``sample_size``
+candidates per tree leave their task. The trees are grown in parallel, one
+per group of ``applyInPandas``, and only their node arrays (at most
+2**(depth+1) nodes each) reach the driver.
+
+Score: the forest is broadcast to the executors and every batch of rows
+walks all trees with vectorised numpy in ``mapInPandas``. The cut-off is
+the training score quantile ``1 - contamination``, an approximate
+percentile aggregate.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from netsift.operators.columns import col
 
 EULER = 0.5772156649015329
-NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size long"
+NODE_SCHEMA = "tree int, node int, normal array<double>, threshold double, left int, right int, size long"
 
 
 def average_path(n) -> np.ndarray:
@@ -38,25 +42,37 @@ def average_path(n) -> np.ndarray:
     return out
 
 
-def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
-    """Node rows (node, feature, threshold, left, right, size); leaves have
-    feature -1 and carry their sample size."""
+def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int, extended: bool = True) -> list[tuple]:
+    """Node rows (node, normal, threshold, left, right, size): a row goes
+    left when ``x @ normal < threshold``. Extended splits use a Gaussian
+    normal over the features that vary in the node and a point drawn in the
+    node's bounding box; classic splits use one such feature and a value in
+    its range. Leaves have left = -1 and carry their sample size."""
+    d = x.shape[1]
     nodes: list[list] = []
 
     def build(rows: np.ndarray, depth: int) -> int:
         idx = len(nodes)
-        nodes.append([idx, -1, 0.0, -1, -1, int(len(rows))])
+        nodes.append([idx, [0.0] * d, 0.0, -1, -1, int(len(rows))])
         if depth >= max_depth or len(rows) <= 1:
             return idx
         lo, hi = rows.min(axis=0), rows.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if usable.size == 0:
+        usable = hi > lo
+        if not usable.any():
             return idx
-        q = int(rng.choice(usable))
-        p = float(rng.uniform(lo[q], hi[q]))
-        go_left = rows[:, q] < p
-        nodes[idx][1] = q
-        nodes[idx][2] = p
+        if extended:
+            normal = rng.normal(size=d) * usable
+            point = rng.uniform(lo, hi)
+        else:
+            q = int(rng.choice(np.flatnonzero(usable)))
+            normal = np.zeros(d)
+            normal[q] = 1.0
+            point = np.zeros(d)
+            point[q] = rng.uniform(lo[q], hi[q])
+        threshold = float(point @ normal)
+        go_left = rows @ normal < threshold
+        nodes[idx][1] = normal.tolist()
+        nodes[idx][2] = threshold
         nodes[idx][3] = build(rows[go_left], depth + 1)
         nodes[idx][4] = build(rows[~go_left], depth + 1)
         return idx
@@ -65,43 +81,58 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
     return [tuple(n) for n in nodes]
 
 
+def path_lengths(trees, x: np.ndarray) -> np.ndarray:
+    """Mean path length of each row over the trees."""
+    total = np.zeros(len(x))
+    for normals, thresh, left, right, size in trees:
+        node = np.zeros(len(x), dtype=np.int64)
+        depth = np.zeros(len(x))
+        active = np.flatnonzero(left[node] >= 0)
+        while active.size:
+            nd = node[active]
+            go_left = np.einsum("ij,ij->i", x[active], normals[nd]) < thresh[nd]
+            node[active] = np.where(go_left, left[nd], right[nd])
+            depth[active] += 1
+            active = active[left[node[active]] >= 0]
+        total += depth + average_path(size[node])
+    return total / len(trees)
+
+
 @dataclass
 class IsolationForestModel:
     features: tuple
-    trees: list  # per tree: (feature, threshold, left, right, size) numpy arrays
+    mean: np.ndarray
+    scale: np.ndarray
+    trees: list  # per tree: normals (nodes x d), thresholds, left, right, sizes
     sample_size: int
     threshold: float | None = None
-
-    def path_lengths(self, x: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(x))
-        for feature, thresh, left, right, size in self.trees:
-            node = np.zeros(len(x), dtype=np.int64)
-            depth = np.zeros(len(x))
-            active = feature[node] >= 0
-            while active.any():
-                f = feature[node[active]]
-                go_left = x[active, f] < thresh[node[active]]
-                node[active] = np.where(go_left, left[node[active]], right[node[active]])
-                depth[active] += 1
-                active = feature[node] >= 0
-            total += depth + average_path(size[node])
-        return total / len(self.trees)
+    _shared: object = None
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         """Anomaly score in [0, 1]; higher is more anomalous."""
-        return np.power(2.0, -self.path_lengths(x) / average_path([self.sample_size])[0])
+        lengths = path_lengths(self.trees, (x - self.mean) / self.scale)
+        return np.power(2.0, -lengths / average_path([self.sample_size])[0])
 
     def score(self, df: DataFrame, keep=(), score_col: str = "score") -> DataFrame:
         """Adds ``score_col`` to each row (kept columns first)."""
-        model = self
+        if self._shared is None:
+            self._shared = df.sparkSession.sparkContext.broadcast(
+                (self.mean, self.scale, self.trees, self.sample_size)
+            )
+        shared = self._shared
         feats = list(self.features)
         keep = list(keep)
 
         def run(batches):
+            mean, scale, trees, psi = shared.value
+            norm = average_path([psi])[0]
             for pdf in batches:
-                x = pdf[feats].to_numpy(dtype=float)
                 out = pdf[keep].copy()
-                out[score_col] = model.scores(x) if len(pdf) else np.zeros(0)
+                if len(pdf):
+                    x = (pdf[feats].to_numpy(dtype=float) - mean) / scale
+                    out[score_col] = np.power(2.0, -path_lengths(trees, x) / norm)
+                else:
+                    out[score_col] = np.zeros(0)
                 yield out
 
         schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keep)
@@ -117,19 +148,31 @@ class IsolationForestModel:
 
 
 def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_size: int = 256,
-                         contamination: float = 0.1, seed: int = 11, oversample: float = 4.0) -> IsolationForestModel:
+                         contamination: float = 0.1, seed: int = 11, extended: bool = True,
+                         oversample: float = 4.0) -> IsolationForestModel:
     features = tuple(features)
-    n = train.count()
+    d = len(features)
+    row = [col(c) for c in features]
+    stats = train.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(row)],
+        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(row)],
+    ).first()
+    n = int(stats["n"])
     if n == 0:
         raise ValueError("no training rows")
+    mean = np.array([stats[f"m{i}"] or 0.0 for i in range(d)])
+    std = np.array([stats[f"s{i}"] or 0.0 for i in range(d)])
+    scale = np.where(std > 0, std, 1.0)
     psi = min(sample_size, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     frac = min(1.0, oversample * psi / n)
+    from netsift.operators.ranking import top_k_per_group
+
     while True:
         # Hash thresholds as signed 64-bit values: keep a row for tree t when
         # its hash for t falls in the lowest ``frac`` of the range.
         cut = min(2 ** 63 - 1, -(2 ** 63) + int(frac * 2.0 ** 64))
-        row = [col(c) for c in features]
         keyed = train.select(
             *row,
             F.explode(
@@ -143,8 +186,6 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
             ).alias("_t"),
         )
         cand = keyed.select(*row, F.col("_t.tree").alias("tree"), F.col("_t.key").alias("key"))
-        from netsift.operators.ranking import top_k_per_group
-
         # At most n_trees * psi rows: kept for the size check and the growth.
         sample = top_k_per_group(cand, ["tree"], [F.col("key")] + row, psi, name="_r").persist()
         counts = {r["tree"]: r["c"] for r in sample.groupBy("tree").agg(F.count(F.lit(1)).alias("c")).collect()}
@@ -157,10 +198,10 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         t = int(pdf["tree"].iloc[0])
         rng = np.random.default_rng([seed, t])
-        x = pdf.sort_values("key")[feats].to_numpy(dtype=float)
-        nodes = grow_tree(x, rng, max_depth)
+        x = (pdf.sort_values("key")[feats].to_numpy(dtype=float) - mean) / scale
+        nodes = grow_tree(x, rng, max_depth, extended)
         return pd.DataFrame(
-            [(t,) + nd for nd in nodes], columns=["tree", "node", "feature", "threshold", "left", "right", "size"]
+            [(t,) + nd for nd in nodes], columns=["tree", "node", "normal", "threshold", "left", "right", "size"]
         )
 
     rows = sample.select("tree", "key", *row).groupBy("tree").applyInPandas(grow, NODE_SCHEMA).collect()
@@ -172,13 +213,13 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
     for t in sorted(per):
         nodes = sorted(per[t], key=lambda r: r["node"])
         trees.append((
-            np.array([r["feature"] for r in nodes], dtype=np.int64),
+            np.array([r["normal"] for r in nodes], dtype=float),
             np.array([r["threshold"] for r in nodes], dtype=float),
             np.array([r["left"] for r in nodes], dtype=np.int64),
             np.array([r["right"] for r in nodes], dtype=np.int64),
             np.array([r["size"] for r in nodes], dtype=float),
         ))
-    model = IsolationForestModel(features, trees, psi)
+    model = IsolationForestModel(features, mean, scale, trees, psi)
     scored = model.score(train)
     q = scored.agg(F.percentile_approx("score", 1.0 - contamination, 100000).alias("q")).first()["q"]
     model.threshold = float(q)
