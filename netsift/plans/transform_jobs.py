@@ -326,3 +326,29 @@ def origin_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     per = per.select("orig_h", "n", "n_resp", "n_resp_ports", (F.col("_mal") / F.col("n")).alias("malicious_share"))
     return global_rank(per, [F.col("n").desc(), F.col("orig_h").asc_nulls_last()])
+
+
+def history_flag_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class label and history flag: connections whose raw history holds
+    the flag (each flag counted once per connection), with the flag's
+    meaning, direction and group, and the share of that class's connections.
+    The flag table is a fixed lookup of 25 letters, joined after a size
+    check."""
+    from netsift.session import bounded_broadcast
+
+    m = merged(spark, tables_dir)
+    flags = bounded_broadcast(read_table(spark, tables_dir, "history_flags"))
+    letters = F.array_distinct(F.split(F.coalesce(F.col("history"), F.lit("")), ""))
+    counts = (
+        m.select(C.LABEL, F.explode(letters).alias("flag"))
+        .join(flags.select("flag"), "flag", "left_semi")
+        .groupBy(C.LABEL, "flag")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = m.groupBy(C.LABEL).agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        counts.join(F.broadcast(totals), C.LABEL)
+        .join(flags, "flag")
+        .select(C.LABEL, "flag", "meaning", "direction", "flag_group", "n",
+                (F.col("n") / F.col("_rows") * 100).alias("share"))
+    )

@@ -94,3 +94,7 @@ PAIRS.update({
     "label_spellings": [ingest_jobs.label_text_variants],
     "horizontal_scanners": [ingest_jobs.scan_sources],
 })
+
+PAIRS.update({
+    "flag_presence_by_class": [transform_jobs.history_flag_usage],
+})
