@@ -59,3 +59,20 @@ def test_a_replayed_batch_is_read_once(spark, scratch_dir):
     write_batch(df.limit(1), scratch_dir + "/t", 1)
     assert read_batches(spark, scratch_dir + "/t").count() == 3
     assert read_batches(spark, scratch_dir + "/t", before=1).count() == 2
+
+
+def test_streamed_encoding_equals_batch_encoding(spark, data_root):
+    from netsift.plans import stages
+    from netsift.sources.tables import read_table
+
+    tables = str(data_root / "sf0.001")
+    state = jobs.fitted_serving(spark, tables)
+    batch_rows = jobs.served_stream(read_table(spark, tables, "conn_raw"), state)
+    captures = read_table(spark, tables, "captures")
+    cleaned = stages.clean(stages.merge_landed(read_table(spark, tables, "conn_raw"), captures))
+    feats = stages.engineer_features(cleaned.table)
+    expected = stages.serve_features(feats.table).encoded
+    assert batch_rows.columns == expected.columns
+    assert Counter(map(tuple, batch_rows.collect())) == Counter(map(tuple, expected.collect()))
+    streamed = jobs.stream_encode_connections(spark, tables)
+    assert Counter(map(tuple, streamed.select(*expected.columns).collect())) == Counter(map(tuple, expected.collect()))
