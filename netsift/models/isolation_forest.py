@@ -2,13 +2,14 @@
 default in its extended form (Hariri, Kind and Brunner, IEEE TKDE 2021),
 which splits on random hyperplanes instead of single features.
 
-Features are standardised with one aggregate. Fit: every tree draws its own
-sample of ``sample_size`` training rows by a seeded per-tree hash (a row
-joins tree t's sample if its hash for t is among the smallest); rows are
-pre-filtered by a hash threshold so only a few times ``sample_size``
-candidates per tree leave their task. The trees are grown in parallel, one
-per group of ``applyInPandas``, and only their node arrays (at most
-2**(depth+1) nodes each) reach the driver.
+Features are standardised with one aggregate. Fit: a seeded hash first
+keeps a pool of a few times ``n_trees * sample_size`` training rows; every
+tree then draws its own sample of ``sample_size`` pool rows by a seeded
+per-tree hash (a row joins tree t's sample if its hash for t is among the
+smallest), pre-filtered by a hash threshold so only a few times
+``sample_size`` candidates per tree leave their task. The trees are grown
+in parallel, one per group of ``applyInPandas``, and only their node arrays
+(at most 2**(depth+1) nodes each) reach the driver.
 
 Score: the forest is broadcast to the executors and every batch of rows
 walks all trees with vectorised numpy in ``mapInPandas``. The cut-off is
@@ -166,14 +167,21 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
     scale = np.where(std > 0, std, 1.0)
     psi = min(sample_size, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    frac = min(1.0, oversample * psi / n)
+    # A seeded pool of about oversample * n_trees * psi rows is drawn first,
+    # so per-tree hashes are computed for the pool only, however large the
+    # training set; each tree then draws its sample from the pool.
     from netsift.operators.ranking import top_k_per_group
 
+    def hash_cut(frac: float) -> int:
+        # Signed 64-bit hashes below the cut make up ``frac`` of the range.
+        return min(2 ** 63 - 1, -(2 ** 63) + int(frac * 2.0 ** 64))
+
+    boost = 1.0
     while True:
-        # Hash thresholds as signed 64-bit values: keep a row for tree t when
-        # its hash for t falls in the lowest ``frac`` of the range.
-        cut = min(2 ** 63 - 1, -(2 ** 63) + int(frac * 2.0 ** 64))
-        keyed = train.select(
+        pool_frac = min(1.0, boost * oversample * n_trees * psi / n)
+        tree_frac = min(1.0, boost * oversample * psi / (pool_frac * n))
+        pool = train.select(*row).where(F.xxhash64(F.lit(seed), F.lit(-1), *row) <= F.lit(hash_cut(pool_frac)))
+        keyed = pool.select(
             *row,
             F.explode(
                 F.filter(
@@ -181,7 +189,7 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
                         F.sequence(F.lit(0), F.lit(n_trees - 1)),
                         lambda t: F.struct(t.alias("tree"), F.xxhash64(F.lit(seed), t, *row).alias("key")),
                     ),
-                    lambda s: s["key"] <= F.lit(cut),
+                    lambda s: s["key"] <= F.lit(hash_cut(tree_frac)),
                 )
             ).alias("_t"),
         )
@@ -189,10 +197,10 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
         # At most n_trees * psi rows: kept for the size check and the growth.
         sample = top_k_per_group(cand, ["tree"], [F.col("key")] + row, psi, name="_r").persist()
         counts = {r["tree"]: r["c"] for r in sample.groupBy("tree").agg(F.count(F.lit(1)).alias("c")).collect()}
-        if len(counts) == n_trees and min(counts.values()) >= psi or frac >= 1.0:
+        if len(counts) == n_trees and min(counts.values()) >= psi or (pool_frac >= 1.0 and tree_frac >= 1.0):
             break
         sample.unpersist()
-        frac = min(1.0, frac * 4)
+        boost *= 4
     feats = list(features)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -42,3 +42,10 @@ def test_svm_keeps_about_nu_outside_and_rejects_outliers(spark):
     outside = model.predict(train).where(F.col("prediction") == -1).count() / 3000
     assert outside <= 0.13
     assert model.predict(outliers(spark)).where(F.col("prediction") == -1).count() == 50
+
+
+def test_forest_draws_full_samples_from_a_large_training_set(spark):
+    train = spark.range(200000).selectExpr("CAST(id % 997 AS INT) AS a", "CAST(id % 13 AS INT) AS b", "CAST(id % 2 AS INT) AS c")
+    model = fit_isolation_forest(train, FEATURES, n_trees=20, sample_size=256, seed=2)
+    assert len(model.trees) == 20
+    assert all(t[4][0] == 256 for t in model.trees)  # root nodes hold the whole sample
