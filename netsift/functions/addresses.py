@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netsift.functions.parse import strict_int
 
 MASKED_ADDRESS = "0.0.0.0"
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netsift.operators.columns import col
 from netsift.operators.profile import missing_expr
 
 log = logging.getLogger(__name__)
@@ -31,7 +30,7 @@ def enforce(ok: bool, message: str, raise_on_failure: bool) -> bool:
     return ok
 
 
-def check_columns(spark: SparkSession, columns, required, subject=None):
+def check_columns(columns, required):
     """Rows (column_name, present) for every required name, and whether all
     are present. Extra columns are allowed."""
     have = set(columns)

@@ -41,7 +41,7 @@ MERGED_TEXT_COLUMNS = tuple(c for c in C.RAW_CONN_COLUMNS if c not in C.MERGE_DR
 
 def raw_column_check(landed: DataFrame, required=C.RAW_CONN_COLUMNS):
     """(column_name, present) per required raw column, and whether all are there."""
-    return check_columns(landed.sparkSession, landed.columns, required)
+    return check_columns(landed.columns, required)
 
 
 def merge_landed(landed: DataFrame, captures: DataFrame, keep=()) -> DataFrame:
