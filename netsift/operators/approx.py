@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsift.operators.columns import col
+from netsift.session import local_table
 
 
 def approx_distinct(df: DataFrame, cols, lg_k: int = 14, exact_below: int = 1000) -> DataFrame:
@@ -24,7 +25,7 @@ def approx_distinct(df: DataFrame, cols, lg_k: int = 14, exact_below: int = 1000
     cols = list(cols)
     spark = df.sparkSession
     if not cols:
-        return spark.createDataFrame([], "column_name string, approx_distinct bigint")
+        return local_table(spark, [], "column_name string, approx_distinct bigint")
     est = df.agg(
         *[F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_k)).alias(f"v{i}") for i, c in enumerate(cols)]
     ).first()
@@ -33,7 +34,7 @@ def approx_distinct(df: DataFrame, cols, lg_k: int = 14, exact_below: int = 1000
     if small:
         exact = df.agg(*[F.count_distinct(col(c)).alias(f"v{i}") for i, c in enumerate(small)]).first()
         values.update({c: int(exact[f"v{i}"]) for i, c in enumerate(small)})
-    return spark.createDataFrame([(c, values[c]) for c in cols], "column_name string, approx_distinct bigint")
+    return local_table(spark, [(c, values[c]) for c in cols], "column_name string, approx_distinct bigint")
 
 
 def _reduce(counts: dict, k: int) -> dict:
@@ -77,4 +78,4 @@ def frequent_items(df: DataFrame, c: str, support: float = 0.01, error: float =
     cut = int(top[k]["n"]) if len(top) > k else 0
     floor = (support - error) * total
     rows = [(r["value"], int(r["n"]) - cut) for r in top[:k] if int(r["n"]) - cut >= floor and int(r["n"]) - cut > 0]
-    return df.sparkSession.createDataFrame(rows, "value string, approx_n bigint")
+    return local_table(df.sparkSession, rows, "value string, approx_n bigint")

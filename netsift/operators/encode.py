@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from netsift.config import MAX_ENCODED_LABELS
 from netsift.operators.columns import col
+from netsift.session import local_table
 
 
 def label_histogram(df: DataFrame, cols) -> DataFrame:
     """(column_name, value, n) for every listed text column, one aggregate."""
     cols = list(cols)
     if not cols:
-        return df.sparkSession.createDataFrame([], "column_name string, value string, n bigint")
+        return local_table(df.sparkSession, [], "column_name string, value string, n bigint")
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in cols])
     return (
         df.select(F.inline(pairs))

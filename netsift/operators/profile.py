@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netsift.operators.columns import col
+from netsift.session import local_table
 
 
 def long_form(one_row: DataFrame, names, value_type: str, value_name: str,
@@ -27,7 +28,7 @@ def long_form(one_row: DataFrame, names, value_type: str, value_name: str,
         schema = "column_name string, " + f"{value_name} {value_type}"
         if with_position:
             schema = "position int, " + schema
-        return one_row.sparkSession.createDataFrame([], schema)
+        return local_table(one_row.sparkSession, [], schema)
     return one_row.select(F.inline(F.array(*items)))
 
 

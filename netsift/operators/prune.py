@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from netsift.config import BENIGN_CODE, BENIGN_NULL_FRACTION, LABEL, PLACEHOLDER, SENTINEL_PERCENT
 from netsift.operators.columns import col
+from netsift.session import local_table
 
 REPORT_SCHEMA = (
     "column_name string, constant boolean, sentinel_heavy boolean, "
@@ -95,8 +96,8 @@ def profile_for_pruning(
 
 def prune_report(df: DataFrame, profile: PruneProfile) -> DataFrame:
     """The verdicts as a table, one row per column in column order."""
-    return df.sparkSession.createDataFrame(
-        [(v.column_name, v.constant, v.sentinel_heavy, v.benign_null_heavy, v.dropped) for v in profile.verdicts],
+    return local_table(
+        df.sparkSession, [(v.column_name, v.constant, v.sentinel_heavy, v.benign_null_heavy, v.dropped) for v in profile.verdicts],
         REPORT_SCHEMA,
     )
 

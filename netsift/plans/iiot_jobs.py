@@ -9,6 +9,7 @@ from netsift import config as C
 from netsift.operators.columns import col, drop_matching
 from netsift.operators.profile import with_share
 from netsift.plans.explore import binary_label, explore_counts
+from netsift.session import local_table
 from netsift.sources.tables import read_table
 
 INT_TEXT = r"^-?[0-9]+$"
@@ -85,7 +86,7 @@ def infer_types(df: DataFrame) -> DataFrame:
         else:
             kind = "string"
         out.append((i + 1, c, kind))
-    return df.sparkSession.createDataFrame(out, "position int, column_name string, inferred_type string")
+    return local_table(df.sparkSession, out, "position int, column_name string, inferred_type string")
 
 
 def infer_iiot_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +121,8 @@ def column_profile(df: DataFrame, zero_texts=C.IIOT_ZERO_PLACEHOLDERS) -> DataFr
             F.when(nonnull, F.struct((-F.col("n")).alias("k"), F.col("value").alias("v"))),
         ).alias("_top"),
     )
-    names = df.sparkSession.createDataFrame(
-        [(i + 1, c) for i, c in enumerate(df.columns)], "position int, column_name string"
+    names = local_table(
+        df.sparkSession, [(i + 1, c) for i, c in enumerate(df.columns)], "position int, column_name string"
     )
     return names.join(F.broadcast(per), "position", "left").select(
         "position",

@@ -18,7 +18,7 @@ from netsift.operators.columns import col, column_kind, filter_class
 from netsift.operators.history import FlagRules, fit_collapse, fit_reduction, rare_round
 from netsift.operators.prune import profile_for_pruning, prune_report
 from netsift.plans import stages
-from netsift.session import checkpointed
+from netsift.session import checkpointed, local_table
 from netsift.sources.tables import read_table
 
 
@@ -81,8 +81,8 @@ def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
         (i + 1, f.name, f.dataType.simpleString(), column_kind(f.dataType), C.PORT_MARKER in f.name, C.ADDRESS_MARKER in f.name)
         for i, f in enumerate(cleaned.schema.fields)
     ]
-    return spark.createDataFrame(
-        rows, "position int, column_name string, data_type string, kind string, is_port boolean, is_address boolean"
+    return local_table(
+        spark, rows, "position int, column_name string, data_type string, kind string, is_port boolean, is_address boolean"
     )
 
 
@@ -240,14 +240,14 @@ def validate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = merged(spark, tables_dir)
     row = m.agg(*[F.count_if(F.col(C.LABEL) == k).alias(f"c{k}") for k in C.EXPECTED_CLASSES]).first()
     rows = [(k, row[f"c{k}"], row[f"c{k}"] > 0) for k in C.EXPECTED_CLASSES]
-    return spark.createDataFrame(rows, "label int, n bigint, passed boolean")
+    return local_table(spark, rows, "label int, n bigint, passed boolean")
 
 
 def validate_feature_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkpoint-by-checkpoint cardinality checks of feature engineering."""
     result = features(spark, tables_dir)
-    return spark.createDataFrame(
-        result.checks,
+    return local_table(
+        spark, result.checks,
         "checkpoint string, column_name string, n_distinct bigint, over_limit boolean, expected boolean, passed boolean",
     )
 
@@ -259,8 +259,8 @@ def validate_served_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [("types_in", c, t, None, ok) for c, t, ok in served.type_check]
     ready = stages.readiness_check(served.table)
     rows += [("ready", c, t, n, ok) for c, t, n, ok in ready]
-    return spark.createDataFrame(
-        rows, "check_name string, column_name string, data_type string, n_missing bigint, passed boolean"
+    return local_table(
+        spark, rows, "check_name string, column_name string, data_type string, n_missing bigint, passed boolean"
     )
 
 

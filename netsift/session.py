@@ -89,6 +89,22 @@ def replace_mode(spark: SparkSession, path: str) -> str:
     return "errorifexists"
 
 
+def local_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table of driver-side values (a report, a check result), built
+    from literals in the plan, so no Python worker starts for it."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    struct = _parse_datatype_string(schema)
+    fields = [(f.name, f.dataType) for f in struct.fields]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    items = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for (n, t), v in zip(fields, row)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*items)))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a lookup table whose size is checked first.
 
