@@ -94,14 +94,12 @@ def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataF
         result = stages.engineer_features(store.read(spark, "clean"))
         store.write(spark, "features", result.table)
     elif stage == "serve":
-        served = stages.serve_features(store.read(spark, "features"), observe=True)
+        served = stages.serve_features(store.read(spark, "features"))
         # Missing values of the served columns are counted while the table is
         # written, so the readiness check needs no second pass.
         ready = Observation("serve_output")
         table = served.table.observe(ready, *[F.count_if(missing_expr(served.table, c)).alias(c) for c in served.table.columns])
         store.write(spark, "serve", table)
-        metrics = served.observation.get if served.observation is not None else {}
-        log.info("serve: %s rows excluded for NULL values", metrics.get("excluded_null_rows"))
         rows = check_model_ready(served.table, ready.get)
         bad = [r[0] for r in rows if not r[-1]]
         enforce(not bad, f"served columns {bad} are not model-ready", raise_on_failure=True)

@@ -228,7 +228,8 @@ class ServeResult:
     categories: CategoryModel
     type_check: list
     encoded: DataFrame  # rows before duplicate removal
-    observation: Observation | None = None
+    input_rows: int = 0
+    excluded_null_rows: int = 0
 
 
 def served_layout(features: DataFrame, label: str = C.LABEL):
@@ -238,13 +239,13 @@ def served_layout(features: DataFrame, label: str = C.LABEL):
     return [label] + ints, texts
 
 
-def serve_features(features: DataFrame, dedupe: bool = True, observe: bool = False) -> ServeResult:
+def serve_features(features: DataFrame, dedupe: bool = True) -> ServeResult:
     """Encode every text column as integer indicators and remove duplicates.
 
-    Rows with a NULL in any column are excluded. The category order is
-    learned from all remaining rows before duplicates are removed. Types are
-    checked first (raises); with ``observe`` the excluded rows are counted
-    as the output is produced.
+    Rows with a NULL in any column are excluded; they are counted by the
+    same pass that learns the category order (an observation on its input),
+    from all remaining rows before duplicates are removed. Types are checked
+    first (raises).
     """
     type_check = check_types(features, C.ENCODABLE_TYPES)
     bad = [c for c, _, ok in type_check if not ok]
@@ -253,19 +254,14 @@ def serve_features(features: DataFrame, dedupe: bool = True, observe: bool = Fal
     complete = F.lit(True)
     for c in features.columns:
         complete = complete & col(c).isNotNull()
-    observation = None
-    source = features
-    if observe:
-        observation = Observation("serve_input")
-        source = features.observe(
-            observation,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(~complete).alias("excluded_null_rows"),
-        )
-    model = fit_categories(features.where(complete), texts)
-    encoded = encode_rows(source, model)
+    seen = Observation("serve_input")
+    observed = features.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(~complete).alias("excluded"))
+    model = fit_categories(observed.where(complete), texts)
+    metrics = seen.get
+    log.info("serve: %s of %s rows excluded for NULL values", metrics["excluded"], metrics["rows"])
+    encoded = encode_rows(features, model)
     table = encoded.dropDuplicates() if dedupe else encoded
-    return ServeResult(table, model, type_check, encoded, observation)
+    return ServeResult(table, model, type_check, encoded, int(metrics["rows"]), int(metrics["excluded"]))
 
 
 def complete_rows(df: DataFrame) -> DataFrame:

@@ -57,3 +57,10 @@ def test_unseen_label_fails_indexing(spark):
     model = fit_categories(spark.createDataFrame([("a",), ("b",)], "c string"), ["c"])
     with pytest.raises(Exception):
         index_strings(spark.createDataFrame([("z",)], "c string"), model).collect()
+
+
+def test_excluded_rows_are_counted(spark):
+    df = spark.createDataFrame([(0, "x", 1), (1, None, 2), (1, "y", None), (0, "x", 1)], "label int, c string, n int")
+    served = serve_features(df)
+    assert (served.input_rows, served.excluded_null_rows) == (4, 2)
+    assert served.table.count() == 1
