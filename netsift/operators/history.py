@@ -153,14 +153,17 @@ def rare_round(hist: DataFrame, threshold: float, total: int, rules: FlagRules,
 
 
 def fit_reduction(hist: DataFrame, value: str = "value", n: str = "n", rules: FlagRules = FlagRules(),
-                  thresholds=RARE_THRESHOLDS_PERCENT, limit: int = MAX_CATEGORY_LABELS) -> ReductionModel:
+                  thresholds=RARE_THRESHOLDS_PERCENT, limit: int = MAX_CATEGORY_LABELS,
+                  collapse: CollapseModel | None = None, total: int | None = None) -> ReductionModel:
     """Learn the collapse and the rare-label rounds from a histogram.
 
     Rounds use thresholds in rising order; the first always runs; fitting
     stops after the first round leaving at most ``limit`` labels (NULL
-    counted) and fails if none does.
+    counted) and fails if none does. A caller that already knows the number
+    of first-pass labels and the row total passes ``collapse`` and ``total``.
     """
-    collapse, total = fit_collapse(hist, value, n, rules, limit)
+    if collapse is None or total is None:
+        collapse, total = fit_collapse(hist, value, n, rules, limit)
     if total == 0:
         return ReductionModel(collapse, (), (), 1, 0)
     thresholds = list(thresholds)

@@ -19,7 +19,8 @@ from netsift.functions.ports import bucket_port
 from netsift.functions.states import collapse_conn_state
 from netsift.operators.columns import col, columns_by_name, encode_label, split_metadata, type_by_position
 from netsift.operators.encode import CategoryModel, fit_categories
-from netsift.operators.history import ReductionModel, fit_reduction
+from netsift.functions.flags import first_flag
+from netsift.operators.history import CollapseModel, FlagRules, ReductionModel, fit_reduction
 from netsift.operators.profile import distinct_with_null
 from netsift.operators.prune import PruneProfile, profile_for_pruning, prune_report
 from netsift.operators.validate import (
@@ -170,10 +171,16 @@ def engineer_features(
     try:
         has_state = state_col in text_cols
         has_history = history_col in text_cols
+        # One aggregate gives every checkpoint count, the number of labels
+        # the first history pass leaves and the row total.
+        rules = FlagRules()
         aggs = [distinct_with_null(col(c)).alias(c) for c in text_cols]
+        aggs.append(F.sum("_n").alias("_total"))
         if has_state:
             aggs.append(distinct_with_null(collapse_conn_state(col(state_col))).alias("_state_grp"))
-        counts = hist.agg(*aggs).first().asDict() if aggs else {}
+        if has_history:
+            aggs.append(distinct_with_null(first_flag(col(history_col), rules.malicious)).alias("_pass1"))
+        counts = hist.agg(*aggs).first().asDict()
         after_ports = {c: counts[c] for c in text_cols}
         after_state = dict(after_ports)
         if has_state:
@@ -181,7 +188,8 @@ def engineer_features(
         model = None
         if has_history:
             hh = hist.groupBy(col(history_col).alias("value")).agg(F.sum("_n").alias("n"))
-            model = fit_reduction(hh, "value", "n", thresholds=thresholds, limit=limit)
+            collapse = CollapseModel(rules, counts["_pass1"] > limit, counts["_pass1"])
+            model = fit_reduction(hh, "value", "n", rules, thresholds, limit, collapse, int(counts["_total"] or 0))
     finally:
         hist.unpersist()
     final = dict(after_state)
