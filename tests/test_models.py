@@ -49,3 +49,13 @@ def test_forest_draws_full_samples_from_a_large_training_set(spark):
     model = fit_isolation_forest(train, FEATURES, n_trees=20, sample_size=256, seed=2)
     assert len(model.trees) == 20
     assert all(t[4][0] == 256 for t in model.trees)  # root nodes hold the whole sample
+
+
+def test_svm_is_repeatable_for_a_seed(spark):
+    train = normal_rows(spark).repartition(3)
+    first = fit_one_class_svm(train, FEATURES, nu=0.1, components=64, seed=9)
+    second = fit_one_class_svm(train, FEATURES, nu=0.1, components=64, seed=9)
+    probe = outliers(spark).unionByName(normal_rows(spark, n=200, seed=4))
+    a = [r["decision"] for r in first.predict(probe).collect()]
+    b = [r["decision"] for r in second.predict(probe).collect()]
+    assert a == b

@@ -39,3 +39,16 @@ def test_stage_tables_are_stored(spark, data_root, scratch_dir):
     assert "label" in merged.columns and "tunnel_parents" not in merged.columns
     served = store.read(spark, "serve")
     assert all(t == "int" for _, t in served.dtypes)
+
+
+def test_served_rows_do_not_depend_on_partitioning(spark, data_root):
+    from netsift.plans import stages
+
+    tables = str(data_root / "sf0.001")
+    landed, captures = read_table(spark, tables, "conn_raw"), read_table(spark, tables, "captures")
+
+    def served(frame):
+        cleaned = stages.clean(stages.merge_landed(frame, captures))
+        return multiset(stages.serve_features(stages.engineer_features(cleaned.table).table).table)
+
+    assert served(landed.coalesce(1)) == served(landed.repartition(7, "uid"))
