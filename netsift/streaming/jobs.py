@@ -20,7 +20,7 @@ from netsift.functions.parse import strict_double
 from netsift.functions.time import epoch_seconds, utc_hour_start
 from netsift.operators.columns import col
 from netsift.plans import stages
-from netsift.session import checkpointed, work_dir
+from netsift.session import bounded_broadcast, checkpointed, work_dir
 from netsift.sources.tables import read_table, table_path
 from netsift.streaming.sinks import has_batches, latest_per_key, read_batches, write_batch
 from netsift.streaming.sources import file_stream, run_to_end
@@ -41,27 +41,45 @@ def land_records(stream: DataFrame, dest: str, checkpoint: str, arrival: str = "
                  record_cols=RECORD_COLUMNS):
     """Append each distinct record once to the table at ``dest``.
 
-    Per micro-batch: repeats collapse to one row with the earliest arrival,
-    records already landed by earlier batches are removed by an anti-join on
-    a record hash plus null-safe equality of every field, and the rest is
-    written as the batch's own partition. Late records are never dropped.
+    Per micro-batch: repeats collapse to one row with the earliest arrival;
+    records already landed by earlier batches are found by scanning the
+    landed table once against the batch's records (broadcast after a size
+    check; a hash of the record plus null-safe equality of every field), so
+    the landed table is never shuffled; the rest is written as the batch's
+    own attempt. Late records are never dropped.
     """
     record_cols = list(record_cols)
 
-    def key(df):
-        return F.xxhash64(*[col(c) for c in record_cols])
+    def same_record(left: str, right: str):
+        """Join condition between columns prefixed ``left`` and ``right``."""
+        cond = F.col(f"{left}_key") == F.col(f"{right}_key")
+        for c in record_cols:
+            cond = cond & F.col(f"{left}{c}").eqNullSafe(F.col(f"{right}{c}"))
+        return cond
+
+    def prefixed(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select(F.col("_key").alias(f"{prefix}_key"), *[col(c).alias(f"{prefix}{c}") for c in record_cols])
 
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.groupBy(*[col(c) for c in record_cols]).agg(F.min(col(arrival)).alias("first_arrived_at"))
-        fresh = fresh.withColumn("_key", key(fresh))
-        if has_batches(spark, dest, before=batch_id):
-            prior = read_batches(spark, dest, before=batch_id).select(
-                "_key", *[col(c).alias(f"_p_{c}") for c in record_cols]
-            )
-            cond = [fresh["_key"] == prior["_key"]] + [col(c).eqNullSafe(F.col(f"_p_{c}")) for c in record_cols]
-            fresh = fresh.join(prior, cond, "left_anti")
-        write_batch(fresh, dest, batch_id)
+        fresh = fresh.withColumn("_key", F.xxhash64(*[col(c) for c in record_cols])).persist()
+        kept = [fresh]
+        try:
+            if has_batches(spark, dest, before=batch_id):
+                prior = prefixed(read_batches(spark, dest, before=batch_id), "p_")
+                seen = prior.join(bounded_broadcast(prefixed(fresh, "f_")), same_record("p_", "f_"), "left_semi")
+                seen = seen.persist()
+                kept.append(seen)
+                unseen = F.col("_key") == F.col("p__key")
+                for c in record_cols:
+                    unseen = unseen & col(c).eqNullSafe(F.col(f"p_{c}"))
+                write_batch(fresh.join(bounded_broadcast(seen), unseen, "left_anti"), dest, batch_id)
+            else:
+                write_batch(fresh, dest, batch_id)
+        finally:
+            for df in kept:
+                df.unpersist()
 
     return (
         stream.writeStream.foreachBatch(land)
