@@ -33,6 +33,11 @@ class StageError(RuntimeError):
     """A stage could not read its input, write its output or pass a check."""
 
 
+# Stage tables stored partitioned by a column, so that readers selecting a
+# class (benign rows for training) open only that class's files.
+PARTITIONED_STAGES = {"serve": C.LABEL}
+
+
 @dataclass(frozen=True)
 class StageStore:
     """Folder of stored stage tables."""
@@ -58,7 +63,8 @@ class StageStore:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = self.attempt_dir(stage, attempt)
         try:
-            write_parquet(df, path)
+            by = PARTITIONED_STAGES.get(stage)
+            write_parquet(df, path, [by] if by else None)
             for name, side in (extra or {}).items():
                 write_parquet(side, f"{path}_{name}")
         except Exception as exc:
@@ -72,9 +78,14 @@ class StageStore:
         if path is None:
             raise StageError(f"stage {stage} has no complete table under {self.root}")
         try:
-            return spark.read.parquet(path)
+            table = spark.read.parquet(path)
         except Exception as exc:
             raise StageError(f"reading stage {stage} failed: {exc}") from exc
+        by = PARTITIONED_STAGES.get(stage)
+        if by is None:
+            return table
+        # The partition column leads, as the stage writes it.
+        return table.select(table[by].cast("int").alias(by), *[c for c in table.columns if c != by])
 
 
 def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataFrame | None,

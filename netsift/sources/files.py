@@ -81,3 +81,14 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, dynamic: bool = F
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def store_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write ``df`` as Parquet partitioned by ``column`` and return the stored
+    table with the original column order and types. Readers filtering on
+    the column then open only the matching partitions."""
+    write_parquet(df, path, [column])
+    stored = df.sparkSession.read.parquet(path)
+    return stored.select(*[
+        stored[c].cast(df.schema[c].dataType).alias(c) if c == column else stored[c] for c in df.columns
+    ])

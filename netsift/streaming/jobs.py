@@ -21,6 +21,7 @@ from netsift.functions.time import epoch_seconds, utc_hour_start
 from netsift.operators.columns import col
 from netsift.plans import stages
 from netsift.session import bounded_broadcast, checkpointed, work_dir
+from netsift.sources.files import store_partitioned
 from netsift.sources.tables import read_table, table_path
 from netsift.streaming.sinks import has_batches, latest_per_key, read_batches, write_batch
 from netsift.streaming.sources import file_stream, run_to_end
@@ -212,7 +213,7 @@ def stream_score_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     from netsift.operators.sampling import detector_sets
 
     state = fitted_serving(spark, tables_dir)
-    served = checkpointed(state.served)
+    served = store_partitioned(state.served, work_dir(spark, "served"), C.LABEL)
     sets = detector_sets(served)
     feats = [c for c in served.columns if c != C.LABEL]
     forest = fit_isolation_forest(sets.where(F.col("set") == "train").drop("set"), feats)
