@@ -83,13 +83,14 @@ def read_log_files(spark: SparkSession, paths) -> DataFrame:
     Files are read line by line (only '\\n' ends a line, so a carriage
     return stays for the parser to remove) in splits of bounded size. A
     line's number is the count of lines in the earlier splits of its file
-    plus its position in its own split: the rows are stored once with their
-    split and position, the per-split counts are one small aggregate, and no
-    file is ever held whole by one task.
+    plus its position in its own split. The per-split counts are one small
+    aggregate, and no file is ever held whole by one task. Splits and row
+    positions are fixed by the file listing, so the two reads of the files
+    (counts and lines) agree without storing a copy of the lines.
     """
     from pyspark.sql import Window
 
-    from netsift.session import bounded_broadcast, checkpointed
+    from netsift.session import bounded_broadcast
 
     raw = spark.read.text(paths, lineSep="\n").select(
         F.input_file_name().alias("file_name"),
@@ -97,7 +98,6 @@ def read_log_files(spark: SparkSession, paths) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    raw = checkpointed(raw)
     blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
