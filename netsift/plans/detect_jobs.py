@@ -17,7 +17,7 @@ from netsift.operators.sampling import detector_sets, seeded_rank
 from netsift.plans import stages
 from netsift.plans.transform_jobs import serve_features
 from netsift.session import checkpointed, work_dir
-from netsift.sources.files import store_partitioned, write_parquet
+from netsift.sources.files import write_parquet
 from netsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,10 +29,9 @@ TEST_SETS = ("test_1", "test_2")
 def build_detector_sets(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Benign training set, holdout, mixed training set and one balanced test
     set per family, stored (partitioned by set) for reuse."""
-    # The served table feeds several size counts and every set: store it
-    # once, partitioned by class, so each set reads only its classes' files.
+    # The served table is stored partitioned by class, so each set reads
+    # only its classes' files.
     served = serve_features(spark, tables_dir)
-    served = store_partitioned(served, work_dir(spark, "served"), C.LABEL)
     sets = detector_sets(served, seed)
     dest = work_dir(spark, "detector-sets")
     write_parquet(sets, dest, ["set"])

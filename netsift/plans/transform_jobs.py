@@ -18,7 +18,7 @@ from netsift.operators.columns import col, column_kind, filter_class
 from netsift.operators.history import FlagRules, fit_collapse, fit_reduction, rare_round
 from netsift.operators.prune import profile_for_pruning, prune_report
 from netsift.plans import stages
-from netsift.session import checkpointed, local_table
+from netsift.session import checkpointed, local_table, work_dir
 from netsift.sources.tables import read_table
 
 
@@ -40,9 +40,19 @@ def typed_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkpointed(typed(spark, tables_dir))
 
 
+def stage_store(spark: SparkSession):
+    """A new folder of stage tables for one job run."""
+    from netsift.plans.pipeline import StageStore
+
+    return StageStore(work_dir(spark, "stages"))
+
+
 def merge_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed records of registered captures with an integer class label."""
-    return merged(spark, tables_dir)
+    """Landed records of registered captures with an integer class label,
+    stored as the merged stage table."""
+    store = stage_store(spark)
+    store.write(spark, "merge", merged(spark, tables_dir))
+    return store.read(spark, "merge")
 
 
 def type_conn_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,8 +61,12 @@ def type_conn_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed table without metadata and without pruned columns."""
-    return stages.clean_typed(typed_stage(spark, tables_dir)).table
+    """Typed table without metadata and without pruned columns, stored as
+    the cleaned stage table beside its metadata and pruning report."""
+    result = stages.clean_typed(typed_stage(spark, tables_dir))
+    store = stage_store(spark)
+    store.write(spark, "clean", result.table, {"metadata": result.metadata, "pruning": result.report})
+    return store.read(spark, "clean")
 
 
 def conn_row_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +75,11 @@ def conn_row_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature table: port classes, octets, state groups, reduced history."""
-    return stages.engineer_features(clean_connections(spark, tables_dir)).table
+    """Feature table: port classes, octets, state groups, reduced history;
+    stored as the feature stage table."""
+    store = stage_store(spark)
+    store.write(spark, "features", stages.engineer_features(clean_connections(spark, tables_dir)).table)
+    return store.read(spark, "features")
 
 
 def features(spark: SparkSession, tables_dir: str) -> stages.FeatureResult:
@@ -70,8 +87,13 @@ def features(spark: SparkSession, tables_dir: str) -> stages.FeatureResult:
 
 
 def serve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-integer served table."""
-    return stages.serve_features(engineer_features(spark, tables_dir)).table
+    """All-integer served table, checked and stored (partitioned by class)."""
+    served = stages.serve_features(engineer_features(spark, tables_dir))
+    store = stage_store(spark)
+    store.write(spark, "serve", served.table)
+    table = store.read(spark, "serve")
+    stages.readiness_check(table)
+    return table
 
 
 def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
