@@ -17,10 +17,14 @@ def plan_text(df) -> str:
 
 
 def test_stages_run_without_python(spark, data_root):
+    from netsift.sources.tables import read_table
+
     tables = str(data_root / "sf0.001")
-    feats = transform_jobs.engineer_features(spark, tables)
+    merged = stages.merge_landed(read_table(spark, tables, "conn_raw"), read_table(spark, tables, "captures"))
+    cleaned = stages.clean(merged).table
+    feats = stages.engineer_features(cleaned).table
     served = stages.serve_features(feats).table
-    for df in (transform_jobs.merge_captures(spark, tables), feats, served):
+    for df in (merged, cleaned, feats, served):
         text = plan_text(df)
         assert not any(node in text for node in PYTHON_NODES), text
 
