@@ -31,6 +31,22 @@ from netsift.operators.columns import col
 
 EULER = 0.5772156649015329
 NODE_SCHEMA = "tree int, node int, normal array<double>, threshold double, left int, right int, size long"
+SETTINGS_SCHEMA = "features array<string>, mean array<double>, scale array<double>, sample_size int, threshold double"
+
+
+def _tree_arrays(per: dict) -> list:
+    """Node rows grouped by tree into the arrays scoring walks."""
+    trees = []
+    for t in sorted(per):
+        nodes = sorted(per[t], key=lambda r: r["node"])
+        trees.append((
+            np.array([r["normal"] for r in nodes], dtype=float),
+            np.array([r["threshold"] for r in nodes], dtype=float),
+            np.array([r["left"] for r in nodes], dtype=np.int64),
+            np.array([r["right"] for r in nodes], dtype=np.int64),
+            np.array([r["size"] for r in nodes], dtype=float),
+        ))
+    return trees
 
 
 def average_path(n) -> np.ndarray:
@@ -140,6 +156,32 @@ class IsolationForestModel:
         schema = (schema + ", " if schema else "") + f"`{score_col}` double"
         return df.select(*[col(c) for c in dict.fromkeys(keep + feats)]).mapInPandas(run, schema)
 
+    def save(self, spark, path: str) -> None:
+        """Store the forest as Parquet: one row per node, plus one row of
+        settings (features, standardisation, sample size, cut-off)."""
+        from netsift.sources.files import write_parquet
+
+        # The node arrays are model state of bounded size (trees x nodes x
+        # features), handed to Spark as data rather than as plan literals.
+        nodes = [
+            (t, i, [float(v) for v in normals[i]], float(thresh[i]), int(left[i]), int(right[i]), int(size[i]))
+            for t, (normals, thresh, left, right, size) in enumerate(self.trees)
+            for i in range(len(thresh))
+        ]
+        write_parquet(spark.createDataFrame(nodes, NODE_SCHEMA), f"{path}/nodes")
+        settings = [(list(self.features), [float(v) for v in self.mean], [float(v) for v in self.scale],
+                     int(self.sample_size), float(self.threshold))]
+        write_parquet(spark.createDataFrame(settings, SETTINGS_SCHEMA), f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark, path: str) -> "IsolationForestModel":
+        settings = spark.read.parquet(f"{path}/settings").first()
+        per: dict = {}
+        for r in spark.read.parquet(f"{path}/nodes").collect():
+            per.setdefault(r["tree"], []).append(r)
+        return cls(tuple(settings["features"]), np.array(settings["mean"]), np.array(settings["scale"]),
+                   _tree_arrays(per), int(settings["sample_size"]), float(settings["threshold"]))
+
     def predict(self, df: DataFrame, keep=()) -> DataFrame:
         """Adds score and prediction: -1 above the fitted cut-off, else 1."""
         scored = self.score(df, keep)
@@ -217,16 +259,7 @@ def fit_isolation_forest(train: DataFrame, features, n_trees: int = 100, sample_
     per: dict = {}
     for r in rows:
         per.setdefault(r["tree"], []).append(r)
-    trees = []
-    for t in sorted(per):
-        nodes = sorted(per[t], key=lambda r: r["node"])
-        trees.append((
-            np.array([r["normal"] for r in nodes], dtype=float),
-            np.array([r["threshold"] for r in nodes], dtype=float),
-            np.array([r["left"] for r in nodes], dtype=np.int64),
-            np.array([r["right"] for r in nodes], dtype=np.int64),
-            np.array([r["size"] for r in nodes], dtype=float),
-        ))
+    trees = _tree_arrays(per)
     model = IsolationForestModel(features, mean, scale, trees, psi)
     scored = model.score(train)
     q = scored.agg(F.percentile_approx("score", 1.0 - contamination, 100000).alias("q")).first()["q"]

@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from netsift.operators.columns import col
 
 BATCH = 256  # rows per SGD step
+SCHEMA = (
+    "features array<string>, mean array<double>, scale array<double>, weights_in array<double>, "
+    "offsets array<double>, w array<double>, rho double, nu double, gamma double"
+)
 
 
 @dataclass
@@ -64,6 +68,23 @@ class OneClassSVMModel:
         schema = (schema + ", " if schema else "") + f"`{name}` double"
         return df.select(*[col(c) for c in dict.fromkeys(keep + feats)]).mapInPandas(run, schema)
 
+    def save(self, spark, path: str) -> None:
+        """Store the model as one Parquet row of its arrays and settings."""
+        from netsift.sources.files import write_parquet
+
+        row = [(list(self.features), [float(v) for v in self.mean], [float(v) for v in self.scale],
+                [float(v) for v in self.weights_in.ravel()], [float(v) for v in self.offsets],
+                [float(v) for v in self.w], float(self.rho), float(self.nu), float(self.gamma))]
+        write_parquet(spark.createDataFrame(row, SCHEMA), path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> "OneClassSVMModel":
+        r = spark.read.parquet(path).first()
+        d, k = len(r["features"]), len(r["offsets"])
+        return cls(tuple(r["features"]), np.array(r["mean"]), np.array(r["scale"]),
+                   np.array(r["weights_in"]).reshape(d, k), np.array(r["offsets"]), np.array(r["w"]),
+                   r["rho"], r["nu"], r["gamma"])
+
     def predict(self, df: DataFrame, keep=()) -> DataFrame:
         """Adds decision and prediction: 1 inside the region, -1 outside."""
         return self.decide(df, keep).withColumn(

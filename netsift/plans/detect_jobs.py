@@ -95,8 +95,7 @@ def isolation_forest_detect(spark: SparkSession, tables_dir: str, contamination:
     model = fit_isolation_forest(sets.where(F.col("set") == "train"), feats, contamination=contamination)
     tests = sets.where(F.col("set").isin(*TEST_SETS)).withColumn("truth", truth_of())
     out = model.predict(tests, keep=("set", "truth")).select("set", "truth", "prediction", "score")
-    _log_reports("isolation forest", out)
-    return out
+    return _keep_results(spark, "isolation-forest", model, out)
 
 
 def one_class_svm_detect(spark: SparkSession, tables_dir: str, nu: float = 0.1) -> DataFrame:
@@ -107,14 +106,21 @@ def one_class_svm_detect(spark: SparkSession, tables_dir: str, nu: float = 0.1)
     model = fit_one_class_svm(sets.where(F.col("set") == "train"), feats, nu=nu)
     tests = sets.where(F.col("set").isin(*TEST_SETS)).withColumn("truth", truth_of())
     out = model.predict(tests, keep=("set", "truth")).select("set", "truth", "prediction", "decision")
-    _log_reports("one-class SVM", out)
-    return out
-
-
-def _log_reports(name: str, predictions: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        for r in report_of(matrix_of(predictions, by=["set"]), by=["set"]).collect():
-            log.info("%s %s", name, r.asDict())
+    return _keep_results(spark, "one-class-svm", model, out)
+
+
+def _keep_results(spark: SparkSession, name: str, model, predictions: DataFrame) -> DataFrame:
+    """Store the fitted model, the predictions, and the confusion matrix and
+    classification report per test set; returns the stored predictions."""
+    root = work_dir(spark, name)
+    model.save(spark, f"{root}/model")
+    write_parquet(predictions, f"{root}/predictions")
+    stored = spark.read.parquet(f"{root}/predictions")
+    matrix = matrix_of(stored, by=["set"])
+    write_parquet(matrix, f"{root}/confusion_matrix")
+    write_parquet(report_of(spark.read.parquet(f"{root}/confusion_matrix"), by=["set"]), f"{root}/report")
+    log.info("%s: model, predictions and reports stored under %s", name, root)
+    return stored.select(*predictions.columns)
 
 
 def tune_detector_recall(spark: SparkSession, tables_dir: str, min_precision: float = 0.8) -> DataFrame:

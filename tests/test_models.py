@@ -59,3 +59,19 @@ def test_svm_is_repeatable_for_a_seed(spark):
     a = [r["decision"] for r in first.predict(probe).collect()]
     b = [r["decision"] for r in second.predict(probe).collect()]
     assert a == b
+
+
+def test_models_round_trip_through_storage(spark, scratch_dir):
+    from netsift.models.isolation_forest import IsolationForestModel
+    from netsift.models.one_class_svm import OneClassSVMModel
+
+    train = normal_rows(spark, n=800)
+    forest = fit_isolation_forest(train, FEATURES, n_trees=10, seed=1)
+    forest.save(spark, scratch_dir + "/forest")
+    again = IsolationForestModel.load(spark, scratch_dir + "/forest")
+    probe = outliers(spark)
+    assert [r["score"] for r in again.predict(probe).collect()] == [r["score"] for r in forest.predict(probe).collect()]
+    svm = fit_one_class_svm(train, FEATURES, components=32, seed=1)
+    svm.save(spark, scratch_dir + "/svm")
+    back = OneClassSVMModel.load(spark, scratch_dir + "/svm")
+    assert [r["decision"] for r in back.predict(probe).collect()] == [r["decision"] for r in svm.predict(probe).collect()]
