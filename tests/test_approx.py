@@ -30,3 +30,22 @@ def test_approx_distinct_exact_when_small(spark):
     got = {r["column_name"]: r["approx_distinct"] for r in approx_distinct(df, df.columns).collect()}
     assert got["a"] == 37 and got["c"] == 0
     assert abs(got["b"] - 5000) <= 0.05 * 5000
+
+
+def test_landed_distinct_counts_within_bounds(spark, data_root):
+    import duckdb
+
+    from netsift.plans.ingest_jobs import approx_distinct_counts
+
+    for folder in ("sf0.001", "odd"):
+        tables = str(data_root / folder)
+        got = {r["column_name"]: r["approx_distinct"] for r in approx_distinct_counts(spark, tables).collect()}
+        con = duckdb.connect()
+        for column, approx in got.items():
+            exact = con.execute(
+                f"SELECT count(DISTINCT {column}) FROM read_parquet('{tables}/conn_raw.parquet')"
+            ).fetchone()[0]
+            if exact <= 100:
+                assert approx == exact, column
+            else:
+                assert abs(approx - exact) <= 0.05 * exact, column
