@@ -49,3 +49,24 @@ def test_landed_distinct_counts_within_bounds(spark, data_root):
                 assert approx == exact, column
             else:
                 assert abs(approx - exact) <= 0.05 * exact, column
+
+
+def test_frequent_histories_guarantees_on_landed_tables(spark, data_root):
+    import duckdb
+
+    from netsift.plans.ingest_jobs import approx_frequent_histories
+
+    for folder in ("sf0.001", "odd"):
+        tables = str(data_root / folder)
+        got = {r["history"]: r["approx_n"] for r in approx_frequent_histories(spark, tables).collect()}
+        con = duckdb.connect()
+        path = f"read_parquet('{tables}/conn_raw.parquet')"
+        n = con.execute(f"SELECT count(*) FROM {path}").fetchone()[0]
+        true = dict(con.execute(f"SELECT history, count(*) FROM {path} WHERE history IS NOT NULL GROUP BY 1").fetchall())
+        for value, count in true.items():
+            if count >= 0.01 * n:
+                assert value in got
+            if count < 0.009 * n:
+                assert value not in got
+        for value, approx in got.items():
+            assert abs(true[value] - approx) <= 0.001 * n
