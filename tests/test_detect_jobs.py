@@ -24,3 +24,24 @@ def test_detectors_label_every_test_row(spark, data_root):
     assert forest.where(~F.col("prediction").isin(1, -1) | (F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     transfer = {r["metric"] for r in detect_jobs.iiot_transfer_check(spark, tables).collect()}
     assert transfer == {"-1", "1", "accuracy", "macro avg", "weighted avg"}
+
+
+def test_detector_set_laws_on_served_rows(spark, data_root):
+    from collections import Counter
+
+    from netsift.plans.transform_jobs import serve_features
+
+    tables = str(data_root / "sf0.001")
+    served = serve_features(spark, tables)
+    b = served.where(F.col("label") == 0).count()
+    sets = detect_jobs.build_detector_sets(spark, tables)
+    rows = {s: [tuple(r)[1:] for r in sets.where(F.col("set") == s).collect()]
+            for s in ("train", "holdout", "train_mixed", "test_1", "test_2")}
+    n_train = int(b * 0.8)
+    assert len(rows["train"]) == n_train and len(rows["holdout"]) == b - n_train
+    assert not set(rows["train"]) & set(rows["holdout"])
+    assert Counter(r[0] for r in rows["train_mixed"]) == {0: n_train, 1: n_train // 10}
+    for f in (1, 2):
+        labels = Counter(r[0] for r in rows[f"test_{f}"])
+        assert labels == {0: b - n_train, f: b - n_train}
+        assert not {r for r in rows[f"test_{f}"] if r[0] == f} & set(rows["train_mixed"])
