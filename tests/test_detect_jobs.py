@@ -45,3 +45,14 @@ def test_detector_set_laws_on_served_rows(spark, data_root):
         labels = Counter(r[0] for r in rows[f"test_{f}"])
         assert labels == {0: b - n_train, f: b - n_train}
         assert not {r for r in rows[f"test_{f}"] if r[0] == f} & set(rows["train_mixed"])
+
+
+def test_svm_leaves_about_nu_of_training_rows_outside(spark, data_root):
+    from netsift.models.one_class_svm import fit_one_class_svm
+
+    sets = detect_jobs.build_detector_sets(spark, str(data_root / "sf0.001"))
+    train = sets.where(F.col("set") == "train").drop("set")
+    feats = [c for c in train.columns if c != "label"]
+    model = fit_one_class_svm(train, feats, nu=0.1, components=64)
+    outside = model.predict(train).where(F.col("prediction") == -1).count() / train.count()
+    assert outside <= 0.13
