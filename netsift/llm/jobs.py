@@ -4,16 +4,37 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.llm import decontaminate, language, near_duplicates, packing, quality, token_files
+from netsift.llm import (
+    context_tree,
+    decontaminate,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    token_files,
+    urls,
+    word_counts,
+)
 from netsift.llm.storage import fold
 from netsift.session import work_dir
 from netsift.sources.tables import read_table
 
 ACCEPTED_QUALITY = 0.3  # lowest score of a document that counts as good
 
+URL_RULES = [
+    urls.Rule("net", "/", "block"),
+    urls.Rule("example.net", "/en/", "allow"),
+    urls.Rule("example.com", "/de/", "block"),
+    urls.Rule("org", "/fr/", "allow"),
+]
+# Host words of trades that no corpus should hold; pages of such hosts are the labels for mining.
+BAD_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies and whether it stands for the group."""
@@ -62,3 +83,33 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a byte model and under add-one word
+    counts, both learned from six sevenths of the rows."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 7) == 2
+    training = docs.where(~held_out)
+    model = spark.sparkContext.broadcast(context_tree.fit_context_tree(training))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.value.score(t) for t in texts], dtype=float)
+
+    base = word_counts.add_one_scores(docs, training)
+    scores = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+    return base.join(scores, "doc_id").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices in all documents, with family and place."""
+    docs = read_table(spark, sf_dir, "documents")
+    return licenses.licence_notices(docs, licenses.fit_licences(docs))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page may be used, by listed rules and mined ones."""
+    return urls.judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES, BAD_HOST_WORDS)
