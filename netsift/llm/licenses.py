@@ -129,6 +129,7 @@ def fit_licences(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
         known[row["family"]].append(row["grams"])
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     other = paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("doc_id", ngrams(F.col("words")).alias("grams"))
+    other = stored(other, "sample-paragraphs")
     every = F.array(*[F.array(*map(F.lit, g)) for grams in known.values() for g in grams])
     other = stored(other.where(~F.exists(every, lambda t: _share(t, F.col("grams")) >= SIMILARITY)), "other-paragraphs")
 
