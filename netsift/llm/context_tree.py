@@ -26,7 +26,8 @@ from netsift.llm.words import LOWER, WHITE, text_bytes
 DEPTH = 5  # bytes of context
 # Entries of the model. Beyond that, the rarest contexts are shortened by a
 # byte and counted there, until the model fits.
-ENTRIES = 1_000_000
+ENTRIES = 500_000
+CHUNK = 50_000  # grams whose probabilities are worked out at once
 HELD_KEYS = 4_000_000  # keys a task collects before it counts them
 
 
@@ -159,6 +160,10 @@ class ContextTree:
 
     def mixture(self, keys: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's byte after its context."""
+        parts = [self._mixture(keys[k : k + CHUNK]) for k in range(0, len(keys), CHUNK)]
+        return np.concatenate(parts) if parts else np.zeros(0)
+
+    def _mixture(self, keys: np.ndarray) -> np.ndarray:
         total = np.zeros(len(keys))
         by_depth = [list(_decisions(keys, d)) for d in range(DEPTH + 1)]
         for k in range(8):
@@ -176,15 +181,25 @@ class ContextTree:
             total += np.log10(np.where(one, p, 1 - p))
         return total
 
-    def score(self, text: str | None) -> float:
-        """Log10 probability of a text."""
-        keys = np.sort(grams(coded_bytes(text)))  # in order they are looked up faster
-        if len(self.known) == 0:
-            return float(self.mixture(keys).sum())
-        at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
-        hit = self.known[at] == keys
-        total = self.known_log[at[hit]].sum(dtype=float)
-        return float(total + (self.mixture(keys[~hit]).sum() if not hit.all() else 0))
+    def scores(self, texts: pd.Series) -> np.ndarray:
+        """Log10 probability of each text. Bytes after contexts that training
+        did not see as such are worked out together for all texts."""
+        total, missing, owners = np.zeros(len(texts)), [], []
+        for i, text in enumerate(texts):
+            keys = np.sort(grams(coded_bytes(text)))  # in order they are looked up faster
+            hit = np.zeros(len(keys), bool)
+            if len(self.known):
+                at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
+                hit = self.known[at] == keys
+                total[i] = self.known_log[at[hit]].sum(dtype=float)
+            missing.append(keys[~hit])
+            owners.append(np.full(len(missing[-1]), i))
+        if missing:
+            keys = np.concatenate(missing)
+            found, _ = occurrences(keys)
+            values = self.mixture(found)[np.searchsorted(found, keys)]
+            total += np.bincount(np.concatenate(owners), values, len(total))
+        return total
 
 
 def fit_context_tree(texts: DataFrame, entries: int = ENTRIES) -> ContextTree:

@@ -95,7 +95,7 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.value.score(t) for t in texts], dtype=float)
+        return pd.Series(model.value.scores(texts))
 
     base = word_counts.add_one_scores(docs, training)
     scores = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))

@@ -6,10 +6,10 @@ candidates. Candidates pass a comparison of their signatures and then an exact
 comparison of their full shingle sets. Texts with the same shingle set are one
 class throughout, so copies never form pairs.
 
-Candidates are compared in two steps. First every document meets one partner,
-the smallest id it shares a band with; most groups are complete after that.
-Then only documents that share a band and are still in different groups are
-compared. No pair that the bands find is skipped unless both documents are in
+Candidates are compared in rounds. In each, a document meets one partner, the
+leader of a band it shares; a few rounds complete large groups with few
+comparisons. Then all documents that share a band and are still in different
+groups are compared. No pair that the bands find is skipped unless both documents are in
 one group already, where a further link changes nothing.
 """
 
@@ -28,6 +28,7 @@ from netsift.llm.words import MinHash, jaccard, mix, shingle_set
 
 BANDS, ROWS = 75, 7  # a pair at 0.75 shares no band with probability 2e-5
 SIMILARITY = 0.75
+LEADER_ROUNDS = 6  # rounds of one partner per document, at most, before all the rest
 # Standard deviations that a signature's estimate may fall short by.
 SLACK = 6.0
 
@@ -99,6 +100,15 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) ->
     )
 
 
+def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """band, doc_id and component of the bands whose documents lie in several groups."""
+    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return grouped.join(mixed.where("low < high").select("band"), "band")
+
+
 def near_duplicate_groups(
     docs: DataFrame, size: int = 5, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -127,16 +137,23 @@ def near_duplicate_groups(
     links = stored(_linked(first, texts, size, similarity), "first-links")
     groups = connected_components(links)
 
-    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = grouped.join(mixed.where("low < high").select("band"), "band")
+    for turn in range(1, LEADER_ROUNDS):
+        mixed = stored(_mixed_bands(members, groups), "mixed-bands")
+        order = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
+        leaders = mixed.groupBy("band").agg(F.min(order).alias("leader"))
+        led = mixed.join(leaders, "band").where("component != leader.component")
+        pairs = led.groupBy(F.col("doc_id").alias("b")).agg(F.min("leader.doc_id").alias("a"))
+        found = stored(_linked(pairs.select("a", "b"), texts, size, similarity), "leader-links")
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        groups = connected_components(links)
+
+    mixed = _mixed_bands(members, groups)
     left = mixed.select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_group"))
     right = mixed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("b_group"))
     rest = left.join(right, "band").where("a < b and a_group != b_group").select("a", "b").distinct()
-    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "other-pairs")
-    more = stored(_linked(rest, texts, size, similarity), "other-links")
+    more = stored(_linked(stored(rest, "other-pairs"), texts, size, similarity), "other-links")
     groups = connected_components(links.unionByName(more))
 
     named = classes.join(groups, classes["first_id"] == groups["node"], "left").select(
