@@ -104,10 +104,6 @@ PORT_MARKER = "Port"
 # Types a feature table may carry into encoding.
 ENCODABLE_TYPES = ("string", "int")
 
-# Upper bound on the labels of one column that the encoder turns into
-# indicator columns; a wider column is a schema error, not a feature.
-MAX_ENCODED_LABELS = 1000
-
 # Industrial table: class column and its benign text.
 IIOT_TARGET = "Attack_Type"
 IIOT_BENIGN = "Normal"

@@ -20,7 +20,7 @@ def octet(c, i: int) -> Column:
     is digits within 32-bit range, else NULL. No range check: '999' is 999."""
     c = F.col(c) if isinstance(c, str) else c
     piece = F.get(F.split(mask_ipv6(c), "[.]"), i - 1)
-    return F.when(piece.rlike("^[0-9]+$"), piece.try_cast("int"))
+    return F.when(piece.rlike(r"^[0-9]+\z"), piece.try_cast("int"))
 
 
 def octet_columns(name: str, source=None) -> list[Column]:

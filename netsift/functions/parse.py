@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional minus sign, then digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# Optional minus sign, then digits only. (\z is the very end; $ would allow a line end after it.)
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Optional sign, digits with an optional decimal point and fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _col(c) -> Column:

@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SECONDS_PER_DAY = 86400
+# Epoch seconds of the years 1 to 9999; others have no date or hour.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _dated(seconds) -> Column:
+    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
 
 
 def epoch_seconds(c, data_type: T.DataType) -> Column:
@@ -22,13 +29,12 @@ def epoch_seconds(c, data_type: T.DataType) -> Column:
 
 
 def utc_date(seconds) -> Column:
-    """UTC calendar date of epoch seconds."""
-    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch seconds; NULL outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(_dated(seconds) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour_start(seconds) -> Column:
-    """Start of the UTC hour of epoch seconds, as a timestamp without time zone."""
-    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    hour = F.floor(seconds / 3600) * 3600
+    """Start of the UTC hour of epoch seconds, as a timestamp without time zone;
+    NULL outside the years 1 to 9999."""
+    hour = F.floor(_dated(seconds) / 3600) * 3600
     return F.timestamp_add("SECOND", hour.cast("bigint"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsift.config import MAX_ENCODED_LABELS
 from netsift.operators.columns import col
 from netsift.session import local_table
 
@@ -96,18 +95,18 @@ def flatten_vector(df: DataFrame, c: str, prefix: str, size: int) -> DataFrame:
     )
 
 
-def fit_categories(df: DataFrame, cols, max_labels: int = MAX_ENCODED_LABELS) -> CategoryModel:
-    """Learn each column's label order. Only the histogram reaches the driver;
-    a column with more than ``max_labels`` labels is rejected, since each
-    label becomes an output column."""
+def fit_categories(df: DataFrame, cols, max_labels: int | None = None) -> CategoryModel:
+    """Learn each column's label order from its histogram.
+
+    Each label becomes an output column, so the labels reach the driver. With
+    ``max_labels``, a column with more labels is an error.
+    """
     cols = list(cols)
-    bound = max_labels * max(len(cols), 1)
-    rows = label_histogram(df, cols).limit(bound + 1).collect()
     per: dict = {c: [] for c in cols}
-    for r in rows:
+    for r in label_histogram(df, cols).collect():
         per[r["column_name"]].append((r["value"], r["n"]))
     for c, labels in per.items():
-        if len(labels) > max_labels or len(rows) > bound:
+        if max_labels is not None and len(labels) > max_labels:
             raise ValueError(f"column {c} has more than {max_labels} labels to encode")
     ordered = []
     for c in cols:

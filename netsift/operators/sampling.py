@@ -10,6 +10,8 @@ per group, broadcast back).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,13 @@ from netsift.operators.columns import col
 BUCKET_BITS = 16
 
 
-def seeded_rank(df: DataFrame, seed: int, group_col: str | None = None, name: str = "_rank"):
+def seeded_rank(df: DataFrame, seed: int, group_col: str | None = None, name: str = "_rank",
+                needed: Callable[[dict], dict] | None = None):
     """Adds ``name``: 1-based rank of each row within its group in seeded
-    hash order. Returns (ranked frame, {group: rows})."""
+    hash order. Returns (ranked frame, {group: rows}).
+
+    ``needed`` maps these sizes to the highest rank wanted per group; buckets
+    that lie beyond it are left out before any row is shuffled or sorted."""
     cols = df.columns
     h = F.xxhash64(F.lit(seed), *[col(c) for c in cols])
     keyed = df.select("*", h.alias("_h"), F.shiftrightunsigned(h, 64 - BUCKET_BITS).alias("_b"))
@@ -30,8 +36,10 @@ def seeded_rank(df: DataFrame, seed: int, group_col: str | None = None, name: st
     offsets = hist.select(*[col(g) for g in groups], "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     sizes = {(r[group_col] if group_col else None): int(r["n"]) for r in
              hist.groupBy(*[col(g) for g in groups]).agg(F.sum("_n").alias("n")).collect()}
+    for group, highest in (needed(sizes) if needed else {}).items():
+        offsets = offsets.where(~col(group_col).eqNullSafe(F.lit(group)) | (F.col("_off") < highest))
     within = F.row_number().over(Window.partitionBy(*[col(g) for g in groups], "_b").orderBy("_h", *[col(c) for c in cols]))
-    ranked = keyed.withColumn("_w", within).join(F.broadcast(offsets), groups + ["_b"]).select(
+    ranked = keyed.join(F.broadcast(offsets), groups + ["_b"]).withColumn("_w", within).select(
         *[col(c) for c in cols], (F.col("_off") + F.col("_w")).alias(name)
     )
     return ranked, sizes
@@ -57,15 +65,23 @@ def detector_sets(served: DataFrame, seed: int = 7, label: str = "label", benign
     """
     cols = served.columns
     fams = list(families)
-    ranked, sizes = seeded_rank(served.where(col(label).isin([benign] + fams)), seed, group_col=label)
-    b = sizes.get(benign, 0)
-    n_train = int(b * train_fraction)
-    n_hold = b - n_train
-    n_mix = n_train // mix_ratio
+
+    def shares(sizes: dict) -> tuple[int, int, int]:
+        """Rows of train, of holdout, and malicious rows mixed into training."""
+        b = sizes.get(benign, 0)
+        n_train = int(b * train_fraction)
+        return n_train, b - n_train, n_train // mix_ratio
+
+    def needed(sizes: dict) -> dict:
+        _, n_hold, n_mix = shares(sizes)
+        return {f: n_hold + (n_mix if f == fams[0] else 0) for f in fams}
+
+    ranked, sizes = seeded_rank(served.where(col(label).isin([benign] + fams)), seed, label, needed=needed)
+    n_train, n_hold, n_mix = shares(sizes)
     skip = {f: (n_mix if f == fams[0] else 0) for f in fams}
-    for f in fams:
-        if sizes.get(f, 0) < skip[f] + n_hold:
-            raise SampleSizeError(f"family {f} has {sizes.get(f, 0)} rows, {skip[f] + n_hold} are needed")
+    for f, n in needed(sizes).items():
+        if sizes.get(f, 0) < n:
+            raise SampleSizeError(f"family {f} has {sizes.get(f, 0)} rows, {n} are needed")
     r, lab = F.col("_rank"), col(label)
     none = F.array().cast("array<string>")
     benign_sets = F.when(r <= n_train, F.array(F.lit("train"), F.lit("train_mixed"))).otherwise(

@@ -206,7 +206,7 @@ def iiot_as_connection_features(records: DataFrame, feats, categories) -> DataFr
 
     def port(c):
         v = strict_double(F.col(c))
-        return F.when(v > 0, v.cast("int"))
+        return F.when(v > 0, v.try_cast("int"))
 
     tcp = port("tcp_srcport").isNotNull() | port("tcp_dstport").isNotNull()
     udp = port("udp_port").isNotNull()

@@ -12,9 +12,9 @@ from netsift.plans.explore import binary_label, explore_counts
 from netsift.session import local_table
 from netsift.sources.tables import read_table
 
-INT_TEXT = r"^-?[0-9]+$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+INT_TEXT = r"^-?[0-9]+\z"
+DOUBLE_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"
 
 
 def iiot(spark: SparkSession, tables_dir: str) -> DataFrame:

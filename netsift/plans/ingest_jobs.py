@@ -11,7 +11,7 @@ from netsift.functions.time import epoch_seconds, utc_date
 from netsift.operators import profile
 from netsift.operators.columns import col
 from netsift.sources import conn_log, landing
-from netsift.sources.files import read_csv_schema, write_csv, write_parquet
+from netsift.sources.files import read_written_csv, write_csv, write_parquet
 from netsift.sources.tables import read_table
 from netsift.session import bounded_broadcast, work_dir
 
@@ -108,7 +108,7 @@ def write_stage_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = merged(spark, tables_dir)
     dest = work_dir(spark, "stage-csv")
     write_csv(m, dest)
-    return read_csv_schema(spark, dest, m.schema)
+    return read_written_csv(spark, dest, m.schema)
 
 
 def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 Each stage reads the stored table of the stage before it, so a stage can be
 rerun on its own and a stopped run can resume. Every write goes to a new
 attempt folder ``<root>/<stage>/<attempt>``; only after the write has
-finished is a marker ``<root>/_complete/<stage>/<attempt>`` created. A reader
-uses the newest marked attempt, so a partly written table is never read and
-nothing is ever deleted or overwritten in place.
+finished, and the table has passed its check, is a marker
+``<root>/_complete/<stage>/<attempt>.<input attempt>`` created. A reader uses
+the newest marked attempt, and only if it was built from the newest attempt of
+the stage before it. So neither a partly written table nor one of an earlier
+run's input is read, and nothing is ever deleted or overwritten in place.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -47,20 +50,35 @@ class StageStore:
     def attempt_dir(self, stage: str, attempt: str) -> str:
         return f"{self.root}/{stage}/{attempt}"
 
-    def marker(self, stage: str, attempt: str) -> str:
-        return f"{self.root}/_complete/{stage}/{attempt}"
+    def newest(self, spark: SparkSession, stage: str) -> tuple[str, str] | None:
+        """(attempt, its input attempt) of the newest complete table of ``stage``."""
+        folder = f"{self.root}/_complete/{stage}"
+        markers = sorted(list_files(spark, folder)) if path_exists(spark, folder) else []
+        if not markers:
+            return None
+        attempt, _, source = markers[-1].partition(".")
+        return attempt, source
+
+    def source(self, spark: SparkSession, stage: str) -> str:
+        """The attempt that ``stage`` reads: the newest one of the stage before it."""
+        earlier = C.STAGES[: C.STAGES.index(stage)]
+        found = self.newest(spark, earlier[-1]) if earlier else None
+        return found[0] if found else "none"
 
     def latest(self, spark: SparkSession, stage: str) -> str | None:
-        """Folder of the newest completely written attempt of ``stage``."""
-        folder = f"{self.root}/_complete/{stage}"
-        if not path_exists(spark, folder):
+        """Folder of the newest complete attempt of ``stage``, unless the stage
+        before it has been stored anew since."""
+        found = self.newest(spark, stage)
+        if found is None or found[1] != self.source(spark, stage):
             return None
-        attempts = sorted(list_files(spark, folder))
-        return self.attempt_dir(stage, attempts[-1]) if attempts else None
+        return self.attempt_dir(stage, found[0])
 
-    def write(self, spark: SparkSession, stage: str, df: DataFrame, extra: dict | None = None) -> str:
-        """Write a stage table (and side tables) and mark it complete."""
+    def write(self, spark: SparkSession, stage: str, df: DataFrame, extra: dict | None = None,
+              check: Callable[[DataFrame], None] | None = None) -> str:
+        """Write a stage table (and side tables), let ``check`` look at the
+        stored table, and mark it complete unless that raises."""
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        source = self.source(spark, stage)
         path = self.attempt_dir(stage, attempt)
         try:
             by = PARTITIONED_STAGES.get(stage)
@@ -69,7 +87,9 @@ class StageStore:
                 write_parquet(side, f"{path}_{name}")
         except Exception as exc:
             raise StageError(f"writing stage {stage} failed: {exc}") from exc
-        fs, jmarker = _fs(spark, self.marker(stage, attempt))
+        if check is not None:
+            check(self._table(spark, stage, path))
+        fs, jmarker = _fs(spark, f"{self.root}/_complete/{stage}/{attempt}.{source}")
         fs.create(jmarker, False).close()
         return path
 
@@ -77,6 +97,9 @@ class StageStore:
         path = self.latest(spark, stage)
         if path is None:
             raise StageError(f"stage {stage} has no complete table under {self.root}")
+        return self._table(spark, stage, path)
+
+    def _table(self, spark: SparkSession, stage: str, path: str) -> DataFrame:
         try:
             table = spark.read.parquet(path)
         except Exception as exc:
@@ -110,10 +133,12 @@ def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataF
         # written, so the readiness check needs no second pass.
         ready = Observation("serve_output")
         table = served.table.observe(ready, *[F.count_if(missing_expr(served.table, c)).alias(c) for c in served.table.columns])
-        store.write(spark, "serve", table)
-        rows = check_model_ready(served.table, ready.get)
-        bad = [r[0] for r in rows if not r[-1]]
-        enforce(not bad, f"served columns {bad} are not model-ready", raise_on_failure=True)
+
+        def check(_: DataFrame) -> None:
+            bad = [r[0] for r in check_model_ready(served.table, ready.get) if not r[-1]]
+            enforce(not bad, f"served columns {bad} are not model-ready", raise_on_failure=True)
+
+        store.write(spark, "serve", table, check=check)
     else:
         raise ValueError(f"unknown stage {stage!r}")
 

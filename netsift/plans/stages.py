@@ -265,6 +265,8 @@ def serve_features(features: DataFrame, dedupe: bool = True) -> ServeResult:
     seen = Observation("serve_input")
     observed = features.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(~complete).alias("excluded"))
     model = fit_categories(observed.where(complete), texts)
+    if not texts:  # nothing to learn, so nothing has read the rows yet
+        observed.agg(F.count(F.lit(1))).collect()
     metrics = seen.get
     log.info("serve: %s of %s rows excluded for NULL values", metrics["excluded"], metrics["rows"])
     encoded = encode_rows(features, model)

@@ -90,10 +90,8 @@ def serve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-integer served table, checked and stored (partitioned by class)."""
     served = stages.serve_features(engineer_features(spark, tables_dir))
     store = stage_store(spark)
-    store.write(spark, "serve", served.table)
-    table = store.read(spark, "serve")
-    stages.readiness_check(table)
-    return table
+    store.write(spark, "serve", served.table, check=stages.readiness_check)
+    return store.read(spark, "serve")
 
 
 def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,18 @@ r"""CSV and Parquet sources and sinks.
 
 CSV written here keeps text exact: no trimming of leading or trailing spaces,
 NULL written as \N and the empty string as "", quotes doubled.
-The readers use the same conventions, so a table survives a round trip.
+Backslashes and line breaks in text are written as \b, \n and \r, so every
+record stays one line and no text looks like NULL; ``read_written_csv`` undoes
+this, and a table survives a round trip.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netsift.operators.columns import type_by_position
+from netsift.operators.columns import col, type_by_position
 from netsift.session import replace_mode
 
 CSV_OPTIONS = {
@@ -24,6 +27,23 @@ CSV_OPTIONS = {
 }
 
 
+# Text as it stands in the file. Backslashes come first when writing and last
+# when reading, so that each code is read once.
+TEXT_CODES = (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _recoded(df: DataFrame, codes) -> DataFrame:
+    """``df`` with the first of each pair replaced by the second in every text column."""
+    out = []
+    for field in df.schema.fields:
+        value = col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            for old, new in codes:
+                value = F.replace(value, F.lit(old), F.lit(new))
+        out.append(value.alias(field.name))
+    return df.select(*out)
+
+
 def read_csv_raw(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Headered CSV with every column as text, names from the header."""
     return spark.read.options(**CSV_OPTIONS).option("multiLine", multiline).csv(path)
@@ -42,6 +62,11 @@ def read_csv_schema(spark: SparkSession, path: str, schema: T.StructType | str,
     )
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that :func:`write_csv` wrote, with every text as it was."""
+    return _recoded(read_csv_schema(spark, path, schema), [(new, old) for old, new in reversed(TEXT_CODES)])
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Headered CSV typed by position with strict number parsing: names and
     types come from ``schema`` ((name, type) pairs), not from the header."""
@@ -56,7 +81,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headered CSV parts; writing the same folder again in
     this run replaces it (see :func:`netsift.session.replace_mode`)."""
-    df.write.mode(replace_mode(df.sparkSession, path)).options(**CSV_OPTIONS).csv(path)
+    mode = replace_mode(df.sparkSession, path)
+    _recoded(df, TEXT_CODES).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:

@@ -64,3 +64,13 @@ def test_excluded_rows_are_counted(spark):
     served = serve_features(df)
     assert (served.input_rows, served.excluded_null_rows) == (4, 2)
     assert served.table.count() == 1
+
+
+def test_any_number_of_text_labels_is_served(spark):
+    numbers = spark.range(1001).selectExpr("CAST(id % 3 AS INT) AS label", "CAST(id AS INT) AS n")
+    none = serve_features(numbers)
+    assert none.input_rows == 1001 and none.table.columns == ["label", "n"]
+    one = serve_features(numbers.selectExpr("*", "'x' AS state"))
+    assert one.table.columns == ["label", "n"]
+    many = serve_features(numbers.selectExpr("*", "CAST(n AS STRING) AS state"))
+    assert len(many.table.columns) == 2 + 1000

@@ -9,6 +9,7 @@ from netsift.functions.flags import first_flag
 from netsift.functions.parse import strict_double, strict_int
 from netsift.functions.ports import bucket_port
 from netsift.functions.states import collapse_conn_state
+from netsift.functions.time import utc_date, utc_hour_start
 from netsift.operators.columns import encode_label
 
 
@@ -60,3 +61,16 @@ def test_first_flag_follows_list_order_not_position(spark):
     got = [r[0] for r in values(spark, ["ShADadFf", "xyz", None, "^d"]).select(
         first_flag("v", ["s", "a", "d", "f", "S", "A", "D", "F"])).collect()]
     assert got == ["a", "xyz", None, "d"]
+
+
+def test_a_line_end_is_not_part_of_a_number(spark):
+    texts = ["8080\n", "8080\r", "8080"]
+    assert [r[0] for r in values(spark, texts).select(strict_int("v")).collect()] == [None, None, 8080]
+    assert [r[0] for r in values(spark, texts).select(strict_double("v")).collect()] == [None, None, 8080.0]
+    rows = values(spark, ["1.2.3.4\n"]).select(*octet_columns("v")).collect()
+    assert tuple(rows[0]) == (1, 2, 3, None)
+
+
+def test_times_outside_the_calendar_have_no_day_or_hour(spark):
+    rows = values(spark, [1.77e15, -1e18, 3600.0], "double").select(utc_date("v"), utc_hour_start("v")).collect()
+    assert [tuple(map(str, r)) for r in rows] == [("None",) * 2] * 2 + [("1970-01-01", "1970-01-01 01:00:00")]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from netsift.plans import pipeline
 from netsift.sources.files import write_parquet
 from netsift.sources.tables import read_table
@@ -52,3 +54,25 @@ def test_served_rows_do_not_depend_on_partitioning(spark, data_root):
         return multiset(stages.serve_features(stages.engineer_features(cleaned.table).table).table)
 
     assert served(landed.coalesce(1)) == served(landed.repartition(7, "uid"))
+
+
+def test_resume_ignores_stages_of_earlier_input(spark, data_root, scratch_dir):
+    tables = str(data_root / "sf0.001")
+    landed, captures = read_table(spark, tables, "conn_raw"), read_table(spark, tables, "captures")
+    half = landed.where("uid < 'Ch'")
+    expected = multiset(pipeline.run_transformation(spark, half, captures, scratch_dir + "/half"))
+    root = scratch_dir + "/twice"
+    pipeline.run_transformation(spark, landed, captures, root)
+    pipeline.run_transformation(spark, half, captures, root, stop_after="merge")
+    assert pipeline.last_complete_stage(spark, root) == "merge"
+    assert multiset(pipeline.resume_transformation(spark, root)) == expected
+
+
+def test_a_table_that_fails_its_check_is_not_complete(spark, scratch_dir):
+    def reject(table):
+        raise ValueError("not ready")
+
+    store = pipeline.StageStore(scratch_dir)
+    with pytest.raises(ValueError):
+        store.write(spark, "merge", spark.range(3), check=reject)
+    assert store.latest(spark, "merge") is None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from netsift.config import RAW_CONN_COLUMNS
 from netsift.sources import conn_log, landing
-from netsift.sources.files import read_csv_raw, read_csv_schema, write_csv, write_single_csv
+from netsift.sources.files import read_csv_raw, read_written_csv, write_csv, write_single_csv
 
 # A made-up labelled log: header comments, three records, one truncated
 # record, a record with an extra field, a blank line and a closing comment.
@@ -41,10 +41,11 @@ def test_log_file_parses_records_and_quarantines_the_rest(spark, scratch_dir):
 
 
 def test_csv_round_trip_keeps_text_exact(spark, scratch_dir):
-    rows = [("-", " 8080", "Benign "), (None, "", "a,b"), ('say "hi"', "x", None)]
+    rows = [("-", " 8080", "Benign "), (None, "", "a,b"), ('say "hi"', "x", None),
+            ("two\nlines\r", "\\N", "C:\\new\\b")]
     df = spark.createDataFrame(rows, "a string, b string, c string")
     write_csv(df, scratch_dir + "/t")
-    back = read_csv_schema(spark, scratch_dir + "/t", df.schema)
+    back = read_written_csv(spark, scratch_dir + "/t", df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     assert read_csv_raw(spark, scratch_dir + "/t").columns == ["a", "b", "c"]
 
