@@ -41,8 +41,8 @@ def fingerprint_of(texts: Column) -> Column:
 
 
 def similar_fingerprints(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b, jaccard) of distinct fingerprints' first documents whose
-    texts reach ``similarity``; copies stand behind their first document.
+    """Pairs (a, b, jaccard) of different texts that reach ``similarity``; of
+    documents with equal texts, the first stands for all.
 
     ``docs`` needs ``doc_id`` and ``text``. Documents that agree in a band of
     minima meet in a join, and the Jaccard similarity of their full texts is
@@ -59,8 +59,8 @@ def similar_fingerprints(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
         return pd.Series([jaccard(shingle_set(x), shingle_set(y)) for x, y in zip(a, b)], dtype=float)
 
     docs = docs.select("doc_id", "text")
-    marked = docs.select("doc_id", fingerprint_of(F.col("text")).alias("fingerprint"))
-    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    marked = docs.select("doc_id", F.sha2("text", 256).alias("content"), fingerprint_of(F.col("text")).alias("fingerprint"))
+    first = marked.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("fingerprint").alias("fingerprint"))
     keys = first.select("doc_id", F.explode(bands("fingerprint")).alias("band"))
     pairs = (
         keys.withColumnRenamed("doc_id", "a").join(keys.withColumnRenamed("doc_id", "b"), "band")

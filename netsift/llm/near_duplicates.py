@@ -6,9 +6,9 @@ candidates. Candidates pass a comparison of their signatures and then an exact
 comparison of their full shingle sets. Texts with the same shingle set are one
 class throughout, so copies never form pairs.
 
-Candidates are compared in rounds. In each, a document meets one partner, the
-leader of a band it shares; a few rounds complete large groups with few
-comparisons. Then all documents that share a band and are still in different
+Candidates are compared in rounds. First a document meets one partner, the
+smallest id it shares a band with, then one leader from each of its bands that
+still mix several groups; this completes large groups with few comparisons. Then all documents that share a band and are still in different
 groups are compared. No pair that the bands find is skipped unless both documents are in
 one group already, where a further link changes nothing.
 """
@@ -28,7 +28,7 @@ from netsift.llm.words import MinHash, jaccard, mix, shingle_set
 
 BANDS, ROWS = 75, 7  # a pair at 0.75 shares no band with probability 2e-5
 SIMILARITY = 0.75
-LEADER_ROUNDS = 6  # rounds of one partner per document, at most, before all the rest
+LEADER_ROUNDS = 2  # rounds in which documents meet leaders only, before all the rest
 # Standard deviations that a signature's estimate may fall short by.
 SLACK = 6.0
 
@@ -142,8 +142,8 @@ def near_duplicate_groups(
         order = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
         leaders = mixed.groupBy("band").agg(F.min(order).alias("leader"))
         led = mixed.join(leaders, "band").where("component != leader.component")
-        pairs = led.groupBy(F.col("doc_id").alias("b")).agg(F.min("leader.doc_id").alias("a"))
-        found = stored(_linked(pairs.select("a", "b"), texts, size, similarity), "leader-links")
+        pairs = led.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+        found = stored(_linked(pairs, texts, size, similarity), "leader-links")
         if found.isEmpty():
             break
         links = links.unionByName(found)

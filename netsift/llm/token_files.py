@@ -36,8 +36,8 @@ def encode_segment(ids: np.ndarray) -> tuple[bytes, bytes, list[tuple[int, int,
     checkpoints, data, size = [], [], 0
     for k in range(0, len(ids), BLOCK):
         block = ids[k : k + BLOCK]
-        checkpoints.append((k, size, zlib.crc32(block.tobytes())))
         data.append(rans.encode(block, table))
+        checkpoints.append((k, size, zlib.crc32(data[-1])))
         size += len(data[-1])
     return table.symbols.tobytes(), table.slots.tobytes(), checkpoints, b"".join(data)
 
@@ -54,10 +54,10 @@ def _decode(segment, number: int, table: rans.Table) -> np.ndarray:
     last = number + 1 == len(points)
     end = None if last else points[number + 1]["byte"]
     n = (segment["n_tokens"] if last else points[number + 1]["token"]) - here["token"]
-    ids = rans.decode(segment["data"][here["byte"] : end], n, table)
-    if zlib.crc32(ids.tobytes()) != here["crc32"]:
+    data = segment["data"][here["byte"] : end]
+    if zlib.crc32(data) != here["crc32"]:
         raise ValueError(f"block {number} of the segment at token {segment['first_token']} is damaged")
-    return ids
+    return rans.decode(data, n, table)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 2) -> None:

@@ -13,7 +13,7 @@ import os
 
 import numpy as np
 
-CACHE_WORDS = 800_000  # words remembered per worker; later ones are tokenized each time
+CACHE_WORDS = 2_000_000  # words remembered per worker; later ones are tokenized each time
 
 
 class WordTokenizer:
