@@ -8,9 +8,12 @@ class throughout, so copies never form pairs.
 
 Candidates are compared in rounds. First a document meets one partner, the
 smallest id it shares a band with, then one leader from each of its bands that
-still mix several groups; this completes large groups with few comparisons. Then all documents that share a band and are still in different
-groups are compared. No pair that the bands find is skipped unless both documents are in
-one group already, where a further link changes nothing.
+still mix several groups; this completes large groups with few comparisons.
+Then all documents that share a band and are still in different groups are
+compared. Two kinds of pairs are left out, and neither loses a link: documents
+of one group, where a further link changes nothing, and documents that cannot
+reach the similarity because too many of their shingles occur in no other
+remaining document.
 """
 
 from __future__ import annotations
@@ -109,6 +112,39 @@ def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(mixed.where("low < high").select("band"), "band")
 
 
+def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """(doc_id, own): shingles of a text that no other text of ``texts`` has.
+    Documents without any have no row."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                yield pd.DataFrame({"shingle": shingle_set(text, size).view(np.int64), "doc_id": doc_id})
+
+    shingles = texts.select("doc_id", "text").mapInPandas(run, "shingle long, doc_id long")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def _other_pairs(mixed: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different groups that share a band and can be similar.
+
+    ``sizes`` has each document's ``own`` shingles and those ``common`` with
+    others. Two sets share at most the smaller ``common``, and their union
+    holds at least the larger one and both ``own`` parts.
+    """
+    sized = mixed.join(sizes, "doc_id").where(F.col("common") >= similarity * (F.col("common") + F.col("own")))
+    a, b = sized.alias("a"), sized.alias("b")
+    return a.join(
+        b,
+        F.expr("a.band = b.band and a.doc_id < b.doc_id and a.component != b.component")
+        & (
+            F.least("a.common", "b.common")
+            >= similarity * (F.greatest("a.common", "b.common") + F.col("a.own") + F.col("b.own"))
+        ),
+    ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, size: int = 5, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -149,10 +185,12 @@ def near_duplicate_groups(
         links = links.unionByName(found)
         groups = connected_components(links)
 
-    mixed = _mixed_bands(members, groups)
-    left = mixed.select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_group"))
-    right = mixed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("b_group"))
-    rest = left.join(right, "band").where("a < b and a_group != b_group").select("a", "b").distinct()
+    mixed = stored(_mixed_bands(members, groups), "mixed-bands")
+    own = _own_shingles(texts.join(mixed.select("doc_id").distinct(), "doc_id"), size)
+    sizes = sketches.select("doc_id", "n_shingles").join(own, "doc_id", "left").select(
+        "doc_id", F.coalesce("own", F.lit(0)).alias("own"), (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common")
+    )
+    rest = _other_pairs(mixed, sizes, similarity)
     more = stored(_linked(stored(rest, "other-pairs"), texts, size, similarity), "other-links")
     groups = connected_components(links.unionByName(more))
 
