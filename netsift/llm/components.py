@@ -27,21 +27,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(low.select(F.col("low").alias("a"), F.col("a").alias("b"))).distinct()
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or tied to one centre alone."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(0).alias("ties")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(1).alias("ties"))
+    )
+    nodes = ends.groupBy("node").agg(F.min("ties").alias("low"), F.sum("ties").alias("ties"))
+    return nodes.where("ties > 1 or (ties = 1 and low = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b).
 
     The component is its smallest node. Edges may repeat, point either way
     or join a node to itself. Each step's edges are stored in the shared
-    folder; the loop ends when a step leaves them as they were, after a
-    number of steps that grows with the logarithm of the longest chain.
+    folder; the loop ends when they are stars around the smallest nodes,
+    after a number of steps that grows with the logarithm of the longest chain.
     """
-    now = stored(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    while True:
-        summary = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if summary == state or summary[0] == 0:
-            break
-        state = summary
+    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    now = stored(ordered.distinct(), "edges")
+    while not _is_settled(now):
         now = stored(_small_star(_large_star(now)), "edges")
     members = now.select(F.col("b").alias("node"), F.col("a").alias("component"))
     roots = now.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
