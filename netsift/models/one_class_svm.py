@@ -6,12 +6,15 @@ NIPS 2007), which turns the problem into a linear one-class SVM:
 
     minimise  ½‖w‖² − ρ + 1/(ν n) Σ max(0, ρ − w·z(x_i)).
 
-Features are standardised with one aggregate. Training is parallel SGD with
-model averaging: in each round every task runs epochs of mini-batch SGD on its own rows
-from the current (w, ρ) and returns its result; the driver averages the
-per-task models (one row each). Finally ρ is set to the ν-quantile of the
-training decision values, so that the share of training rows outside the
-region is ν (the ν-property of the exact solver).
+In its dual form, w is a weighted mean of the training rows in which no row
+weighs more than 1/(ν n). It is found by the Frank-Wolfe method (Jaggi, ICML
+2013): each round moves w towards the mean of the ν n rows that score lowest,
+by the best step, which has a closed form. A round is two Spark aggregates
+over all rows, a histogram of scores and a sum of embedded rows. Tasks work
+batch by batch and add whole numbers, so neither memory nor the model depends
+on how the rows are spread over tasks. Finally ρ is set to the ν-quantile of
+the training scores, so that the share of training rows outside the region is
+ν (the ν-property of the exact solver).
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from pyspark.sql import functions as F
 
 from netsift.operators.columns import col
 
-BATCH = 256  # rows per SGD step
+SCORE_STEP = 1e-5  # width of a histogram bin; scores lie within -2 and 2
+FIXED_POINT = 2.0**24  # embedded values are summed as whole multiples of its inverse
 SCHEMA = (
     "features array<string>, mean array<double>, scale array<double>, weights_in array<double>, "
     "offsets array<double>, w array<double>, rho double, nu double, gamma double"
@@ -92,8 +96,55 @@ class OneClassSVMModel:
         )
 
 
+def _low_cut(rows: DataFrame, model: OneClassSVMModel, wanted: float) -> tuple[int, int, int]:
+    """(bin, rows in lower bins, rows in it) of the first score bin at which
+    ``wanted`` rows are reached from below. There are at most 400,000 bins."""
+    feats = list(model.features)
+
+    def run(batches):
+        for pdf in batches:
+            bins, n = np.unique(_bins(model.embed(pdf[feats].to_numpy(dtype=float)) @ model.w), return_counts=True)
+            yield pd.DataFrame({"bin": bins, "n": n})
+
+    table = rows.mapInPandas(run, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    table = table.sort_values("bin")
+    reached = table["n"].cumsum().to_numpy()
+    at = int(np.searchsorted(reached, wanted))
+    count = int(table["n"].iloc[at])
+    return int(table["bin"].iloc[at]), int(reached[at]) - count, count
+
+
+def _bins(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores / SCORE_STEP).astype(np.int64)
+
+
+def _sums(rows: DataFrame, model: OneClassSVMModel, cut: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the embedded rows below bin ``cut`` and in it; without a cut
+    the first is the sum of all rows."""
+    feats, size = list(model.features), len(model.offsets)
+
+    def run(batches):
+        total = np.zeros((2, size), np.int64)
+        for pdf in batches:
+            z = model.embed(pdf[feats].to_numpy(dtype=float))
+            whole = np.rint(z * FIXED_POINT).astype(np.int64)
+            if cut is None:
+                total[0] += whole.sum(axis=0)
+            else:
+                bins = _bins(z @ model.w)
+                total[0] += whole[bins < cut].sum(axis=0)
+                total[1] += whole[bins == cut].sum(axis=0)
+        yield pd.DataFrame({"place": np.arange(2 * size), "total": total.ravel()})
+
+    parts = rows.mapInPandas(run, "place long, total long").groupBy("place").agg(F.sum("total").alias("total"))
+    summed = parts.toPandas().sort_values("place")["total"].to_numpy(dtype=float)
+    below, at = summed.reshape(2, size) / FIXED_POINT
+    return below, at
+
+
 def fit_one_class_svm(train: DataFrame, features, nu: float = 0.1, gamma: float | None = None,
-                      components: int = 256, rounds: int = 4, epochs: int = 3, seed: int = 13) -> OneClassSVMModel:
+                      components: int = 256, rounds: int = 10, seed: int = 13) -> OneClassSVMModel:
+    """Fit on every row of ``train``; an empty table is refused."""
     features = tuple(features)
     d = len(features)
     stats = train.agg(
@@ -104,56 +155,29 @@ def fit_one_class_svm(train: DataFrame, features, nu: float = 0.1, gamma: float
     n = int(stats["n"])
     if n == 0:
         raise ValueError("no training rows")
-    mean = np.array([stats[f"m{i}"] or 0.0 for i in range(d)])
-    std = np.array([stats[f"s{i}"] or 0.0 for i in range(d)])
+    # Nine digits: the last ones depend on the order in which tasks are merged.
+    mean = np.array([float(f"{stats[f'm{i}'] or 0.0:.9g}") for i in range(d)])
+    std = np.array([float(f"{stats[f's{i}'] or 0.0:.9g}") for i in range(d)])
     scale = np.where(std > 0, std, 1.0)  # constant features stay at 0 after centring
     gamma = gamma if gamma is not None else 1.0 / max(d, 1)
     rng = np.random.default_rng(seed)
     proj = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(d, components))
     phase = rng.uniform(0.0, 2.0 * math.pi, size=components)
     model = OneClassSVMModel(features, mean, scale, proj, phase, np.zeros(components), 0.0, nu, gamma)
-    feats = list(features)
-    rows = train.select(*[col(c) for c in feats], F.xxhash64(F.lit(seed), *[col(c) for c in feats]).alias("_h"))
-    rows = rows.persist()
+    rows = train.select(*[col(c) for c in features]).persist()
     try:
-        w = np.full(components, 1.0 / math.sqrt(components))
-        rho = 0.0
-        for r in range(rounds):
-            w0, rho0, step0 = w.copy(), rho, 1.0 / (r + 1)
-
-            def local(batches, w0=w0, rho0=rho0, step0=step0):
-                frames = [pdf for pdf in batches]
-                if not frames:
-                    return
-                pdf = pd.concat(frames)
-                if len(pdf) == 0:
-                    return
-                order = np.argsort(pdf["_h"].to_numpy(), kind="stable")
-                z = model.embed(pdf[feats].to_numpy(dtype=float)[order])
-                wl, rl, t = w0.copy(), rho0, 0
-                m = len(z)
-                for _ in range(epochs):
-                    for start in range(0, m, BATCH):
-                        zb = z[start:start + BATCH]
-                        t += 1
-                        eta = step0 / math.sqrt(t)
-                        viol = zb @ wl < rl
-                        share = viol.mean()
-                        grad_w = wl - zb[viol].sum(axis=0) / (nu * len(zb))
-                        grad_rho = -1.0 + share / nu
-                        wl -= eta * grad_w
-                        rl -= eta * grad_rho
-                yield pd.DataFrame({"n": [m], "rho": [rl], **{f"w{j}": [wl[j]] for j in range(len(wl))}})
-
-            schema = "n long, rho double, " + ", ".join(f"w{j} double" for j in range(components))
-            parts = rows.mapInPandas(local, schema).collect()
-            total = sum(p["n"] for p in parts)
-            w = sum(np.array([p[f"w{j}"] for j in range(components)]) * p["n"] for p in parts) / total
-            rho = sum(p["rho"] * p["n"] for p in parts) / total
-        model.w = w
-        model.rho = 0.0
-        q = model.decide(rows).agg(F.percentile_approx("decision", nu, 100000).alias("q")).first()["q"]
-        model.rho = float(q)
+        model.w = _sums(rows, model, None)[0] / n
+        for _ in range(rounds):
+            cut, below, count = _low_cut(rows, model, nu * n)
+            low, at = _sums(rows, model, cut)
+            lowest = (low + at * (nu * n - below) / count) / (nu * n)
+            away = model.w - lowest
+            length = away @ away
+            step = min(max(model.w @ away / length, 0.0), 1.0) if length > 0 else 0.0
+            if step == 0.0:
+                break
+            model.w = model.w - step * away
+        model.rho = _low_cut(rows, model, nu * n)[0] * SCORE_STEP
     finally:
         rows.unpersist()
     return model

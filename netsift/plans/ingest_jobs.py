@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def land_iiot_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = read_table(spark, tables_dir, "iiot_records", spread_scan=True)
     dest = work_dir(spark, "landing") + "/iiot"
     landing.land_table(src, dest, by_capture=False)
-    return spark.read.parquet(dest).select(*[col(c) for c in src.columns])
+    return landing.read_landing(spark, dest)
 
 
 def land_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,25 +69,16 @@ def land_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     # partition; the registry is a bounded table, so its ids are listed.
     iiot = read_table(spark, tables_dir, "iiot_records", spread_scan=True)
     for row in fmt("csv_headered").collect():
-        landing.land_table(iiot.withColumn("capture_id", F.lit(row["capture_id"]).cast("bigint")), f"{dest}/iiot")
-    counts = []
-    for name in ("conn_log", "conn", "iiot"):
-        t = spark.read.parquet(f"{dest}/{name}") if _has_data(spark, f"{dest}/{name}") else None
-        if t is not None:
-            counts.append(t.groupBy(F.col("capture_id").cast("bigint").alias("capture_id")).agg(F.count(F.lit(1)).alias("landed_rows")))
-    landed = counts[0]
-    for c in counts[1:]:
-        landed = landed.unionByName(c)
-    q = None
-    if _has_data(spark, f"{dest}/quarantine"):
-        q = spark.read.parquet(f"{dest}/quarantine").groupBy(F.col("capture_id").cast("bigint").alias("capture_id")).agg(
-            F.count(F.lit(1)).alias("quarantined_lines")
-        )
-    out = registry.join(landed, "capture_id", "left")
-    if q is not None:
-        out = out.join(q, "capture_id", "left")
-    else:
-        out = out.withColumn("quarantined_lines", F.lit(0).cast("bigint"))
+        capture = row["capture_id"]
+        landing.land_table(iiot.withColumn("capture_id", F.lit(capture).cast("bigint")), f"{dest}/iiot", captures=[capture])
+
+    def counted(names: list[str], count: str) -> DataFrame:
+        tables = [landing.read_landing(spark, f"{dest}/{n}", ["capture_id"]) for n in names if landing.has_landing(spark, f"{dest}/{n}")]
+        rows = reduce(DataFrame.unionByName, tables, registry.select("capture_id").limit(0))
+        return rows.groupBy("capture_id").agg(F.count(F.lit(1)).alias(count))
+
+    out = registry.join(counted(["conn_log", "conn", "iiot"], "landed_rows"), "capture_id", "left")
+    out = out.join(counted(["quarantine"], "quarantined_lines"), "capture_id", "left")
     return out.select(
         "capture_id",
         "capture_name",
@@ -95,12 +88,6 @@ def land_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    from netsift.session import list_files, path_exists
-
-    return path_exists(spark, path) and any(n.startswith("capture_id=") or n.endswith(".parquet") for n in list_files(spark, path))
-
-
 def write_stage_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the merged table as headered CSV parts and read it back."""
     from netsift.plans.transform_jobs import merged
@@ -219,13 +206,19 @@ def explore_conn_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the deliveries as upserts keyed by uid, keeping the latest
     delivered version, and store the merged table."""
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
+    return upsert_into(raw, work_dir(spark, "upsert"))
+
+
+def upsert_into(deliveries: DataFrame, dest: str) -> DataFrame:
+    """Merge deliveries into the table stored under ``dest``, which the first
+    call starts, and return the stored result."""
     from netsift.operators.upsert import upsert_latest
 
-    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
-    dest = work_dir(spark, "upsert")
-    merged = upsert_latest(None, raw, "uid", "arrived_at")
-    write_parquet(merged, dest)
-    return spark.read.parquet(dest)
+    spark = deliveries.sparkSession
+    target = landing.read_landing(spark, dest) if landing.has_landing(spark, dest) else None
+    landing.land_table(upsert_latest(target, deliveries, "uid", "arrived_at"), dest, by_capture=False)
+    return landing.read_landing(spark, dest)
 
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

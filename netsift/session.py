@@ -72,6 +72,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, False).close()
+
+
 # Output folders this process created; only these may be replaced.
 _CREATED: set[str] = set()
 

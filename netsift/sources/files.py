@@ -95,17 +95,12 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     write_csv(df.repartition(1), path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=None, dynamic: bool = False) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     """Write Parquet files to ``path``. Writing a folder again in this run
-    replaces it, or with ``dynamic`` only the partitions present in ``df``."""
-    mode = replace_mode(df.sparkSession, path)
-    if dynamic and mode == "errorifexists":
-        mode = "overwrite"  # a new folder: nothing there to replace
-    writer = df.write.mode(mode)
+    replaces it."""
+    writer = df.write.mode(replace_mode(df.sparkSession, path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 

@@ -51,14 +51,14 @@ def test_forest_draws_full_samples_from_a_large_training_set(spark):
     assert all(t[4][0] == 256 for t in model.trees)  # root nodes hold the whole sample
 
 
-def test_svm_is_repeatable_for_a_seed(spark):
-    train = normal_rows(spark).repartition(3)
-    first = fit_one_class_svm(train, FEATURES, nu=0.1, components=64, seed=9)
-    second = fit_one_class_svm(train, FEATURES, nu=0.1, components=64, seed=9)
-    probe = outliers(spark).unionByName(normal_rows(spark, n=200, seed=4))
-    a = [r["decision"] for r in first.predict(probe).collect()]
-    b = [r["decision"] for r in second.predict(probe).collect()]
-    assert a == b
+def test_svm_does_not_depend_on_partitioning(spark):
+    probe = outliers(spark).unionByName(normal_rows(spark, seed=4)).coalesce(1)
+    found = []
+    for parts in (2, 7, 7):
+        model = fit_one_class_svm(normal_rows(spark).repartition(parts), FEATURES, nu=0.1, components=64, seed=9)
+        found.append([r["prediction"] for r in model.predict(probe).collect()])
+    assert found[0] == found[1] == found[2]
+    assert 1 in found[0] and -1 in found[0]
 
 
 def test_models_round_trip_through_storage(spark, scratch_dir):

@@ -69,6 +69,32 @@ def test_landing_again_replaces_only_that_capture(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == [("x", 1), ("y", 1), ("z", 2)]
 
 
+def log_table(spark, *lines):
+    """Log lines of capture 3, made up for the test."""
+    rows = [("conn.log", n, 3, line) for n, line in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, capture_id bigint, line string")
+
+
+def test_log_landing_again_replaces_records_and_quarantine(spark, scratch_dir, monkeypatch):
+    records, bad = scratch_dir + "/records", scratch_dir + "/bad"
+    whole = "\t".join(f"v{i}" for i in range(23))
+
+    def landed(*lines):
+        monkeypatch.setattr("netsift.session._CREATED", set())  # as in a new process
+        landing.land_log_lines(log_table(spark, *lines), records, bad)
+        return tuple(landing.read_landing(spark, path).count() for path in (records, bad))
+
+    assert landed("#fields", whole, "broken line") == (1, 1)
+    assert landed("#fields", whole, whole) == (2, 0)  # the line was repaired
+    assert landed("#fields") == (0, 0)
+    assert landing.read_landing(spark, records, landing.LOG_RECORD_COLUMNS).columns == list(landing.LOG_RECORD_COLUMNS)
+
+
+def test_landing_without_rows_keeps_its_columns(spark, scratch_dir):
+    landing.land_log_lines(log_table(spark, "x").limit(0), scratch_dir + "/records", scratch_dir + "/bad")
+    assert landing.read_landing(spark, scratch_dir + "/bad", landing.QUARANTINE_COLUMNS).count() == 0
+
+
 def test_writers_never_replace_a_folder_they_did_not_make(spark, scratch_dir):
     import pytest
 

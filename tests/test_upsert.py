@@ -19,3 +19,15 @@ def test_latest_delivery_wins_and_reruns_change_nothing(spark):
     assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, once.collect()))
     later = spark.createDataFrame([("b", 9, "fixed")], "uid string, arrived int, v string")
     assert dict((r["uid"], r["v"]) for r in upsert_latest(once, later, "uid", "arrived").collect())["b"] == "fixed"
+
+
+def test_deliveries_merge_into_the_stored_table(spark, scratch_dir):
+    from netsift.plans.ingest_jobs import upsert_into
+
+    def deliver(*rows):
+        return sorted(map(tuple, upsert_into(spark.createDataFrame(rows, "uid string, arrived_at int, v string"), scratch_dir + "/t").collect()))
+
+    assert deliver(("a", 1, "old"), ("b", 1, "kept")) == [("a", 1, "old"), ("b", 1, "kept")]
+    merged = [("a", 2, "new"), ("b", 1, "kept"), ("c", 2, "first")]
+    assert deliver(("a", 2, "new"), ("c", 2, "first")) == merged
+    assert deliver(("a", 2, "new"), ("a", 1, "old")) == merged
