@@ -56,3 +56,14 @@ def test_svm_leaves_about_nu_of_training_rows_outside(spark, data_root):
     model = fit_one_class_svm(train, feats, nu=0.1, components=64)
     outside = model.predict(train).where(F.col("prediction") == -1).count() / train.count()
     assert outside <= 0.13
+
+
+def test_svm_job_flags_malicious_rows(spark, data_root):
+    from netsift.plans.detect_jobs import one_class_svm_detect
+
+    found = one_class_svm_detect(spark, str(data_root / "sf0.001"))
+    assert found.columns == ["set", "truth", "prediction", "decision"]
+    rows = found.collect()
+    flagged = [r["prediction"] == -1 for r in rows if r["truth"] == -1]
+    assert flagged and sum(flagged) >= 0.9 * len(flagged)
+    assert all((r["decision"] >= 0) == (r["prediction"] == 1) for r in rows)
