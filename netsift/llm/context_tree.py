@@ -8,11 +8,15 @@ code length per byte follows.
 
 Texts are coded as their words in lower case (A-Z only) with one space between
 them and a line end after the last.
+
+Every context of the training texts keeps its counts. They stay in Spark tables:
+contexts that end in the same SPLIT bytes form a tree that one task works out,
+and only the few levels above these trees are shared by all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +28,9 @@ from netsift.llm.storage import stored
 from netsift.llm.words import LOWER, WHITE, text_bytes
 
 DEPTH = 5  # bytes of context
-# Entries of the model. Beyond that, the rarest contexts are shortened by a
-# byte and counted there, until the model fits.
-ENTRIES = 500_000
-CHUNK = 50_000  # grams whose probabilities are worked out at once
+SPLIT = 3  # bytes of context that the grams of one tree share
+CHUNK = 50_000  # grams that a task works out at once, or one tree if it has more
+FREQUENT = 500_000  # keys whose values are sent to every task, at most; others are joined
 HELD_KEYS = 4_000_000  # keys a task collects before it counts them
 
 
@@ -68,7 +71,7 @@ def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def key_counts(texts: DataFrame, keys_of) -> DataFrame:
+def key_counts(texts: DataFrame, keys_of: Callable[[str | None], np.ndarray]) -> DataFrame:
     """(key, n): how often each 64-bit key occurs in ``keys_of(text)`` over all texts."""
 
     def counted(keys: list[np.ndarray]) -> pd.DataFrame:
@@ -90,6 +93,66 @@ def key_counts(texts: DataFrame, keys_of) -> DataFrame:
     return texts.select("text").mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _frequent(values: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(keys, values, floor) of all keys that occur at least ``floor`` times,
+    the lowest floor at which they are ``most`` at most."""
+    kept, floor = 0, 2**62
+    for row in values.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        kept += row["count"]
+        if kept > most:
+            break
+        floor = row["n"]
+    rows = values.where(F.col("n") >= floor).toArrow()
+    return *summed(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy()), floor
+
+
+def key_sums(
+    docs: DataFrame, keys_of: Callable[[str | None], np.ndarray], values: DataFrame, frequent: int = FREQUENT
+) -> DataFrame:
+    """Per document: n_keys, n_known (keys that ``values`` has) and total, the
+    sum of the values of its keys.
+
+    ``docs`` needs ``doc_id`` (unique) and ``text``; ``values`` has key, n and
+    value. Values of frequent keys go to every task; a document's other keys
+    meet their values in a join.
+    """
+    keys, logs, floor = _frequent(values, frequent)
+    shared = docs.sparkSession.sparkContext.broadcast((keys, logs))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, logs = shared.value
+        for batch in batches:
+            parts = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                own = np.sort(keys_of(text))
+                at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+                hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+                rest, times = occurrences(own[~hit])
+                # One row with the known sums, then a row per other key.
+                parts.append((
+                    np.full(len(rest) + 1, doc_id), np.append(np.uint64(0), rest).view(np.int64),
+                    np.append(len(own), np.zeros(len(rest), np.int64)),
+                    np.append(np.count_nonzero(hit), times),
+                    np.append(logs[at[hit]].sum() if hit.any() else 0.0, np.zeros(len(rest))),
+                    np.append(True, np.zeros(len(rest), bool)),
+                ))
+            if parts:
+                columns = ["doc_id", "key", "n_keys", "times", "total", "summed"]
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
+
+    schema = "doc_id long, key long, n_keys long, times long, total double, summed boolean"
+    rows = stored(docs.select("doc_id", "text").mapInPandas(run, schema), "key-sums")
+    rare = values.where(F.col("n") < floor)
+    found = rows.where("!summed").join(rare, "key").select(
+        "doc_id", F.lit(0).alias("n_keys"), "times", (F.col("times") * F.col("value")).alias("total")
+    )
+    return (
+        rows.where("summed").select("doc_id", "n_keys", "times", "total").unionByName(found)
+        .groupBy("doc_id")
+        .agg(F.sum("n_keys").alias("n_keys"), F.sum("times").alias("n_known"), F.sum("total").alias("total"))
+    )
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural log of the gamma function for x >= 0.5."""
     shift = np.zeros_like(x)
@@ -131,100 +194,114 @@ class Level:
     weight: np.ndarray
 
 
-class ContextTree:
-    """The fitted model of grams (depth, key, n); every gram counts at its own
-    depth and all smaller ones."""
-
-    def __init__(self, depths: np.ndarray, keys: np.ndarray, counts: np.ndarray):
-        self.levels: list[Level] = []
-        below_nodes, below_log = np.zeros(0, np.uint64), np.zeros(0)
-        for depth in range(DEPTH, -1, -1):
-            here = depths >= depth
-            nodes, zeros, ones = _tally(keys[here], counts[here], depth)
-            own = _code_length(zeros, ones)
-            split = np.zeros(len(nodes))
-            parents = below_nodes & np.uint64((1 << 8 * (depth + 1)) - 1)
-            np.add.at(split, np.searchsorted(nodes, parents), below_log)
-            ends = depths == depth
-            if depth < DEPTH and ends.any():  # shortened contexts have no longer ones
-                rest, rest_zeros, rest_ones = _tally(keys[ends], counts[ends], depth)
-                np.add.at(split, np.searchsorted(nodes, rest), _code_length(rest_zeros, rest_ones))
-            leaf = depth == DEPTH
-            mixed = own if leaf else np.logaddexp(own, split) - np.log(2)
-            weight = np.ones(len(nodes)) if leaf else 1 / (1 + np.exp(np.clip(split - own, -500, 500)))
-            estimate = (ones + 0.5) / (zeros + ones + 1)
-            self.levels.insert(0, Level(nodes, estimate.astype(np.float32), weight.astype(np.float32)))
-            below_nodes, below_log = nodes, mixed
-        self.known = np.sort(keys[depths == DEPTH])
-        self.known_log = self.mixture(self.known).astype(np.float32)
-
-    def mixture(self, keys: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's byte after its context."""
-        parts = [self._mixture(keys[k : k + CHUNK]) for k in range(0, len(keys), CHUNK)]
-        return np.concatenate(parts) if parts else np.zeros(0)
-
-    def _mixture(self, keys: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(keys))
-        by_depth = [list(_decisions(keys, d)) for d in range(DEPTH + 1)]
-        for k in range(8):
-            p, deeper = np.full(len(keys), 0.5), np.zeros(len(keys), bool)
-            for level, decisions in zip(self.levels[::-1], by_depth[::-1]):
-                node = decisions[k][0]
-                at = np.minimum(np.searchsorted(level.nodes, node), max(len(level.nodes) - 1, 0))
-                if len(level.nodes) == 0:
-                    continue
-                seen = level.nodes[at] == node
-                weight = np.where(deeper, level.weight[at], 1)
-                p = np.where(seen, weight * level.ones[at] + (1 - weight) * p, p)
-                deeper |= seen
-            one = by_depth[0][k][1] == 1
-            total += np.log10(np.where(one, p, 1 - p))
-        return total
-
-    def scores(self, texts: pd.Series) -> np.ndarray:
-        """Log10 probability of each text. Bytes after contexts that training
-        did not see as such are worked out together for all texts."""
-        total, missing, owners = np.zeros(len(texts)), [], []
-        for i, text in enumerate(texts):
-            keys = np.sort(grams(coded_bytes(text)))  # in order they are looked up faster
-            hit = np.zeros(len(keys), bool)
-            if len(self.known):
-                at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
-                hit = self.known[at] == keys
-                total[i] = self.known_log[at[hit]].sum(dtype=float)
-            missing.append(keys[~hit])
-            owners.append(np.full(len(missing[-1]), i))
-        if missing:
-            keys = np.concatenate(missing)
-            found, _ = occurrences(keys)
-            values = self.mixture(found)[np.searchsorted(found, keys)]
-            total += np.bincount(np.concatenate(owners), values, len(total))
-        return total
-
-
-def fit_context_tree(texts: DataFrame, entries: int = ENTRIES) -> ContextTree:
-    """Fit on every text of ``texts`` (column ``text``).
-
-    The counts are gathered by Spark. Only the model itself, at most
-    ``entries`` rows, reaches the driver. An empty table gives the model that
-    finds all bytes equally likely.
+def _levels(
+    keys: np.ndarray, counts: np.ndarray, depths: range, inner: np.ndarray, inner_logs: np.ndarray
+) -> tuple[list[Level], np.ndarray, np.ndarray]:
+    """The levels of these depths, deepest first, then the nodes above the last
+    one and what it adds to their log probability. ``inner`` and ``inner_logs``
+    are the same for the first depth; the deepest contexts have none."""
+    levels = []
+    for depth in depths:
+        nodes, zeros, ones = _tally(keys, counts, depth)
+        mixed, weight = _code_length(zeros, ones), np.ones(len(nodes))
+        if depth < DEPTH:
+            own, split = mixed, np.zeros(len(nodes))
+            np.add.at(split, np.searchsorted(nodes, inner), inner_logs)
+            mixed = np.logaddexp(own, split) - np.log(2)
+            weight = 1 / (1 + np.exp(np.clip(split - own, -500, 500)))
+        levels.append(Level(nodes, (ones + 0.5) / (zeros + ones + 1), weight))
+        inner, inner_logs = summed(nodes & np.uint64((1 << 8 * depth) - 1), mixed)
+    return levels, inner, inner_logs
+
+
+def _mixture(levels: list[Level], depths: range, keys: np.ndarray, deeper: np.ndarray) -> np.ndarray:
+    """Eight rows: the probability of a one in each decision of the grams.
+    ``deeper`` has what longer contexts give, NaN where training lacks them."""
+    mixed = deeper.copy()
+    for level, depth in zip(levels, depths):
+        if len(level.nodes) == 0:
+            continue
+        for p, (node, _) in zip(mixed, _decisions(keys, depth)):
+            at = np.minimum(np.searchsorted(level.nodes, node), len(level.nodes) - 1)
+            weight = np.where(np.isnan(p), 1, level.weight[at])
+            p[:] = np.where(level.nodes[at] == node, weight * level.ones[at] + (1 - weight) * np.nan_to_num(p), p)
+    return mixed
+
+
+_INNER, _OUTER = range(DEPTH, SPLIT - 1, -1), range(SPLIT - 1, -1, -1)
+_ONES = [f"one{k}" for k in range(8)]
+
+
+def _whole_trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows, sorted by tree, in parts that hold whole trees."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size < CHUNK:
+            continue
+        rows = pd.concat(held)
+        last = int(np.searchsorted(rows["tree"].to_numpy(), rows["tree"].iloc[-1]))
+        if last:
+            yield rows[:last]
+        held, size = [rows[last:]], len(rows) - last if last else 0
+    if held:
+        yield pd.concat(held)
+
+
+def gram_logs(counts: DataFrame) -> DataFrame:
+    """(key, n, value): log10 probability of each gram's byte after its context.
+
+    ``counts`` has each gram once, with the number of times it occurs in the
+    training texts; a gram with 0 is only asked for. Without training all bytes
+    are equally likely. The driver holds the contexts of less than SPLIT bytes.
     """
-    table = key_counts(texts, lambda text: grams(coded_bytes(text)))
-    table = stored(table.select(F.lit(DEPTH).alias("depth"), "key", "n"), "byte-grams")
-    for depth in range(DEPTH, 0, -1):
-        sizes = table.groupBy("n").count().orderBy(F.desc("n"))
-        if table.count() <= entries:
-            break
-        # Keep the counts whose rows fit; the histogram has few distinct counts.
-        kept, floor = 0, None
-        for row in sizes.toLocalIterator():
-            kept += row["count"]
-            if kept > entries // 2:
-                break
-            floor = row["n"]
-        rare = (F.col("depth") == depth) & (F.col("n") < F.lit(floor if floor is not None else 2**62))
-        key = F.when(rare, F.col("key").bitwiseAND(F.lit((1 << 8 * depth) - 1))).otherwise(F.col("key"))
-        table = table.select(F.when(rare, depth - 1).otherwise(F.col("depth")).alias("depth"), key.alias("key"), "n")
-        table = stored(table.groupBy("depth", "key").agg(F.sum("n").alias("n")), "byte-grams")
-    rows = table.toArrow()
-    return ContextTree(*(rows[c].to_numpy().astype(t) for c, t in (("depth", int), ("key", np.uint64), ("n", np.int64))))
+
+    def work_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_trees(batches):
+            keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+            none = np.zeros(0, np.uint64), np.zeros(0)
+            levels, outer, logs = _levels(keys[n > 0], n[n > 0], _INNER, *none)
+            ones = _mixture(levels, _INNER, keys, np.full((8, len(keys)), np.nan))
+            yield pd.DataFrame({"key": keys.view(np.int64), "n": n, "log": np.nan, **dict(zip(_ONES, ones))})
+            yield pd.DataFrame({"key": outer.view(np.int64), "n": -1, "log": logs, **dict.fromkeys(_ONES, np.nan)})
+
+    tree = F.col("key").bitwiseAND(F.lit((1 << 8 * (SPLIT + 1)) - 256)).alias("tree")
+    trees = counts.select("key", "n", tree).repartition("tree").sortWithinPartitions("tree")
+    schema = "key long, n long, log double, " + ", ".join(f"{c} double" for c in _ONES)
+    parts = stored(trees.mapInPandas(work_out, schema), "context-trees")
+
+    short = F.col("key").bitwiseAND(F.lit((1 << 8 * SPLIT) - 1)).alias("key")
+    known = parts.where("n > 0").groupBy(short).agg(F.sum("n").alias("n")).toArrow()
+    inner = parts.where("n < 0").groupBy("key").agg(F.sum("log").alias("log")).toArrow()
+    columns = known["key"], known["n"], inner["key"], inner["log"]
+    keys, n, nodes, logs = (c.to_numpy() for c in columns)
+    outer, _, _ = _levels(keys.view(np.uint64), n, _OUTER, nodes.view(np.uint64), logs)
+    shared = counts.sparkSession.sparkContext.broadcast(outer)
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            keys = rows["key"].to_numpy().view(np.uint64)
+            ones = _mixture(shared.value, _OUTER, keys, rows[_ONES].to_numpy().T)
+            total = np.zeros(len(keys))
+            for p, (_, bit) in zip(np.where(np.isnan(ones), 0.5, ones), _decisions(keys, 0)):
+                total += np.log10(np.where(bit == 1, p, 1 - p))
+            yield pd.DataFrame({"key": rows["key"], "n": rows["n"], "value": total})
+
+    return stored(parts.where("n >= 0").mapInPandas(finish, "key long, n long, value double"), "gram-logs")
+
+
+def context_tree_scores(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """doc_id and score, the log10 probability of each text of ``docs`` under
+    the model of all texts of ``training``.
+
+    Both tables need ``text``, ``docs`` also ``doc_id`` (unique). Null and
+    empty texts are scored as a line end.
+    """
+
+    def keys_of(text: str | None) -> np.ndarray:
+        return grams(coded_bytes(text))
+
+    learned, asked = key_counts(training, keys_of), key_counts(docs, keys_of).withColumn("n", F.lit(0).cast("long"))
+    counts = learned.unionByName(asked).groupBy("key").agg(F.sum("n").alias("n"))
+    return key_sums(docs, keys_of, gram_logs(counts), frequent).select("doc_id", F.col("total").alias("score"))

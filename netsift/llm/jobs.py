@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,16 +90,10 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 7) == 2
     training = docs.where(~held_out)
-    model = spark.sparkContext.broadcast(context_tree.fit_context_tree(training))
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.value.scores(texts))
-
     base = word_counts.add_one_scores(docs, training)
-    scores = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+    scores = context_tree.context_tree_scores(docs, training)
     return base.join(scores, "doc_id").select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.context_tree import key_counts, occurrences, summed
+from netsift.llm.context_tree import FREQUENT, key_counts, key_sums
 from netsift.llm.storage import stored
 from netsift.llm.words import word_hashes
 
 END = np.uint64(0x5EED)  # the token after a text's last word
-FREQUENT = 500_000  # word counts sent to every task, at most; others are joined
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -22,20 +18,6 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
-def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """(words, counts, floor) of all words that occur at least ``floor`` times,
-    the lowest floor at which they are ``most`` at most."""
-    kept, floor = 0, 2**62
-    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        kept += row["count"]
-        if kept > most:
-            break
-        floor = row["n"]
-    rows = counts.where(F.col("n") >= floor).toArrow()
-    words, n = summed(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy())
-    return words, n, floor
-
-
 def add_one_scores(docs: DataFrame, training: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Per document: n_tokens, n_known (tokens that occur in ``training``),
     train_tokens and base_score, the sum over its tokens of
@@ -47,44 +29,9 @@ def add_one_scores(docs: DataFrame, training: DataFrame, frequent: int = FREQUEN
     """
     counts = stored(key_counts(training, tokens), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, n, floor = _frequent(counts, frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((words, np.log10(n + 1.0)))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, logs = shared.value
-        for batch in batches:
-            parts = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                own = np.sort(tokens(text))
-                at = np.minimum(np.searchsorted(words, own), max(len(words) - 1, 0))
-                hit = words[at] == own if len(words) else np.zeros(len(own), bool)
-                rest, times = occurrences(own[~hit])
-                # One row with the known sums, then a row per other word.
-                parts.append((
-                    np.full(len(rest) + 1, doc_id), np.append(np.uint64(0), rest).view(np.int64),
-                    np.append(len(own), np.zeros(len(rest), np.int64)),
-                    np.append(np.count_nonzero(hit), times),
-                    np.append(logs[at[hit]].sum() if hit.any() else 0.0, np.zeros(len(rest))),
-                    np.append(True, np.zeros(len(rest), bool)),
-                ))
-            if parts:
-                columns = ["doc_id", "key", "n_tokens", "times", "logs", "summed"]
-                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
-
-    schema = "doc_id long, key long, n_tokens long, times long, logs double, summed boolean"
-    rows = docs.select("doc_id", "text").mapInPandas(run, schema)
-    rows = stored(rows, "word-logs")
-    rare = counts.where(F.col("n") < floor)
-    found = rows.where("!summed").join(rare, "key").select(
-        "doc_id", F.lit(0).alias("n_tokens"), "times", (F.col("times") * F.log10(F.col("n") + 1)).alias("logs")
-    )
+    values = counts.withColumn("value", F.log10(F.col("n") + 1))
     scale = float(np.log10(total + distinct + 1))
-    return (
-        rows.where("summed").select("doc_id", "n_tokens", "times", "logs").unionByName(found)
-        .groupBy("doc_id")
-        .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("times").alias("n_known"), F.sum("logs").alias("logs"))
-        .select(
-            "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("logs") - F.col("n_tokens") * scale).alias("base_score"),
-        )
+    return key_sums(docs, tokens, values, frequent).select(
+        "doc_id", F.col("n_keys").alias("n_tokens"), "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("total") - F.col("n_keys") * scale).alias("base_score"),
     )

@@ -33,12 +33,27 @@ def test_quality_and_language_learn_from_a_few_rows(spark, words):
     assert found[900] == found[901] == "und"
 
 
-def test_byte_model_is_a_distribution(documents, words):
-    model = context_tree.fit_context_tree(documents({1: words(3000, 1), 2: None}), entries=2000)
-    context = np.uint64(int.from_bytes(b"abc a")) << np.uint64(8)
-    assert abs((10 ** model.mixture(context | np.arange(256, dtype=np.uint64))).sum() - 1) < 1e-6
-    known, unknown = model.scores([words(200, 1), "zzzz qqqq " * 100])
-    assert unknown < known < 0
+def test_byte_model_is_a_distribution(spark, documents, words):
+    training = documents({1: words(3000, 1), 2: None})
+    counts = context_tree.key_counts(training, lambda text: context_tree.grams(context_tree.coded_bytes(text)))
+    context = int.from_bytes(b"abc a") << 8
+    asked = spark.createDataFrame([(context | k, 0) for k in range(256)], "key long, n long")
+    logs = context_tree.gram_logs(counts.union(asked).groupBy("key").agg({"n": "sum"}).toDF("key", "n"))
+    found = [r["value"] for r in logs.collect() if r["key"] >> 8 == context >> 8]
+    assert len(found) == 256 and abs(sum(10**v for v in found) - 1) < 1e-6
+    docs = documents({1: words(200, 1), 2: "zzzz qqqq " * 100})
+    scores = {r["doc_id"]: r["score"] for r in context_tree.context_tree_scores(docs, training).collect()}
+    joined = {r["doc_id"]: r["score"] for r in context_tree.context_tree_scores(docs, training, frequent=50).collect()}
+    assert scores[2] < scores[1] < 0
+    assert all(abs(scores[k] - joined[k]) < 1e-6 for k in scores)
+
+
+def test_rare_contexts_keep_their_length_beside_many_frequent_ones(documents):
+    rng = np.random.default_rng(1)
+    common, rare = (bytes(rng.integers(ord("a"), ord("z") + 1, n, np.uint8)).decode() for n in (600_000, 60))
+    training = documents({**dict.fromkeys(range(40, 44), common), **dict.fromkeys(range(3), rare)})
+    score = context_tree.context_tree_scores(documents({1: rare}), training).first()["score"]
+    assert score / len(rare) > -0.5  # the letters alone would give -1.4
 
 
 def test_fingerprint_likeness_follows_the_texts(documents, words):
