@@ -11,6 +11,7 @@ the document.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +50,22 @@ _UPPER = _bytes((0x41, 0x5A))
 _STOP = _bytes((0x0A, 0x0A), (0x21, 0x21), (0x2E, 0x2E), (0x3A, 0x3A), (0x3F, 0x3F))
 
 
+# Letters whose lower case has another number of bytes.
+_UNEVEN = re.compile(
+    "([" + "".join(c for c in map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x20000))) if len(c.lower().encode()) != len(c.encode())) + "])"
+)
+
+
+def _lower(text: str) -> str:
+    """The text in lower case, each letter at its place in bytes; letters that
+    would change their length stay as they are."""
+    if text.isascii():
+        return text.lower()
+    parts = _UNEVEN.split(text)
+    parts[::2] = [part.lower() for part in parts[::2]]
+    return "".join(parts)
+
+
 def _hash_word(word: str) -> np.ndarray:
     data = np.frombuffer(word.encode("utf-8"), np.uint8)
     return run_hashes(data, np.array([0]), np.array([len(data)]))
@@ -65,10 +82,8 @@ def template_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray
     inside a sentence; a unit is a unit word that follows a number.
     """
     text = text or ""
-    folded = np.frombuffer(text.lower().encode("utf-8"), np.uint8)
+    folded = np.frombuffer(_lower(text).encode("utf-8"), np.uint8)
     data = np.frombuffer(text.encode("utf-8"), np.uint8)
-    if len(data) != len(folded):  # lower case changed the length: no names then
-        data = folded
     if len(data) == 0:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.uint8),)
     inside = np.zeros(len(data) + 2, np.int8)

@@ -17,6 +17,14 @@ def test_benchmark_items_are_found_when_their_values_change(spark, documents, wo
     assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found) == [(1, 8, False), (2, 8, True)]
 
 
+def test_benchmark_items_are_found_beside_letters_that_change_length(spark, documents, words):
+    item = "In the old town Anna meets Peter and Maria who give Paul and Eva some of the bread from Bonn"
+    texts = {1: f"{words(50, 1)} \u0130. {item}.", 2: f"\u1e9e {words(50, 2)}. {item}.", 3: f"\u0130 {item}. \u1e9e"}
+    benchmark = spark.createDataFrame([(8, item)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(documents(texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["changed"]) for r in found) == [(1, False), (2, False), (3, False)]
+
+
 def test_quality_and_language_learn_from_a_few_rows(spark, words):
     rows = []
     for k in range(300):
