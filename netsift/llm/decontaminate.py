@@ -74,12 +74,28 @@ def _hash_word(word: str) -> np.ndarray:
 _UNIT_HASHES = np.sort(np.concatenate([_hash_word(u) for u in UNITS]))
 
 
-def template_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted array ``known``."""
+    if len(known) == 0:
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _common_words(benchmark: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that the benchmark writes in lower case. A
+    capital at the start of a sentence does not make a name of these."""
+    words = F.explode(F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9\\x{80}-\\x{10FFFF}])([a-z][a-z0-9\\x{80}-\\x{10FFFF}]+)"), F.lit(1)))
+    found = benchmark.select(words.alias("word")).distinct().toArrow()["word"].to_pylist()
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_hash_word, map(_lower, found))]))
+
+
+def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(template hashes, hashes of the words themselves, slot kinds).
 
     Words are runs of letters and digits, compared in lower case; a point or
     comma between digits belongs to the number. A name is a capitalised word
-    inside a sentence; a unit is a unit word that follows a number.
+    inside a sentence, or one that opens a sentence and is not in ``common``
+    (sorted hashes); a unit is a unit word that follows a number.
     """
     text = text or ""
     folded = np.frombuffer(_lower(text).encode("utf-8"), np.uint8)
@@ -102,15 +118,14 @@ def template_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
     second = data[np.minimum(starts + 1, len(data) - 1)]
     capital = _UPPER[data[starts]] & (ends - starts > 1) & ~_UPPER[second]
-    kinds[capital & ~opens] = NAME
+    kinds[capital & ~(opens & _among(words, common))] = NAME
     kinds[digit[starts]] = NUMBER
-    at = np.minimum(np.searchsorted(_UNIT_HASHES, words), len(_UNIT_HASHES) - 1)
     after = np.concatenate([[False], kinds[:-1] == NUMBER])
-    kinds[(_UNIT_HASHES[at] == words) & after] = UNIT
+    kinds[_among(words, _UNIT_HASHES) & after] = UNIT
     return np.where(kinds > 0, _PLACEHOLDERS[kinds], words), words, kinds
 
 
-def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.ndarray | None) -> DataFrame:
+def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.ndarray | None, common: np.ndarray) -> DataFrame:
     """Template windows of each text: id, size, window, position, the slot
     values inside, and the number of windows in the text.
 
@@ -122,7 +137,7 @@ def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.
         for batch in batches:
             rows = []
             for key, text in zip(batch["key"], batch["text"]):
-                template, words, kinds = template_words(text)
+                template, words, kinds = template_words(text, common)
                 own = [min(WINDOW, len(words))] if sizes is None else sizes
                 for size in own:
                     if not SHORTEST <= size <= len(words):
@@ -150,12 +165,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     fewer than five words and empty tables match nothing. Repeated rows give
     no further rows.
     """
-    items = _windows(benchmark, "item_id", None, None).distinct()
+    common = _common_words(benchmark)
+    items = _windows(benchmark, "item_id", None, None, common).distinct()
     bits = items.select("size", F.pmod("window", F.lit(FILTER_BITS)).alias("bit")).distinct().collect()
     passes = np.zeros(FILTER_BITS, bool)
     passes[[r["bit"] for r in bits]] = True
     sizes = sorted({r["size"] for r in bits})
-    found = _windows(docs, "doc_id", sizes, passes)
+    found = _windows(docs, "doc_id", sizes, passes, common)
     items = items.select(
         "size", "window", F.col("key").alias("item_id"), F.col("position").alias("item_position"),
         F.col("slots").alias("item_slots"), F.col("n_windows").alias("item_windows"),

@@ -25,6 +25,14 @@ def test_benchmark_items_are_found_beside_letters_that_change_length(spark, docu
     assert sorted((r["doc_id"], r["changed"]) for r in found) == [(1, False), (2, False), (3, False)]
 
 
+def test_names_that_open_sentences_may_change(spark, documents, words):
+    item = "Anna has 5 pens. Anna buys 3 more. Peter takes 2 of them. How many pens has Anna now?"
+    changed = item.replace("Peter", "Maria").replace("Anna", "Karim")
+    benchmark = spark.createDataFrame([(8, item), (9, "Say how the old bridge was built by hand")], "item_id long, text string")
+    found = decontaminate.benchmark_matches(documents({1: f"{words(50, 1)}. {changed}", 2: item, 3: words(90, 2)}), benchmark)
+    assert sorted(tuple(r) for r in found.select("doc_id", "item_id", "changed").collect()) == [(1, 8, True), (2, 8, False)]
+
+
 def test_quality_and_language_learn_from_a_few_rows(spark, words):
     rows = []
     for k in range(300):
