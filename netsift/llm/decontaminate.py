@@ -2,9 +2,10 @@
 units were changed.
 
 Texts become templates: numbers, names and units give way to typed
-placeholders. Windows of template words are hashed and joined between the
-documents and the benchmark. Windows of one document and item that lie on the
-same offset form a match if they cover enough of the item and the changed
+placeholders; a name of several words gives one. Windows of template words are
+hashed and joined between the documents and the benchmark. Windows of one
+document and item that lie on the same offset or on neighbouring ones, as after
+an added word, form a match if they cover enough of the item and the changed
 values are consistent: one value of the item always stands for one value of
 the document.
 """
@@ -12,6 +13,7 @@ the document.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,8 +91,9 @@ def _common_words(benchmark: DataFrame) -> np.ndarray:
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_hash_word, map(_lower, found))]))
 
 
-def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(template hashes, hashes of the words themselves, slot kinds).
+def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(template hashes, hashes of the words themselves, slot kinds, whether
+    the word opens a sentence).
 
     Words are runs of letters and digits, compared in lower case; a point or
     comma between digits belongs to the number. A name is a capitalised word
@@ -101,7 +104,7 @@ def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np
     folded = np.frombuffer(_lower(text).encode("utf-8"), np.uint8)
     data = np.frombuffer(text.encode("utf-8"), np.uint8)
     if len(data) == 0:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.uint8),)
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.uint8), np.zeros(0, bool))
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = _WORD[data]
     digit = _DIGIT[data]
@@ -112,7 +115,7 @@ def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np
     words = run_hashes(folded, starts, ends)
     kinds = np.zeros(len(words), np.uint8)
     if len(words) == 0:
-        return words, words, kinds
+        return words, words, kinds, np.zeros(0, bool)
     stops = np.concatenate([[0], np.cumsum(_STOP[data])])
     opens = np.ones(len(words), bool)
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
@@ -122,7 +125,52 @@ def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np
     kinds[digit[starts]] = NUMBER
     after = np.concatenate([[False], kinds[:-1] == NUMBER])
     kinds[_among(words, _UNIT_HASHES) & after] = UNIT
-    return np.where(kinds > 0, _PLACEHOLDERS[kinds], words), words, kinds
+    return np.where(kinds > 0, _PLACEHOLDERS[kinds], words), words, kinds, opens
+
+
+def join_names(
+    template: np.ndarray, words: np.ndarray, kinds: np.ndarray, opens: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template, words and kinds with each run of name words in a sentence as one word."""
+    name = kinds == NAME
+    first = np.ones(len(words), bool)
+    first[1:] = ~(name[1:] & name[:-1] & ~opens[1:])
+    starts = np.flatnonzero(first)
+    if len(starts) == 0:
+        return template, words, kinds
+    place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
+    joined = np.add.reduceat(words * (2 * place + 1).astype(np.uint64), starts)
+    return template[starts], joined, kinds[starts]
+
+
+def _combined(pieces: list, size: int, n_windows: int, least: float) -> list[tuple[float, bool]]:
+    """(coverage, changed) of each match that windows on neighbouring offsets form.
+
+    A match starts from one offset. Others join it, nearest first, if they add
+    windows and their values agree with those it has. Coverage counts the item's
+    words that lie in windows found, so a gap costs the words in it and no more.
+    """
+    reach = max(WINDOW, n_windows // 4)
+    parts = []
+    for piece in sorted(pieces, key=lambda p: p["offset"]):
+        pairs = {(v["of_item"], v["of_doc"]) for v in piece["values"]}
+        if len(dict(pairs)) == len(pairs):
+            parts.append((piece["offset"], set(piece["positions"]), dict(pairs)))
+    offsets = [p[0] for p in parts]
+    found = []
+    for offset, positions, values in parts:
+        positions, values = set(positions), dict(values)
+        near = parts[bisect_left(offsets, offset - reach) : bisect_right(offsets, offset + reach)]
+        for _, others, theirs in sorted(near, key=lambda p: (abs(p[0] - offset), p[0])):
+            if not others <= positions and all(values.get(k, v) == v for k, v in theirs.items()):
+                positions |= others
+                values |= theirs
+        order = sorted(positions)
+        words = size + sum(min(size, b - a) for a, b in zip(order, order[1:]))
+        coverage = (words - size + 1) / n_windows
+        if coverage >= least:
+            found.append((coverage, any(k != v for k, v in values.items())))
+    return found
 
 
 def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.ndarray | None, common: np.ndarray) -> DataFrame:
@@ -130,16 +178,26 @@ def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.
     values inside, and the number of windows in the text.
 
     Without ``sizes`` a text gives windows of WINDOW words, or one of its own
-    length if it is shorter; with ``sizes`` it gives windows of all of them.
+    length if it is shorter; with ``sizes`` it gives windows of all of them. A
+    negative size stands for windows in which each word of a name counts, for
+    texts that are too short otherwise.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in zip(batch["key"], batch["text"]):
-                template, words, kinds = template_words(text, common)
-                own = [min(WINDOW, len(words))] if sizes is None else sizes
-                for size in own:
+                single = template_words(text, common)
+                whole = join_names(*single)
+                if sizes is not None:
+                    own = sizes
+                elif len(whole[0]) >= SHORTEST:
+                    own = [min(WINDOW, len(whole[0]))]
+                else:
+                    own = [-min(WINDOW, len(single[0]))]
+                for kind in own:
+                    template, words, kinds = whole if kind > 0 else single[:3]
+                    size = abs(kind)
                     if not SHORTEST <= size <= len(words):
                         continue
                     windows = shingle_sequence(template, size)
@@ -148,7 +206,7 @@ def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.
                         found = found[passes[windows % np.uint64(FILTER_BITS)]]
                     for k in found.tolist():
                         slots = words[k : k + size][kinds[k : k + size] > 0].view(np.int64)
-                        rows.append((key, size, windows[k].astype(np.int64), k, slots, len(windows)))
+                        rows.append((key, kind, windows[k].astype(np.int64), k, slots, len(windows)))
             yield pd.DataFrame(rows, columns=["key", "size", "window", "position", "slots", "n_windows"])
 
     schema = "key long, size int, window long, position int, slots array<long>, n_windows int"
@@ -157,7 +215,7 @@ def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The benchmark items that documents hold: doc_id, item_id, coverage
-    (share of the item's windows found) and changed (whether numbers, names or
+(share of the item found) and changed (whether numbers, names or
     units differ), one row per document and item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
@@ -180,21 +238,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     runs = (
         found.join(items, ["size", "window"])
         .groupBy(
-            F.col("key").alias("doc_id"), "item_id", "item_windows",
+            F.col("key").alias("doc_id"), "item_id", "item_windows", "size",
             (F.col("position") - F.col("item_position")).alias("offset"),
         )
         .agg(
-            F.count_distinct("item_position").alias("n"),
+            F.collect_set("item_position").alias("positions"),
             F.array_distinct(F.flatten(F.collect_set(pair))).alias("values"),
         )
     )
-    known = F.array_distinct(F.transform("values", lambda v: v["of_item"]))
+    combined = F.udf(
+        lambda pieces, size, n: _combined(pieces, abs(size), n, coverage), "array<struct<coverage: double, changed: boolean>>"
+    )
+    width = F.abs("size")
+    # Windows cover at most this many words, so other pairs can't reach the coverage.
+    most = width * F.sum(F.size("positions")) - width + 1
     return (
-        runs.where(F.col("n") >= coverage * F.col("item_windows"))
-        .where(F.size("values") == F.size(known))
+        runs.groupBy("doc_id", "item_id", "item_windows", "size")
+        .agg(F.collect_list(F.struct("offset", "positions", "values")).alias("pieces"), most.alias("most"))
+        .where(F.col("most") >= coverage * F.col("item_windows"))
+        .select("doc_id", "item_id", F.explode(combined("pieces", "size", "item_windows")).alias("match"))
         .groupBy("doc_id", "item_id")
-        .agg(
-            F.max(F.col("n") / F.col("item_windows")).alias("coverage"),
-            F.min(F.exists("values", lambda v: v["of_item"] != v["of_doc"])).alias("changed"),
-        )
+        .agg(F.max("match.coverage").alias("coverage"), F.min("match.changed").alias("changed"))
     )

@@ -33,6 +33,15 @@ def test_names_that_open_sentences_may_change(spark, documents, words):
     assert sorted(tuple(r) for r in found.select("doc_id", "item_id", "changed").collect()) == [(1, 8, True), (2, 8, False)]
 
 
+def test_items_are_found_when_words_are_added_or_left_out(spark, documents, words):
+    item = "The early train with all the mail and fresh bread leaves for New York before the sun is over the hills"
+    edits = {1: item.replace("New York", "Paris"), 2: item.replace("fresh ", "fresh white "), 3: item.replace(" leaves", "")}
+    texts = {k: f"{words(50, k)}. {text}. {words(20, 9 + k)}" for k, text in edits.items()}
+    benchmark = spark.createDataFrame([(8, item), (9, "Where does Anna Maria Smith live")], "item_id long, text string")
+    found = decontaminate.benchmark_matches(documents({**texts, 4: words(200, 40), 5: "Where does Anna Maria Smith live"}), benchmark)
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found.collect()) == [(1, 8, True), (2, 8, False), (3, 8, False), (5, 9, False)]
+
+
 def test_quality_and_language_learn_from_a_few_rows(spark, words):
     rows = []
     for k in range(300):
