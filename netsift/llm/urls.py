@@ -1,7 +1,7 @@
 """URL filters: a list of host and path rules, and rules mined from labels.
 
-Listed rules decide first. For other pages, frequent-pattern growth over
-labelled URLs finds combinations of tokens that nearly always mean a blocked
+Listed rules decide first, then a page's own label. For other pages,
+frequent-pattern growth over labelled URLs finds combinations of tokens that nearly always mean a blocked
 page. Pages meet these mined rules through an inverted index: a join on the
 tokens, then a count of the tokens found.
 """
@@ -95,16 +95,17 @@ def judge_urls(pages: DataFrame, rules: list[Rule], bad_words: list[str]) -> Dat
     """page_id, host, path, rule (the listed rule, or null) and verdict.
 
     ``pages`` needs ``page_id`` and ``url``; other columns are ignored. Pages
-    whose host holds one of ``bad_words`` are the labels that combinations
-    are mined from, among pages that no listed rule decides. Every page gets
+    whose host holds one of ``bad_words`` are blocked, and are the labels that
+    combinations are mined from, among pages that no listed rule decides. Every page gets
     a verdict; pages without URL are allowed. Repeated rows stay.
     """
+    bad = F.array(*[F.lit(f"host:{w}") for w in bad_words])
     parts = with_url_parts(pages).withColumn("listed", listed_rule(rules))
+    parts = parts.withColumn("labelled", F.arrays_overlap(url_tokens(), bad))
     open_pages = parts.where("listed is null").withColumn("tokens", url_tokens())
-    bad = F.array(*[F.lit(f"host:{w}") for w in bad_words])
-    combinations = mine_combinations(open_pages.select("tokens", F.arrays_overlap("tokens", bad).alias("blocked")))
+    combinations = mine_combinations(open_pages.select("tokens", F.col("labelled").alias("blocked")))
     blocked = _contained(open_pages, combinations, "page_id").select("page_id").distinct()
-    mined = F.when(F.col("mined"), "block").otherwise("allow")
+    mined = F.when(F.col("labelled") | F.col("mined"), "block").otherwise("allow")
     return parts.join(blocked.withColumn("mined", F.lit(True)), "page_id", "left").select(
         "page_id", "host", "path", F.col("listed.rule").alias("rule"),
         F.coalesce("listed.verdict", mined).alias("verdict"),

@@ -102,6 +102,12 @@ def test_url_rules_and_mined_combinations(spark):
     assert all(found[k][3] == ("block" if k % 10 == 0 else "allow") for k in range(200))
 
 
+def test_pages_with_a_rare_label_are_blocked(spark):
+    pages = [(k, f"https://shop-{'abc'[k % 3]}.example.com/en/{k}") for k in range(3000)] + [(9000, "https://casino.example.com/en/1")]
+    found = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), [urls.Rule("net", "/", "block")], ["bets", "casino"])
+    assert [r["page_id"] for r in found.where("verdict = 'block'").collect()] == [9000]
+
+
 def test_licence_notices_are_found_and_named(documents, words):
     texts = {k: "\n".join(words(12, 50 * k + j) for j in range(5)) for k in range(40)}
     texts |= {50: words(20, 1) + "\nReleased under the MIT License.\n" + words(9, 2), 51: "the license of the work is not known", 52: None}
