@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from netsift.llm import (
     context_tree,
     decontaminate,
+    host_rules,
     language,
+    lexical_search,
     licenses,
     near_duplicates,
     packing,
@@ -106,3 +108,14 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page may be used, by listed rules and mined ones."""
     return urls.judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES, BAD_HOST_WORDS)
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, items = (read_table(spark, sf_dir, t) for t in ("documents", "benchmark"))
+    return lexical_search.search(docs, items)
+
+
+def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, by their own text and their host's record."""
+    return host_rules.judge_documents(read_table(spark, sf_dir, "documents"))
