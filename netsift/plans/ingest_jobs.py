@@ -12,7 +12,7 @@ from netsift.functions.parse import strict_double
 from netsift.functions.time import epoch_seconds, utc_date
 from netsift.operators import profile
 from netsift.operators.columns import col
-from netsift.sources import conn_log, landing
+from netsift.sources import conn_log, file_landing, landing
 from netsift.sources.files import read_written_csv, write_csv, write_parquet
 from netsift.sources.tables import read_table
 from netsift.session import bounded_broadcast, work_dir
@@ -32,6 +32,22 @@ def land_conn_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_landing(spark, f"{dest}/conn_log", landing.LOG_RECORD_COLUMNS)
 
 
+DELIVERY_RUNS = 3  # runs over which delivered log files are spread
+
+
+def refresh_log_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries of log files applied to one landing in their order of arrival,
+    in several runs; returns the records of each file's last delivery."""
+    lines = read_table(spark, tables_dir, "log_deliveries", spread_scan=True)
+    dest = work_dir(spark, "log-files")
+    first, last = lines.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    if first is not None:
+        cuts = [first + (last + 1 - first) * k // DELIVERY_RUNS for k in range(DELIVERY_RUNS + 1)]
+        for low, high in zip(cuts, cuts[1:]):
+            file_landing.apply_deliveries(lines.where((F.col("delivery_id") >= low) & (F.col("delivery_id") < high)), dest)
+    return file_landing.read_records(spark, dest)
+
+
 def quarantine_bad_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record lines without exactly 23 fields, with the piece count and reason."""
     return conn_log.quarantine(log_lines(spark, tables_dir))

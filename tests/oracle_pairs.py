@@ -49,7 +49,7 @@ PAIRS = {
     "history_final_labels": [transform_jobs.reduce_history_cardinality],
 }
 
-TABLES = ("conn_raw", "conn_log_lines", "iiot_records", "captures", "history_flags")
+TABLES = ("conn_raw", "conn_log_lines", "log_deliveries", "iiot_records", "captures", "history_flags")
 
 PAIRS.update({
     "cleaned_connections": [transform_jobs.clean_connections],
@@ -98,3 +98,7 @@ PAIRS.update({
 PAIRS.update({
     "flag_presence_by_class": [transform_jobs.history_flag_usage],
 })
+
+PAIRS.update({
+    "last_delivered_records": [ingest_jobs.refresh_log_landing],
+})
