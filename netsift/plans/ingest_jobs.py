@@ -13,9 +13,10 @@ from netsift.functions.time import epoch_seconds, utc_date
 from netsift.operators import profile
 from netsift.operators.columns import col
 from netsift.sources import conn_log, file_landing, landing
-from netsift.sources.files import read_written_csv, write_csv, write_parquet
+from netsift.sources.files import read_written_csv, store_partitioned, write_csv, write_parquet
+from netsift.sources.keyed_table import KeyedTable
 from netsift.sources.tables import read_table
-from netsift.session import bounded_broadcast, work_dir
+from netsift.session import bounded_broadcast, local_table, work_dir
 
 LANDED_COLUMNS = C.RAW_CONN_COLUMNS + ("capture_id", "arrived_at")
 
@@ -237,6 +238,22 @@ def upsert_into(deliveries: DataFrame, dest: str) -> DataFrame:
     return landing.read_landing(spark, dest)
 
 
+def load_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the records day by day of arrival into one stored table of latest
+    versions; reports what each day inserted and updated."""
+    raw = read_table(spark, tables_dir, "conn_raw", spread_scan=True)
+    root = work_dir(spark, "latest-records")
+    table = KeyedTable(f"{root}/table", raw.schema, "uid", "arrived_at", buckets=16)
+    day = utc_date(epoch_seconds("arrived_at", raw.schema["arrived_at"].dataType))
+    # Arrivals are stored by day once, so loading a day reads only its own rows.
+    arrivals = store_partitioned(raw.withColumn("arrival_day", day), f"{root}/arrivals", "arrival_day")
+    report = []
+    for arrival_day, delivered in sorted(arrivals.groupBy("arrival_day").count().collect()):
+        done = table.merge(arrivals.where(F.col("arrival_day") == arrival_day))
+        report.append((arrival_day, delivered, done.inserted, done.updated, done.stored))
+    return local_table(spark, report, "arrival_day date, delivered bigint, inserted bigint, updated bigint, stored bigint")
+
+
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct non-NULL values per text column of the landing."""
     from netsift.operators.approx import approx_distinct

@@ -101,4 +101,5 @@ PAIRS.update({
 
 PAIRS.update({
     "last_delivered_records": [ingest_jobs.refresh_log_landing],
+    "daily_loads": [ingest_jobs.load_daily_deliveries],
 })
