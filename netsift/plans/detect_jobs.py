@@ -13,9 +13,12 @@ from netsift.models.isolation_forest import fit_isolation_forest
 from netsift.models.one_class_svm import fit_one_class_svm
 from netsift.operators.metrics import classification_report as report_of
 from netsift.operators.metrics import confusion_matrix as matrix_of
+from netsift.operators.ranking import global_rank
 from netsift.operators.sampling import detector_sets, seeded_rank
 from netsift.plans import stages
-from netsift.plans.transform_jobs import serve_features
+from netsift.plans.fitted import Detector, fit_detector
+from netsift.plans.ingest_jobs import refresh_log_landing
+from netsift.plans.transform_jobs import merged, serve_features
 from netsift.session import checkpointed, work_dir
 from netsift.sources.files import write_parquet
 from netsift.sources.tables import read_table
@@ -166,8 +169,6 @@ def tune_detector_recall(spark: SparkSession, tables_dir: str, min_precision: fl
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    from netsift.operators.ranking import global_rank
-
     table = table.withColumn("meets_precision", F.col("precision") >= F.lit(min_precision))
     return global_rank(
         table,
@@ -229,3 +230,68 @@ def iiot_as_connection_features(records: DataFrame, feats, categories) -> DataFr
         else:
             out.append(F.lit(0).alias(f))
     return records.select(*out)
+
+
+def stored_detector(spark: SparkSession, tables_dir: str, root: str) -> Detector:
+    """The detector learned from the landed connections, stored under ``root``
+    and loaded from there, as a later session would."""
+    fit_detector(merged(spark, tables_dir), SEED).save(spark, f"{root}/detector")
+    return Detector.load(spark, f"{root}/detector")
+
+
+def detect_in_new_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly delivered log files from raw lines to predictions, with the
+    detector's quality per capture. Stores all predictions, the flagged records
+    with file and line, and how many records a NULL left out."""
+    root = work_dir(spark, "new-logs")
+    detector = stored_detector(spark, tables_dir, root)
+    place = ("capture_id", "file_name", "line_no")
+    records = stages.merge_landed(refresh_log_landing(spark, tables_dir), read_table(spark, tables_dir, "captures"), keep=place)
+    write_parquet(records, f"{root}/records")
+    records = spark.read.parquet(f"{root}/records")
+    judged = detector.judge(records, place).withColumn("truth", truth_of())
+    write_parquet(judged.select(*place, "truth", "prediction", "score"), f"{root}/predictions")
+    judged = spark.read.parquet(f"{root}/predictions")
+    write_parquet(judged.where("prediction = -1").select(*place, "score"), f"{root}/flagged")
+    counts = records.groupBy("capture_id").agg(F.count("*").alias("records")).join(
+        judged.groupBy("capture_id").agg(F.count("*").alias("judged")), "capture_id", "left"
+    )
+    left_out = F.col("records") - F.coalesce("judged", F.lit(0))
+    write_parquet(counts.select("capture_id", "records", left_out.alias("left_out")), f"{root}/left_out")
+    return report_of(matrix_of(judged, by=["capture_id"]), by=["capture_id"])
+
+
+def rank_infected_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every originating address with its connections and those flagged, the
+    device with most flagged ones first."""
+    detector = stored_detector(spark, tables_dir, work_dir(spark, "infected-devices"))
+    encoded = detector.transformation.encode(merged(spark, tables_dir), ("idOrigH", "ts"))
+    # Equal connections of a device are counted first and scored once.
+    features = [c for c in encoded.columns if c not in (C.LABEL, "idOrigH", "ts")]
+    alike = encoded.groupBy("idOrigH", *features).agg(
+        F.count("*").alias("n"), F.count_if(F.col(C.LABEL) != C.BENIGN_CODE).alias("malicious"), F.min("ts").alias("ts")
+    )
+    judged = detector.forest.predict(alike, ("idOrigH", "n", "malicious", "ts"))
+    is_flagged = F.col("prediction") == -1
+    devices = judged.groupBy(F.col("idOrigH").alias("orig_h")).agg(
+        F.sum("n").alias("n"),
+        F.sum("malicious").alias("malicious"),
+        F.coalesce(F.sum(F.when(is_flagged, F.col("n"))), F.lit(0)).alias("flagged"),
+        F.min(F.when(is_flagged, F.col("ts"))).alias("first_flagged_ts"),
+    ).select("orig_h", "n", "malicious", "flagged", (F.col("flagged") / F.col("n")).alias("flagged_share"), "first_flagged_ts")
+    return global_rank(devices, [F.desc("flagged"), F.asc("orig_h")])
+
+
+def compare_training_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same forest fitted on benign rows only and on the mixed set, both
+    judged on the same test sets. Stores both models."""
+    sets = build_detector_sets(spark, tables_dir)
+    features = _features([c for c in sets.columns if c != "set"])
+    tests = sets.where(F.col("set").isin(*TEST_SETS)).withColumn("truth", truth_of())
+    root, reports = work_dir(spark, "training-sets"), []
+    for training, name in (("benign", "train"), ("mixed", "train_mixed")):
+        forest = fit_isolation_forest(sets.where(F.col("set") == name), features, contamination=0.1)
+        forest.save(spark, f"{root}/{training}")
+        matrix = matrix_of(forest.predict(tests, ("set", "truth")), by=["set"])
+        reports.append(report_of(matrix, by=["set"]).select(F.lit(training).alias("training"), F.col("set").alias("test_set"), "*"))
+    return reports[0].unionByName(reports[1]).drop("set")

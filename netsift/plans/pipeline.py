@@ -6,8 +6,9 @@ attempt folder ``<root>/<stage>/<attempt>``; only after the write has
 finished, and the table has passed its check, is a marker
 ``<root>/_complete/<stage>/<attempt>.<input attempt>`` created. A reader uses
 the newest marked attempt, and only if it was built from the newest attempt of
-the stage before it. So neither a partly written table nor one of an earlier
-run's input is read, and nothing is ever deleted or overwritten in place.
+the stage before it, and so on back to the first stage. So neither a partly
+written table nor one of an earlier run's input is read, and nothing is ever
+deleted or overwritten in place.
 """
 
 from __future__ import annotations
@@ -66,11 +67,14 @@ class StageStore:
         return found[0] if found else "none"
 
     def latest(self, spark: SparkSession, stage: str) -> str | None:
-        """Folder of the newest complete attempt of ``stage``, unless the stage
+        """Folder of the newest complete attempt of ``stage``, unless any stage
         before it has been stored anew since."""
         found = self.newest(spark, stage)
         if found is None or found[1] != self.source(spark, stage):
             return None
+        earlier = C.STAGES[: C.STAGES.index(stage)]
+        if earlier and found[1] != "none" and self.latest(spark, earlier[-1]) is None:
+            return None
         return self.attempt_dir(stage, found[0])
 
     def write(self, spark: SparkSession, stage: str, df: DataFrame, extra: dict | None = None,

@@ -65,6 +65,10 @@ def test_resume_ignores_stages_of_earlier_input(spark, data_root, scratch_dir):
     pipeline.run_transformation(spark, landed, captures, root)
     pipeline.run_transformation(spark, half, captures, root, stop_after="merge")
     assert pipeline.last_complete_stage(spark, root) == "merge"
+    for stage in ("features", "serve"):
+        assert pipeline.StageStore(root).latest(spark, stage) is None
+    with pytest.raises(pipeline.StageError):
+        pipeline.resume_transformation(spark, root, start="serve")
     assert multiset(pipeline.resume_transformation(spark, root)) == expected
 
 
