@@ -72,9 +72,9 @@ def frequent_items(df: DataFrame, c: str, support: float = 0.01, error: float =
 
     summaries = df.select(col(c).alias("value")).mapInPandas(summarize, "value string, n long")
     merged = summaries.groupBy("value").agg(F.sum("n").alias("n"))
-    top = merged.where(F.col("value").isNotNull()).orderBy(F.col("n").desc()).limit(k + 1).collect()
-    total_row = merged.where(F.col("value").isNull()).first()
-    total = int(total_row["n"]) if total_row else 0
+    # The row without a value holds the number of rows; it comes first.
+    first, *top = merged.orderBy(F.col("value").isNotNull(), F.col("n").desc()).limit(k + 2).collect() or [None]
+    total = int(first["n"]) if first else 0
     cut = int(top[k]["n"]) if len(top) > k else 0
     floor = (support - error) * total
     rows = [(r["value"], int(r["n"]) - cut) for r in top[:k] if int(r["n"]) - cut >= floor and int(r["n"]) - cut > 0]

@@ -48,6 +48,57 @@ class PruneProfile:
         return [v.column_name for v in self.verdicts if v.dropped]
 
 
+def judge_column(
+    name: str, rows: int, label_rows: int, present: int, same: bool, tokens: int | None, benign_nulls: int,
+    percent: float = SENTINEL_PERCENT, fraction: float = BENIGN_NULL_FRACTION, keep=(LABEL,),
+) -> ColumnVerdict:
+    """The three rules for a column with ``present`` non-NULL values, which are
+    all the ``same`` or not, ``tokens`` placeholders (None if it holds no text)
+    and ``benign_nulls`` NULLs among ``label_rows`` benign rows."""
+    constant = rows > 0 and (present == 0 or (present == rows and same))
+    sentinel = tokens is not None and rows > 0 and Fraction(tokens, rows) > Fraction(str(percent)) / 100
+    benign_null = label_rows > 0 and Fraction(benign_nulls, label_rows) > Fraction(str(fraction))
+    return ColumnVerdict(name, constant, sentinel, benign_null, (constant or sentinel or benign_null) and name not in keep)
+
+
+def column_statistics(df: DataFrame, label: str = LABEL, benign=BENIGN_CODE, token: str = PLACEHOLDER) -> DataFrame:
+    """What the pruning rules need to know of each column, one row per column.
+
+    Statistics of several tables add up (:func:`judge_statistics`), so a table
+    that grows by parts needs each part to be read once only.
+    """
+    is_benign = col(label) == F.lit(benign)
+    parts = []
+    for i, field in enumerate(df.schema.fields):
+        c = col(field.name)
+        is_text = isinstance(field.dataType, T.StringType)
+        value = (c + F.lit(0.0) if isinstance(field.dataType, T.DoubleType) else c).cast("string")  # -0.0 equals 0.0
+        parts.append(F.struct(
+            F.lit(i).alias("position"),
+            F.lit(field.name).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(is_benign).alias("label_rows"),
+            F.count(c).alias("present"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            (F.count_if(c == F.lit(token)) if is_text else F.lit(None).cast("bigint")).alias("tokens"),
+            F.count_if(is_benign & c.isNull()).alias("benign_nulls"),
+        ))
+    return df.agg(F.array(*parts).alias("columns")).select(F.inline("columns"))
+
+
+def judge_statistics(statistics: DataFrame) -> tuple[int, list[ColumnVerdict]]:
+    """Rows and verdicts over all tables whose column statistics are given."""
+    sums = ("rows", "label_rows", "present", "tokens", "benign_nulls")
+    merged = statistics.groupBy("position", "column_name").agg(
+        *[F.sum(c).alias(c) for c in sums], F.min("low").eqNullSafe(F.max("high")).alias("same")
+    )
+    found = sorted(merged.collect())
+    return (found[0]["rows"] if found else 0), [
+        judge_column(r["column_name"], r["rows"], r["label_rows"], r["present"], r["same"], r["tokens"], r["benign_nulls"]) for r in found
+    ]
+
+
 def profile_for_pruning(
     df: DataFrame,
     label: str = LABEL,
@@ -80,18 +131,11 @@ def profile_for_pruning(
         exprs.append(F.count_if(is_benign & col(c).isNull()).alias(f"bn_{i}"))
     row = df.agg(*exprs).first().asDict()
     rows, label_rows = row["rows"], row["label_rows"]
-    pct = Fraction(str(percent)) / 100
-    frac = Fraction(str(fraction))
-    verdicts = []
-    for i, c in enumerate(names):
-        nn = row[f"nn_{i}"]
-        constant = rows > 0 and (nn == 0 or (nn == rows and bool(row[f"same_{i}"])))
-        tok = row.get(f"tok_{i}")
-        sentinel = tok is not None and rows > 0 and Fraction(tok, rows) > pct
-        benign_null = label_rows > 0 and Fraction(row[f"bn_{i}"], label_rows) > frac
-        dropped = (constant or sentinel or benign_null) and c not in keep
-        verdicts.append(ColumnVerdict(c, constant, sentinel, benign_null, dropped))
-    return PruneProfile(rows, label_rows, {k: row[f"class_{k}"] for k in classes}, tuple(verdicts))
+    verdicts = tuple(
+        judge_column(c, rows, label_rows, row[f"nn_{i}"], bool(row[f"same_{i}"]), row.get(f"tok_{i}"), row[f"bn_{i}"], percent, fraction, keep)
+        for i, c in enumerate(names)
+    )
+    return PruneProfile(rows, label_rows, {k: row[f"class_{k}"] for k in classes}, verdicts)
 
 
 def prune_report(df: DataFrame, profile: PruneProfile) -> DataFrame:

@@ -14,7 +14,7 @@ from netsift.models.one_class_svm import fit_one_class_svm
 from netsift.operators.metrics import classification_report as report_of
 from netsift.operators.metrics import confusion_matrix as matrix_of
 from netsift.operators.ranking import global_rank
-from netsift.operators.sampling import detector_sets, seeded_rank
+from netsift.operators.sampling import SampleSizeError, detector_sets, seeded_rank
 from netsift.plans import stages
 from netsift.plans.fitted import Detector, fit_detector
 from netsift.plans.ingest_jobs import refresh_log_landing
@@ -32,9 +32,13 @@ TEST_SETS = ("test_1", "test_2")
 def build_detector_sets(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Benign training set, holdout, mixed training set and one balanced test
     set per family, stored (partitioned by set) for reuse."""
-    # The served table is stored partitioned by class, so each set reads
-    # only its classes' files.
-    served = serve_features(spark, tables_dir)
+    return stored_sets(serve_features(spark, tables_dir), seed)
+
+
+def stored_sets(served: DataFrame, seed: int = SEED) -> DataFrame:
+    """The detector sets of a served table, stored. It should be partitioned by
+    class, so that each set reads only its classes' files."""
+    spark = served.sparkSession
     sets = detector_sets(served, seed)
     dest = work_dir(spark, "detector-sets")
     write_parquet(sets, dest, ["set"])
@@ -132,9 +136,10 @@ def tune_detector_recall(spark: SparkSession, tables_dir: str, min_precision: fl
 
     The validation set is its own: a tenth of the benign training rows (the
     detectors are fitted on the other nine tenths) and as many malicious rows
-    that no training or test set uses.
+    that no training or test set uses; too few of them are an error.
     """
-    sets = build_detector_sets(spark, tables_dir)
+    served = serve_features(spark, tables_dir)
+    sets = stored_sets(served)
     cols = [c for c in sets.columns if c != "set"]
     feats = _features(cols)
     train, tsizes = seeded_rank(sets.where(F.col("set") == "train").select(*cols), SEED + 2)
@@ -143,9 +148,10 @@ def tune_detector_recall(spark: SparkSession, tables_dir: str, min_precision: fl
     fit_rows = train.where(F.col("_rank") > n_val).drop("_rank")
     val_benign = train.where(F.col("_rank") <= n_val).drop("_rank")
     used = sets.where(F.col("set") != "holdout").select(*cols)
-    served = serve_features(spark, tables_dir)
     unused = served.where(F.col(C.LABEL) != C.BENIGN_CODE).join(used, cols, "left_anti")
     unused_ranked, usizes = seeded_rank(unused, SEED + 3)
+    if usizes.get(None, 0) < n_val:
+        raise SampleSizeError(f"{usizes.get(None, 0)} malicious rows are left for validation, {n_val} are needed")
     val_mal = unused_ranked.where(F.col("_rank") <= n_val).drop("_rank")
     validation = checkpointed(val_benign.unionByName(val_mal).withColumn("truth", truth_of()))
     results = []
@@ -188,13 +194,10 @@ def iiot_transfer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the classification report of the forest on those rows.
     """
     from netsift.plans.iiot_jobs import iiot
-    from netsift.plans.transform_jobs import engineer_features
 
-    served = stages.serve_features(engineer_features(spark, tables_dir))
-    sets = build_detector_sets(spark, tables_dir)
-    feats = _features(served.table.columns)
-    forest = fit_isolation_forest(sets.where(F.col("set") == "train"), feats)
-    mapped = iiot_as_connection_features(iiot(spark, tables_dir), feats, served.categories)
+    detector = fit_detector(merged(spark, tables_dir), SEED)
+    forest = detector.forest
+    mapped = iiot_as_connection_features(iiot(spark, tables_dir), forest.features, detector.transformation.categories)
     pred = forest.predict(mapped, keep=("truth",))
     return report_of(matrix_of(pred))
 

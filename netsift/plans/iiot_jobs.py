@@ -9,7 +9,10 @@ from netsift import config as C
 from netsift.operators.columns import col, drop_matching
 from netsift.operators.profile import with_share
 from netsift.plans.explore import binary_label, explore_counts
-from netsift.session import local_table
+from netsift.operators.validate import check_types, enforce
+from netsift.plans.described import INDUSTRIAL, serve_described
+from netsift.session import local_table, work_dir
+from netsift.sources.files import write_parquet
 from netsift.sources.tables import read_table
 
 INT_TEXT = r"^-?[0-9]+\z"
@@ -138,3 +141,19 @@ def column_profile(df: DataFrame, zero_texts=C.IIOT_ZERO_PLACEHOLDERS) -> DataFr
 def iiot_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, placeholder, distinct and most common values per industrial column."""
     return column_profile(iiot(spark, tables_dir))
+
+
+def serve_iiot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The industrial table cleaned, engineered and encoded to integers. Stores
+    the served table beside the dropped columns and the number of excluded rows."""
+    served = serve_described(iiot(spark, tables_dir), INDUSTRIAL)
+    root = work_dir(spark, "industrial")
+    write_parquet(served.table, f"{root}/served")
+    write_parquet(local_table(spark, list(served.dropped.items()), "column_name string, reason string"), f"{root}/dropped")
+    write_parquet(local_table(spark, [(served.rows, served.excluded)], "rows bigint, excluded bigint"), f"{root}/excluded")
+    table = spark.read.parquet(f"{root}/served")
+    wrong = [name for name, _, ok in check_types(table, ("int", "bigint")) if not ok]
+    nulls = table.agg(*[F.count_if(col(c).isNull()).alias(c) for c in table.columns]).first().asDict()
+    wrong += [name for name, n in nulls.items() if n]
+    enforce(not wrong, f"served columns {wrong} are not integers without NULL", raise_on_failure=True)
+    return table

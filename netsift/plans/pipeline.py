@@ -27,7 +27,7 @@ from netsift import config as C
 from netsift.operators.profile import missing_expr
 from netsift.operators.validate import check_model_ready, enforce
 from netsift.plans import stages
-from netsift.session import _fs, list_files, path_exists
+from netsift.session import _fs, list_files, local_table, path_exists
 from netsift.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
@@ -44,9 +44,11 @@ PARTITIONED_STAGES = {"serve": C.LABEL}
 
 @dataclass(frozen=True)
 class StageStore:
-    """Folder of stored stage tables."""
+    """Folder of stored stage tables. With ``observed``, rows and NULL cells of
+    each table are counted while it is written."""
 
     root: str
+    observed: dict[str, dict] | None = None
 
     def attempt_dir(self, stage: str, attempt: str) -> str:
         return f"{self.root}/{stage}/{attempt}"
@@ -84,6 +86,11 @@ class StageStore:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         source = self.source(spark, stage)
         path = self.attempt_dir(stage, attempt)
+        columns = len(df.columns)
+        if self.observed is not None:
+            seen = Observation(f"{stage}-{attempt}")
+            nulls = F.sum(sum((F.col(f"`{c}`").isNull().cast("bigint") for c in df.columns), F.lit(0)))
+            df = df.observe(seen, F.count(F.lit(1)).alias("rows"), nulls.alias("nulls"))
         try:
             by = PARTITIONED_STAGES.get(stage)
             write_parquet(df, path, [by] if by else None)
@@ -93,6 +100,8 @@ class StageStore:
             raise StageError(f"writing stage {stage} failed: {exc}") from exc
         if check is not None:
             check(self._table(spark, stage, path))
+        if self.observed is not None:
+            self.observed[stage] = {"columns": columns, **seen.get}
         fs, jmarker = _fs(spark, f"{self.root}/_complete/{stage}/{attempt}.{source}")
         fs.create(jmarker, False).close()
         return path
@@ -116,7 +125,9 @@ class StageStore:
 
 
 def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataFrame | None,
-               captures: DataFrame | None) -> None:
+               captures: DataFrame | None) -> int:
+    """Run one stage; returns how many rows it left out for a NULL."""
+    excluded = 0
     if stage == "merge":
         store.write(spark, "merge", stages.merge_landed(landed, captures))
     elif stage == "clean":
@@ -143,8 +154,10 @@ def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataF
             enforce(not bad, f"served columns {bad} are not model-ready", raise_on_failure=True)
 
         store.write(spark, "serve", table, check=check)
+        excluded = served.excluded_null_rows
     else:
         raise ValueError(f"unknown stage {stage!r}")
+    return excluded
 
 
 def run_transformation(spark: SparkSession, landed: DataFrame, captures: DataFrame, root: str,
@@ -190,3 +203,35 @@ def resume_transformation(spark: SparkSession, root: str, start: str | None = No
         for stage in C.STAGES[i:]:
             _run_stage(spark, store, stage, landed, captures)
     return store.read(spark, "serve")
+
+
+RUN_REPORT = (
+    "position int, stage string, rows_in bigint, rows_out bigint, columns_in int, columns_out int, "
+    "null_values bigint, duplicates bigint, excluded bigint, seconds double"
+)
+
+
+def report_run(spark: SparkSession, landed: DataFrame, captures: DataFrame, root: str, history: str) -> DataFrame:
+    """Run every stage and report what each read, stored, lost and took.
+
+    The report is returned and appended to the run history in folder
+    ``history``, where :func:`run_history` finds it.
+    """
+    store, report = StageStore(root.rstrip("/"), {}), []
+    rows, columns = landed.count(), len(landed.columns)
+    for position, stage in enumerate(C.STAGES, 1):
+        start = time.monotonic()
+        for_null = _run_stage(spark, store, stage, landed, captures)
+        seconds, out = time.monotonic() - start, store.observed[stage]
+        lost = rows - out["rows"]
+        duplicates = lost - for_null if stage == "serve" else 0
+        report.append((position, stage, rows, out["rows"], columns, out["columns"], out["nulls"] or 0, duplicates, lost - duplicates, seconds))
+        rows, columns = out["rows"], out["columns"]
+    table = local_table(spark, report, RUN_REPORT)
+    write_parquet(table, f"{history}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    return table
+
+
+def run_history(spark: SparkSession, history: str) -> DataFrame:
+    """The reports of all runs, each with its ``run``."""
+    return spark.read.schema(f"{RUN_REPORT}, run string").parquet(history)

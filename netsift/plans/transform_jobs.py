@@ -13,12 +13,16 @@ from netsift import config as C
 from netsift.functions.addresses import octet_columns
 from netsift.functions.ports import bucket_port
 from netsift.functions.states import collapse_conn_state
+from netsift.functions.time import utc_date
 from netsift.operators import encode, profile
 from netsift.operators.columns import col, column_kind, filter_class
 from netsift.operators.history import FlagRules, fit_collapse, fit_reduction, rare_round
-from netsift.operators.prune import profile_for_pruning, prune_report
+from netsift.operators.drift import daily_drift
+from netsift.operators.prune import column_statistics, judge_statistics, profile_for_pruning, prune_report
 from netsift.plans import stages
 from netsift.session import checkpointed, local_table, work_dir
+from netsift.sources import landing
+from netsift.sources.files import store_partitioned
 from netsift.sources.tables import read_table
 
 
@@ -82,8 +86,14 @@ def engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(spark, "features")
 
 
+def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table for reports that return few rows: nothing is stored."""
+    return stages.clean_typed(typed(spark, tables_dir)).table
+
+
 def features(spark: SparkSession, tables_dir: str) -> stages.FeatureResult:
-    return stages.engineer_features(clean_connections(spark, tables_dir))
+    """The feature table with its checks and history model; nothing is stored."""
+    return stages.engineer_features(cleaned_table(spark, tables_dir))
 
 
 def serve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +106,7 @@ def serve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Role of every cleaned column: numeric or categorical, port, address."""
-    cleaned = clean_connections(spark, tables_dir)
+    cleaned = cleaned_table(spark, tables_dir)
     rows = [
         (i + 1, f.name, f.dataType.simpleString(), column_kind(f.dataType), C.PORT_MARKER in f.name, C.ADDRESS_MARKER in f.name)
         for i, f in enumerate(cleaned.schema.fields)
@@ -112,16 +122,61 @@ def prune_columns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prune_report(feats, profile_for_pruning(feats))
 
 
+def extend_pruning_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pruning verdicts after each added capture, from stored column statistics
+    of every capture; only the added capture's rows are read."""
+    rows = stages.merge_landed(landed_connections(spark, tables_dir), read_table(spark, tables_dir, "captures"), keep=("capture_id",))
+    rows = stages.type_connections(rows, [*C.TYPED_CONN_SCHEMA, ("capture_id", "bigint")]).drop(*C.METADATA_COLUMNS)
+    root, report = work_dir(spark, "pruning-profile"), []
+    rows = store_partitioned(rows, f"{root}/rows", "capture_id")
+    for capture in sorted(landing.captures_of(rows)):
+        add_to_profile(rows.where(F.col("capture_id") == capture).drop("capture_id"), capture, f"{root}/profile")
+        total, verdicts = judge_statistics(landing.read_landing(spark, f"{root}/profile"))
+        report += [(capture, v.column_name, total, v.constant, v.sentinel_heavy, v.benign_null_heavy, v.dropped) for v in verdicts]
+    return local_table(
+        spark, report,
+        "capture_id bigint, column_name string, rows bigint, constant boolean, sentinel_heavy boolean, "
+        "benign_null_heavy boolean, dropped boolean",
+    )
+
+
+def add_to_profile(typed_rows: DataFrame, capture: int, dest: str) -> None:
+    """Store the column statistics of one capture in the profile ``dest``; they
+    replace those it had there."""
+    statistics = column_statistics(typed_rows).withColumn("capture_id", F.lit(capture).cast("bigint"))
+    landing.land_table(statistics, dest, captures=[capture])
+
+
+DRIFT_FEATURES = ("idOrigPort", "idRespPort", "proto", "connState", "history")
+
+
+def daily_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's benign traffic is from that of all earlier days, per
+    feature as the detector sees it."""
+    rows = typed_stage(spark, tables_dir)
+    counted = rows.groupBy(F.col("history").alias("value")).agg(F.count("*").alias("n"))
+    benign = rows.where((F.col(C.LABEL) == C.BENIGN_CODE) & F.col("ts").isNotNull())
+    seen = fit_reduction(counted, "value", "n").apply(benign, "history", "history", C.MISSING_HISTORY).select(
+        utc_date("ts").alias("event_day"),
+        bucket_port("idOrigPort").alias("idOrigPort"),
+        bucket_port("idRespPort").alias("idRespPort"),
+        "proto",
+        collapse_conn_state(col("connState")).alias("connState"),
+        "history",
+    )
+    return daily_drift(seen, "event_day", DRIFT_FEATURES)
+
+
 def column_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct count per text column of the cleaned table, NULL a value."""
-    cleaned = clean_connections(spark, tables_dir)
+    cleaned = cleaned_table(spark, tables_dir)
     texts = [f.name for f in cleaned.schema.fields if f.dataType.simpleString() == "string"]
     return profile.distinct_counts(cleaned, texts)
 
 
 def high_cardinality_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorical columns (ports classed, addresses left out) over five labels."""
-    cleaned = clean_connections(spark, tables_dir)
+    cleaned = cleaned_table(spark, tables_dir)
     ports, addresses = stages.feature_roles(cleaned)
     bucketed = cleaned.select(*[bucket_port(col(c)).alias(c) if c in ports else col(c) for c in cleaned.columns])
     texts = [f.name for f in bucketed.schema.fields if f.dataType.simpleString() == "string" and f.name not in addresses]
@@ -225,7 +280,7 @@ def reduce_history_cardinality(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _complete_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = engineer_features(spark, tables_dir)
+    feats = features(spark, tables_dir).table
     complete = F.lit(True)
     for c in feats.columns:
         complete = complete & col(c).isNotNull()
@@ -274,7 +329,7 @@ def validate_feature_cardinality(spark: SparkSession, tables_dir: str) -> DataFr
 
 def validate_served_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input type check and served readiness check; raises on a failure."""
-    feats = engineer_features(spark, tables_dir)
+    feats = features(spark, tables_dir).table
     served = stages.serve_features(feats)
     rows = [("types_in", c, t, None, ok) for c, t, ok in served.type_check]
     ready = stages.readiness_check(served.table)
@@ -286,7 +341,7 @@ def validate_served_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def served_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served rows per class and the duplicates removed from each."""
-    served = stages.serve_features(engineer_features(spark, tables_dir))
+    served = stages.serve_features(features(spark, tables_dir).table)
     before = served.encoded.groupBy(C.LABEL).agg(F.count(F.lit(1)).alias("before_dedupe"))
     after = served.table.groupBy(C.LABEL).agg(F.count(F.lit(1)).alias("served"))
     return after.join(before, C.LABEL).select(
@@ -296,7 +351,7 @@ def served_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final history labels counted per class."""
-    feats = engineer_features(spark, tables_dir)
+    feats = features(spark, tables_dir).table
     return feats.groupBy(C.LABEL, "history").agg(F.count(F.lit(1)).alias("n"))
 
 
