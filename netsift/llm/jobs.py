@@ -52,7 +52,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, learned from two thirds of the rows."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = fold("doc_id", 3) == 1
-    model = language.fit_language(docs, docs.where(~held_out).select("doc_id", "lang"))
+    model = language.fit_language(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(docs, model).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
 

@@ -5,7 +5,7 @@ penalties, then calibrated by a temperature.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,7 +21,6 @@ SAMPLE = 4_000  # labelled documents used for fitting, at most
 EPOCHS = 3
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -103,7 +102,7 @@ class LanguageModel:
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            if not text or not self.languages or not _LETTER.search(text):
+            if not text or not self.languages or not any(map(str.isalpha, text)):
                 rows.append((UNDETERMINED, 0.0))
                 continue
             p = softmax(self.logits(text)[None] / self.temperature)[0]
@@ -111,44 +110,12 @@ class LanguageModel:
         return pd.DataFrame(rows, columns=["lang", "score"])
 
 
-def fit_language(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on ``labelled`` (doc_id, lang): ids of ``docs`` with a known language.
-
-    Document frequencies cover every text of ``docs``. The regression uses at
-    most ``sample`` documents, chosen by a hash of their id; a fifth of them
-    sets the temperature. Null languages and empty texts are ignored. Without
-    labelled documents every text is undetermined.
-    """
-    counts = _document_counts(docs)
-    idf = np.log((1 + counts[BINS]) / (1 + counts[:BINS])) + 0.1
-    shared = docs.sparkSession.sparkContext.broadcast(idf)
-
-    @F.pandas_udf("bins array<int>, weights array<float>")
-    def features(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([tf_idf(t, shared.value) for t in texts], columns=["bins", "weights"])
-
-    chosen = (
-        labelled.where("lang is not null")
-        .groupBy("doc_id")
-        .agg(F.min("lang").alias("lang"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample)
-    )
-    rows = (
-        docs.select("doc_id", "text")
-        .where("text != ''")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "lang", features("text").alias("f"))
-        .selectExpr("doc_id", "lang", "f.bins", "f.weights")
-        .toPandas()
-        .sort_values("doc_id")
-    )
-    languages = sorted(rows["lang"].unique())
-    leader = FollowTheLeader(len(languages))
-    if len(rows) == 0:
-        return LanguageModel([], idf, np.zeros((BINS, 0)))
-    x = [(np.asarray(b), np.asarray(w)) for b, w in zip(rows["bins"], rows["weights"])]
+def _fit(languages: list[str], idf: np.ndarray, rows: pd.DataFrame) -> LanguageModel:
+    """The model of a sample with columns doc_id, lang and features (bins, weights)."""
+    rows = rows.sort_values("doc_id")
+    x = list(zip(rows["bins"], rows["weights"]))
     y = rows["lang"].map(languages.index).to_numpy()
+    leader = FollowTheLeader(len(languages))
     test = np.arange(len(rows)) % 5 == 4
     rng = np.random.default_rng(11)
     for _ in range(EPOCHS):
@@ -161,6 +128,44 @@ def fit_language(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     return model
 
 
+def fit_language(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
+    """Fit on ``labelled`` (doc_id, text, lang), the texts of known language.
+
+    Nothing but these rows is learned from. Document frequencies cover all of
+    them. The regression uses at most ``sample`` documents, chosen by a hash of
+    their id, in one task; a fifth of them sets the temperature. Only the
+    finished weights reach the driver. Null languages and empty texts are
+    ignored, other columns too; of repeated ids one row is used. Without labelled
+    documents every text is undetermined.
+    """
+    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text != ''")
+    counts = _document_counts(labelled)
+    idf = np.log((1 + counts[BINS]) / (1 + counts[:BINS])) + 0.1
+    chosen = (
+        labelled.groupBy("doc_id").agg(F.min("lang").alias("lang"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    )
+    rows = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    languages = sorted(row["lang"] for row in chosen.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([], idf, np.zeros((BINS, 0)))
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = pd.DataFrame([tf_idf(text, idf) for text in batch["text"]], columns=["bins", "weights"])
+            yield pd.concat([batch[["doc_id", "lang"]].reset_index(drop=True), found], axis=1)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        given = pd.concat(list(batches), ignore_index=True).drop_duplicates("doc_id")
+        model = _fit(languages, idf, given)
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "temperature": [model.temperature]})
+
+    schema = "doc_id long, lang string, bins array<int>, weights array<float>"
+    fitted = rows.mapInPandas(features, schema).repartition(1).mapInPandas(learn, "weights binary, temperature double").first()
+    weights = np.frombuffer(fitted["weights"], np.float32).reshape(BINS, -1)
+    return LanguageModel(languages, idf, weights, fitted["temperature"])
+
+
 def language_of(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> Column:
     """Struct (lang, score) per text: the likeliest language and its probability;
     ``und`` with score 0 for texts that are null or have no letter."""

@@ -4,8 +4,10 @@ small invented rows."""
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from netsift.llm import context_tree, decontaminate, fingerprints, language, licenses, quality, urls
+from netsift.llm import context_tree, decontaminate, fingerprints, jobs, language, licenses, quality, urls
+from netsift.llm.storage import fold
 
 
 def test_benchmark_items_are_found_when_their_values_change(spark, documents, words):
@@ -52,7 +54,7 @@ def test_quality_and_language_learn_from_a_few_rows(spark, words):
     model = quality.fit_quality(docs, docs.where("doc_id < 200").select("doc_id", "quality"))
     scores = {r[0]: r[1] for r in docs.select("doc_id", quality.quality_score(docs, model)).collect()}
     assert all((scores[k] > 0.5) == bool(k % 2) for k in range(200, 300)) and 0 <= scores[900] <= 1
-    tongue = language.fit_language(docs, docs.where("doc_id < 200"))
+    tongue = language.fit_language(docs.where("doc_id < 200"))
     found = {r[0]: r[1]["lang"] for r in docs.select("doc_id", language.language_of(docs, tongue)).collect()}
     assert all(found[k] == ("ab" if k % 3 else "yz") for k in range(200, 300))
     assert found[900] == found[901] == "und"
@@ -114,3 +116,20 @@ def test_licence_notices_are_found_and_named(documents, words):
     docs = documents(texts)
     found = licenses.licence_notices(docs, licenses.fit_licences(docs)).collect()
     assert [(r["doc_id"], r["line"], r["family"]) for r in found] == [(50, 1, "MIT")]
+
+
+def test_only_learning_texts_move_language_scores(spark, data_root, tmp_path):
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
+    changed = rows.withColumn("text", F.when(fold("doc_id", 3) == 1, F.concat(F.upper("text"), F.lit(" zq zq"))).otherwise(F.col("text")))
+    scores = []
+    for name, table in (("plain", rows), ("changed", changed)):
+        table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        found = jobs.document_languages(spark, f"{tmp_path}/{name}").where("not held_out")
+        scores.append({r["doc_id"]: (r["lang_pred"], r["score"]) for r in found.collect()})
+    assert scores[0] == scores[1]
+
+
+def test_digits_and_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "abc", "en"), (2, "\u00bd \u00b2 \u2167 12 _", "en"), (3, "\u2167 a", None)], "doc_id long, text string, lang string")
+    found = docs.select(language.language_of(docs, language.fit_language(docs)).alias("p")).select("p.lang").collect()
+    assert [r["lang"] for r in found] == ["en", "und", "en"]
