@@ -27,7 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language or with an unclear one."""
-    found = language.language_of(docs, language.fit_language(docs, docs))
+    found = language.language_of(docs, language.fit_language(docs))
     return docs.where((found["lang"] != language.UNDETERMINED) & (found["score"] >= ACCEPTED_LANGUAGE))
 
 
