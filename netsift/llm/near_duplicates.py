@@ -7,13 +7,15 @@ comparison of their full shingle sets. Texts with the same shingle set are one
 class throughout, so copies never form pairs.
 
 Candidates are compared in rounds. First a document meets one partner, the
-smallest id it shares a band with, then one leader from each of its bands that
-still mix several groups; this completes large groups with few comparisons.
-Then all documents that share a band and are still in different groups are
-compared. Two kinds of pairs are left out, and neither loses a link: documents
-of one group, where a further link changes nothing, and documents that cannot
-reach the similarity because too many of their shingles occur in no other
-remaining document.
+smallest id it shares a band with, then a leader of each of its bands that still
+mix several groups; this completes large groups with few comparisons. What is left
+are mostly documents with too many edits to link with anything. To prove that
+without comparing them with their whole group, each is compared with the most
+typical document of its bands, and the shingles in which the two differ are counted.
+Two edited copies can only be similar if they share differences. Differences that
+occur in one document alone are never shared, so counts rule out nearly all pairs
+and no link is lost. Pairs within a group are left out too: a further link changes
+nothing there.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ SIMILARITY = 0.75
 LEADER_ROUNDS = 2  # rounds in which documents meet leaders only, before all the rest
 # Standard deviations that a signature's estimate may fall short by.
 SLACK = 6.0
+CLASSES = 32  # in which missing shingles are counted; a power of two
 
 SKETCH = "doc_id long, n_shingles long, set_id binary, bands array<long>, signature binary"
 
@@ -68,8 +71,8 @@ def _may_match(a: bytes, b: bytes, similarity: float) -> bool:
     return np.count_nonzero(x == y) >= (similarity - slack) * len(x)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach ``similarity``.
+def _led(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per pair (a, b) the row of b (role 1), behind one of its leader a (role 0).
 
     The partners of one ``a`` are spread over salted groups, each led by a
     copy of ``a``; rows stream by in order, so a task holds one leader's set.
@@ -79,14 +82,22 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) ->
     roles = salted.select("a", "salt", F.col("b").alias("doc_id"), F.lit(1).alias("role")).unionByName(
         salted.select("a", "salt", F.col("a").alias("doc_id"), F.lit(0).alias("role")).distinct()
     )
+    return (
+        roles.join(texts, "doc_id")
+        .repartition("a", "salt")
+        .sortWithinPartitions("a", "salt", "role")
+        .select("a", "doc_id", "role", "text", "signature")
+    )
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach ``similarity``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         leader, leader_signature = None, b""
         for batch in batches:
             links = []
-            for a, doc_id, role, text, signature in zip(
-                batch["a"], batch["doc_id"], batch["role"], batch["text"], batch["signature"]
-            ):
+            for a, doc_id, role, text, signature in batch.itertuples(index=False, name=None):
                 if role == 0:
                     leader, leader_signature = shingle_set(text, size), signature
                 elif _may_match(leader_signature, signature, similarity):
@@ -94,13 +105,29 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) ->
                         links.append((a, doc_id))
             yield pd.DataFrame(links, columns=["a", "b"])
 
-    return (
-        roles.join(texts, "doc_id")
-        .repartition("a", "salt")
-        .sortWithinPartitions("a", "salt", "role")
-        .select("a", "doc_id", "role", "text", "signature")
-        .mapInPandas(run, "a long, b long")
-    )
+    return _led(pairs, texts).mapInPandas(run, "a long, b long")
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Per pair (a, b): how many shingles only b has (added), and those only a
+    has, counted in :data:`CLASSES` classes by their hash (missing)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        leader = None
+        for batch in batches:
+            rows = []
+            for a, doc_id, role, text, _ in batch.itertuples(index=False, name=None):
+                shingles = shingle_set(text, size)
+                if role == 0:
+                    leader = shingles
+                else:
+                    lost = np.setdiff1d(leader, shingles, assume_unique=True)
+                    missing = np.bincount(lost.view(np.int64) & (CLASSES - 1), minlength=CLASSES)
+                    rows.append((a, doc_id, len(shingles) - len(leader) + len(lost), missing))
+            yield pd.DataFrame(rows, columns=["a", "b", "added", "missing"])
+
+    found = _led(pairs, texts).mapInPandas(run, "a long, b long, added long, missing array<int>")
+    return found.withColumn("gap", F.col("added") + F.aggregate("missing", F.lit(0), lambda n, k: n + k))
 
 
 def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -126,23 +153,40 @@ def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
     return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
-def _other_pairs(mixed: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
+def _typical(mixed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Rows of mixed bands with sizes and their band's most typical document,
+    that with the smallest share of shingles of its own (``lead``, ``lead_n``)."""
+    sized = mixed.select("band", "doc_id").join(sizes, "doc_id")
+    order = F.struct((F.col("own") / F.col("n")).alias("share"), "doc_id", "n")
+    leads = sized.groupBy("band").agg(F.min(order).alias("l"))
+    return sized.join(leads.select("band", F.col("l.doc_id").alias("lead"), F.col("l.n").alias("lead_n")), "band")
+
+
+def _possible_pairs(led: DataFrame, gaps: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of different groups that share a band and can be similar.
 
-    ``sizes`` has each document's ``own`` shingles and those ``common`` with
-    others. Two sets share at most the smaller ``common``, and their union
-    holds at least the larger one and both ``own`` parts.
+    Sets of n and m shingles are similar if they differ in at most
+    ``most`` * (n + m). Both differ from their band's typical document by known
+    gaps, and from each other by the sum of these less twice the differences they
+    share. They share at most the smaller number of missing shingles in every class,
+    and of added shingles the smaller number of those that are not ``own``. One of
+    the two, the stray, is not similar to the typical document, as they would be in
+    one group otherwise. Put into the bound, this leaves a condition on the other
+    one alone.
     """
-    sized = mixed.join(sizes, "doc_id").where(F.col("common") >= similarity * (F.col("common") + F.col("own")))
-    a, b = sized.alias("a"), sized.alias("b")
-    return a.join(
-        b,
-        F.expr("a.band = b.band and a.doc_id < b.doc_id and a.component != b.component")
-        & (
-            F.least("a.common", "b.common")
-            >= similarity * (F.greatest("a.common", "b.common") + F.col("a.own") + F.col("b.own"))
-        ),
-    ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    most, slack = (1 - similarity) / (1 + similarity), 1e-6
+    known = led.join(gaps, (led["lead"] == gaps["a"]) & (led["doc_id"] == gaps["b"])).drop("a", "b")
+    known = known.join(groups, known["doc_id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "doc_id"))
+    strays = known.where(F.col("gap") > most * (F.col("n") + F.col("lead_n")) - slack)
+    others = known.where(2 * F.col("own") - F.col("gap") < most * (F.col("n") - F.col("lead_n")) + slack)
+    x, y = strays.alias("x"), others.alias("y")
+    missing = F.aggregate(F.zip_with("x.missing", "y.missing", lambda a, b: F.least(a, b)), F.lit(0), lambda n, k: n + k)
+    shared = missing + F.least(F.expr("x.added - x.own"), F.expr("y.added - y.own"))
+    return x.join(
+        y,
+        F.expr("x.band = y.band and x.component != y.component")
+        & (F.expr("x.gap + y.gap") - 2 * shared <= most * F.expr("x.n + y.n") + slack),
+    ).select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b")).distinct()
 
 
 def near_duplicate_groups(
@@ -187,11 +231,17 @@ def near_duplicate_groups(
 
     mixed = stored(_mixed_bands(members, groups), "mixed-bands")
     own = _own_shingles(texts.join(mixed.select("doc_id").distinct(), "doc_id"), size)
-    sizes = sketches.select("doc_id", "n_shingles").join(own, "doc_id", "left").select(
-        "doc_id", F.coalesce("own", F.lit(0)).alias("own"), (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common")
+    sizes = sketches.select("doc_id", F.col("n_shingles").alias("n")).join(own, "doc_id", "left").fillna(0, ["own"])
+    led = stored(_typical(mixed, sizes), "led-bands")
+    met = led.where("doc_id != lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
+    gaps = stored(_differences(met, texts, size), "differences")
+    n = led.select("lead", "doc_id", "n", "lead_n").distinct()
+    near = gaps.join(n, (gaps["a"] == n["lead"]) & (gaps["b"] == n["doc_id"])).where(
+        (F.col("n") + F.col("lead_n") - F.col("gap")) / (F.col("n") + F.col("lead_n") + F.col("gap")) >= similarity
     )
-    rest = _other_pairs(mixed, sizes, similarity)
-    more = stored(_linked(stored(rest, "other-pairs"), texts, size, similarity), "other-links")
+    links = links.unionByName(near.select("a", "b"))
+    rest = stored(_possible_pairs(led, gaps, connected_components(links), similarity), "other-pairs")
+    more = stored(_linked(rest, texts, size, similarity), "other-links")
     groups = connected_components(links.unionByName(more))
 
     named = classes.join(groups, classes["first_id"] == groups["node"], "left").select(
