@@ -7,7 +7,8 @@ hashed and joined between the documents and the benchmark. Windows of one
 document and item that lie on the same offset or on neighbouring ones, as after
 an added word, form a match if they cover enough of the item and the changed
 values are consistent: one value of the item always stands for one value of
-the document.
+the document. A window needs a few different words of its own to be told by its
+template; lists of numbers and the like match by their values only.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netsift.llm.storage import summed_array
 from netsift.llm.words import mix, run_hashes, shingle_sequence
 
 WINDOW = 8  # template words per window
 SHORTEST = 5  # items with fewer words are not searched for
 COVERAGE = 0.5  # share of an item's windows that a document must hold
-# A window filter of this many bits goes to every task; its size is fixed, and
-# a larger benchmark only lets more windows through to the join.
+LITERALS = 3  # different words beside placeholders that a window needs to match by template
+# Two filters of this many bits go to every task: windows and common words of the
+# benchmark. Their size is fixed. A larger benchmark only lets more windows through to
+# the join, and more capitalised words count as ordinary ones.
 FILTER_BITS = 1 << 22
 
 UNITS = (
@@ -83,12 +87,29 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+_LOWER_WORD = re.compile("(?<![A-Za-z0-9\x80-\U0010ffff])[a-z][a-z0-9\x80-\U0010ffff]+")
+
+
 def _common_words(benchmark: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that the benchmark writes in lower case. A
-    capital at the start of a sentence does not make a name of these."""
-    words = F.explode(F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9\\x{80}-\\x{10FFFF}])([a-z][a-z0-9\\x{80}-\\x{10FFFF}]+)"), F.lit(1)))
-    found = benchmark.select(words.alias("word")).distinct().toArrow()["word"].to_pylist()
-    return np.sort(np.concatenate([np.zeros(0, np.uint64), *map(_hash_word, map(_lower, found))]))
+    """Filter of the words that the benchmark writes in lower case. A capital at
+    the start of a sentence does not make a name of these."""
+
+    def add(total: np.ndarray, batch: pd.DataFrame) -> None:
+        for word in {w for text in batch["text"] if text for w in _LOWER_WORD.findall(text)}:
+            total[_hash_word(_lower(word)) % np.uint64(FILTER_BITS)] = 1
+
+    return summed_array(benchmark.select("text"), FILTER_BITS, add) > 0
+
+
+def _window_hashes(template: np.ndarray, words: np.ndarray, kinds: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words: of its template, or of the words
+    themselves where it has too few different literal words."""
+    runs = np.sort(np.lib.stride_tricks.sliding_window_view(template, size), axis=1)
+    literals = 1 + np.count_nonzero(runs[:, 1:] != runs[:, :-1], axis=1)
+    for kind in (NUMBER, UNIT, NAME):
+        held = np.concatenate([[0], np.cumsum(kinds == kind)])
+        literals -= held[size:] > held[:-size]
+    return np.where(literals < LITERALS, shingle_sequence(words, size), shingle_sequence(template, size))
 
 
 def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -98,7 +119,7 @@ def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np
     Words are runs of letters and digits, compared in lower case; a point or
     comma between digits belongs to the number. A name is a capitalised word
     inside a sentence, or one that opens a sentence and is not in ``common``
-    (sorted hashes); a unit is a unit word that follows a number.
+    (a filter of hashes); a unit is a unit word that follows a number.
     """
     text = text or ""
     folded = np.frombuffer(_lower(text).encode("utf-8"), np.uint8)
@@ -121,7 +142,7 @@ def template_words(text: str | None, common: np.ndarray) -> tuple[np.ndarray, np
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
     second = data[np.minimum(starts + 1, len(data) - 1)]
     capital = _UPPER[data[starts]] & (ends - starts > 1) & ~_UPPER[second]
-    kinds[capital & ~(opens & _among(words, common))] = NAME
+    kinds[capital & ~(opens & common[words % np.uint64(FILTER_BITS)])] = NAME
     kinds[digit[starts]] = NUMBER
     after = np.concatenate([[False], kinds[:-1] == NUMBER])
     kinds[_among(words, _UNIT_HASHES) & after] = UNIT
@@ -200,10 +221,11 @@ def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.
                     size = abs(kind)
                     if not SHORTEST <= size <= len(words):
                         continue
-                    windows = shingle_sequence(template, size)
-                    found = np.arange(len(windows))
+                    windows = _window_hashes(template, words, kinds, size)
+                    # In a run of equal windows, as of one repeated word, the first stands for all.
+                    found = np.flatnonzero(np.concatenate([[True], windows[1:] != windows[:-1]]) | (passes is None))
                     if passes is not None:
-                        found = found[passes[windows % np.uint64(FILTER_BITS)]]
+                        found = found[passes[windows[found] % np.uint64(FILTER_BITS)]]
                     for k in found.tolist():
                         slots = words[k : k + size][kinds[k : k + size] > 0].view(np.int64)
                         rows.append((key, kind, windows[k].astype(np.int64), k, slots, len(windows)))
@@ -215,7 +237,7 @@ def _windows(df: DataFrame, id_column: str, sizes: list[int] | None, passes: np.
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The benchmark items that documents hold: doc_id, item_id, coverage
-(share of the item found) and changed (whether numbers, names or
+    (share of the item found) and changed (whether numbers, names or
     units differ), one row per document and item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
@@ -225,10 +247,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     """
     common = _common_words(benchmark)
     items = _windows(benchmark, "item_id", None, None, common).distinct()
-    bits = items.select("size", F.pmod("window", F.lit(FILTER_BITS)).alias("bit")).distinct().collect()
-    passes = np.zeros(FILTER_BITS, bool)
-    passes[[r["bit"] for r in bits]] = True
-    sizes = sorted({r["size"] for r in bits})
+
+    def add(total: np.ndarray, batch: pd.DataFrame) -> None:
+        total[batch["window"].to_numpy().view(np.uint64) % np.uint64(FILTER_BITS)] = 1
+
+    passes = summed_array(items.select("window"), FILTER_BITS, add) > 0
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
     found = _windows(docs, "doc_id", sizes, passes, common)
     items = items.select(
         "size", "window", F.col("key").alias("item_id"), F.col("position").alias("item_position"),

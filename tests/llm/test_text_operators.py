@@ -133,3 +133,20 @@ def test_digits_and_signs_are_no_letters(spark):
     docs = spark.createDataFrame([(1, "abc", "en"), (2, "\u00bd \u00b2 \u2167 12 _", "en"), (3, "\u2167 a", None)], "doc_id long, text string, lang string")
     found = docs.select(language.language_of(docs, language.fit_language(docs)).alias("p")).select("p.lang").collect()
     assert [r["lang"] for r in found] == ["en", "und", "en"]
+
+
+def test_lists_of_numbers_match_by_value_only(spark, documents):
+    rng = np.random.default_rng(5)
+    listed = lambda values: " ".join(map(str, values))
+    powers = listed(2**k for k in range(30))
+    texts = {1: listed(rng.integers(0, 10**6, 8000)), 2: listed(rng.integers(0, 10**6, 300)), 3: f"so {powers} end", 4: "na " * 9000}
+    items = [(k, listed(rng.integers(0, 10**6, 40))) for k in range(5)] + [(8, powers), (9, "na " * 40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.benchmark_matches(documents(texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found) == [(3, 8, False), (4, 9, False)]
+
+
+def test_empty_tables_match_nothing(spark, documents):
+    none = spark.createDataFrame([], "item_id long, text string, doc_id long")
+    assert decontaminate.benchmark_matches(documents({1: "a b c d e f g"}), none).collect() == []
+    assert decontaminate.benchmark_matches(none, documents({1: "a b c d e f g"}).withColumnRenamed("doc_id", "item_id")).collect() == []
