@@ -1,7 +1,8 @@
 """From raw documents to training sequences, stage by stage.
 
-Each stage takes the documents that the one before it kept. Stages are stored,
-so a stage can be run again on its own.
+Each stage takes the documents that the one before it kept; its result is
+stored before the next one starts. Null texts count as empty and are dropped by
+the language stage. Repeated texts are near copies of each other.
 """
 
 from __future__ import annotations
