@@ -23,3 +23,11 @@ def upsert_latest(target: DataFrame | None, deliveries: DataFrame, key: str, ord
         F.max_by(F.struct(*[col(c) for c in cols]), col(order)).alias("_row")
     )
     return latest.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+
+
+def first_arrivals(deliveries: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per ``key``: the version with the smallest ``order``, so that
+    records delivered again change nothing."""
+    cols = deliveries.columns
+    first = deliveries.groupBy(col(key).alias("_key")).agg(F.min_by(F.struct(*[col(c) for c in cols]), col(order)).alias("_row"))
+    return first.select(*[F.col("_row").getField(c).alias(c) for c in cols])

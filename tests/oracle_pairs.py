@@ -4,7 +4,7 @@ Each SQL file in ``netsift/plans/sql`` states in DuckDB what a job returns,
 over views named as the tables.
 """
 
-from netsift.plans import detect_jobs, ingest_jobs, iiot_jobs, pipeline_jobs, transform_jobs
+from netsift.plans import detect_jobs, ingest_jobs, iiot_jobs, live_jobs, pipeline_jobs, transform_jobs
 from netsift.streaming import jobs as streaming_jobs
 
 PAIRS = {
@@ -49,7 +49,7 @@ PAIRS = {
     "history_final_labels": [transform_jobs.reduce_history_cardinality],
 }
 
-TABLES = ("conn_raw", "conn_log_lines", "log_deliveries", "iiot_records", "captures", "history_flags")
+TABLES = ("conn_raw", "conn_log_lines", "log_deliveries", "iiot_records", "captures", "history_flags", "live_conn")
 
 PAIRS.update({
     "cleaned_connections": [transform_jobs.clean_connections],
@@ -103,3 +103,8 @@ PAIRS.update({
     "last_delivered_records": [ingest_jobs.refresh_log_landing],
     "daily_loads": [ingest_jobs.load_daily_deliveries],
 })
+
+PAIRS.update({
+    "regular_contacts": [live_jobs.find_beacons],
+    "devices_by_shared_server": [live_jobs.group_controlled_devices],
+})
