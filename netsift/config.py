@@ -48,6 +48,10 @@ TYPED_CONN_SCHEMA = (
     ("label", "int"),
 )
 
+# The same with byte and packet counts above 2,147,483,647 kept.
+COUNT_COLUMNS = ("origBytes", "respBytes", "missedBytes", "origPkts", "origIpBytes", "respPkts", "respIpBytes")
+WIDE_CONN_SCHEMA = tuple((name, "bigint" if name in COUNT_COLUMNS else kind) for name, kind in TYPED_CONN_SCHEMA)
+
 # Row metadata that cleaning sets aside from the features.
 METADATA_COLUMNS = ("ts", "uid")
 

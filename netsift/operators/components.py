@@ -15,6 +15,12 @@ def _with_least(links: DataFrame, total: int) -> DataFrame:
     return join_groups(links, nodes, "node", "n", total)
 
 
+def _summary(links: DataFrame) -> tuple:
+    """Number of links and two sums of their hashes, equal only for equal links."""
+    hashes = [F.xxhash64(F.lit(seed), "node", "other") for seed in (1, 2)]
+    return tuple(links.agg(F.count("*"), *[F.bit_xor(h) for h in hashes]).first())
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """(node, group) for every node of ``links`` (node, other); the group is its smallest node.
 
@@ -27,10 +33,11 @@ def linked_groups(links: DataFrame) -> DataFrame:
     own = links.select("node", F.col("node").alias("other")).unionByName(links.select(F.col("other").alias("node"), "other"))
     down = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     now = checkpointed(down.unionByName(own).distinct())
+    seen = _summary(now)
     while True:
         # Every node keeps a link to itself, so the smallest may be the node.
         both = now.unionByName(now.where("node != other").select(F.col("other").alias("node"), F.col("node").alias("other")))
-        larger = _with_least(both, 2 * now.count()).where("other >= node")
+        larger = _with_least(both, 2 * seen[0]).where("other >= node")
         tied = larger.select(F.col("other").alias("node"), F.col("least").alias("other"))
         tied = checkpointed(tied.unionByName(now.where("node = other")).distinct())
         smaller = _with_least(tied, tied.count())
@@ -38,6 +45,6 @@ def linked_groups(links: DataFrame) -> DataFrame:
         after = checkpointed(
             moved.unionByName(smaller.select("node", F.col("least").alias("other"))).unionByName(now.where("node = other")).distinct()
         )
-        if after.count() == now.count() and after.exceptAll(now).isEmpty():
-            return after.groupBy("node").agg(F.min("other").alias("group"))
-        now = after
+        before, seen, now = seen, _summary(after), after
+        if seen == before:
+            return now.groupBy("node").agg(F.min("other").alias("group"))

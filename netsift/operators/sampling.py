@@ -50,12 +50,12 @@ class SampleSizeError(RuntimeError):
 
 
 def detector_sets(served: DataFrame, seed: int = 7, label: str = "label", benign=0, families=(1, 2),
-                  train_fraction: float = 0.8, mix_ratio: int = 10) -> DataFrame:
+                  train_fraction: float = 0.8, mix_ratio: int | None = 10) -> DataFrame:
     """All detector sets in one table with a leading ``set`` column.
 
     'train': floor(train_fraction * B) of the B benign rows; 'holdout': the
     other benign rows; 'train_mixed': train plus floor(|train| / mix_ratio)
-    rows of the first family; 'test_<f>': holdout plus |holdout| rows of
+    rows of the first family (none if it is None); 'test_<f>': holdout plus |holdout| rows of
     family f that are not in train_mixed. Sizes are exact; too few rows of a
     family raise.
 
@@ -70,7 +70,7 @@ def detector_sets(served: DataFrame, seed: int = 7, label: str = "label", benign
         """Rows of train, of holdout, and malicious rows mixed into training."""
         b = sizes.get(benign, 0)
         n_train = int(b * train_fraction)
-        return n_train, b - n_train, n_train // mix_ratio
+        return n_train, b - n_train, n_train // mix_ratio if mix_ratio else 0
 
     def needed(sizes: dict) -> dict:
         _, n_hold, n_mix = shares(sizes)

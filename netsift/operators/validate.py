@@ -10,7 +10,6 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from netsift.operators.profile import missing_expr
 
@@ -64,13 +63,14 @@ def model_ready_metrics(df: DataFrame) -> DataFrame:
     return df.agg(*[F.count_if(missing_expr(df, c)).alias(c) for c in df.columns])
 
 
-def check_model_ready(df: DataFrame, missing: dict | None = None) -> list[tuple]:
-    """Rows (column_name, data_type, n_missing, passed): every column int and
-    without NULL or NaN. ``missing`` may hold counts already observed."""
+def check_model_ready(df: DataFrame, missing: dict | None = None, allowed=("int",)) -> list[tuple]:
+    """Rows (column_name, data_type, n_missing, passed): every column of an
+    ``allowed`` type and without NULL or NaN. ``missing`` may hold counts already
+    observed."""
     if missing is None:
         missing = model_ready_metrics(df).first().asDict()
     return [
         (f.name, f.dataType.simpleString(), int(missing[f.name]),
-         isinstance(f.dataType, T.IntegerType) and int(missing[f.name]) == 0)
+         f.dataType.simpleString() in allowed and int(missing[f.name]) == 0)
         for f in df.schema.fields
     ]

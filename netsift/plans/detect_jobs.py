@@ -4,29 +4,32 @@ evaluation, over a folder of tables."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsift import config as C
+from netsift.functions.time import utc_date
 from netsift.models.isolation_forest import fit_isolation_forest
 from netsift.models.one_class_svm import fit_one_class_svm
 from netsift.operators.metrics import classification_report as report_of
 from netsift.operators.metrics import confusion_matrix as matrix_of
 from netsift.operators.ranking import global_rank
 from netsift.operators.sampling import SampleSizeError, detector_sets, seeded_rank
-from netsift.plans import stages
-from netsift.plans.fitted import Detector, fit_detector
+from netsift.plans import pipeline, stages
+from netsift.plans.fitted import Detector, fit_detector, fit_transformation
 from netsift.plans.ingest_jobs import refresh_log_landing
 from netsift.plans.transform_jobs import merged, serve_features
-from netsift.session import checkpointed, work_dir
-from netsift.sources.files import write_parquet
+from netsift.session import checkpointed, local_table, work_dir
+from netsift.sources.files import store_partitioned, write_parquet
 from netsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 SEED = 7
 TEST_SETS = ("test_1", "test_2")
+FITS_AT_ONCE = 4  # detectors fitted side by side; each fit is a chain of small jobs
 
 
 def build_detector_sets(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -298,3 +301,82 @@ def compare_training_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
         matrix = matrix_of(forest.predict(tests, ("set", "truth")), by=["set"])
         reports.append(report_of(matrix, by=["set"]).select(F.lit(training).alias("training"), F.col("set").alias("test_set"), "*"))
     return reports[0].unionByName(reports[1]).drop("set")
+
+
+def backtest(judged: DataFrame, features: list[str]) -> DataFrame:
+    """Per day, how a forest fitted on the benign rows of earlier days does.
+
+    ``judged`` has event_day, the label and the features of every connection.
+    Equal rows of a day are counted first and scored once; a day is judged only
+    if an earlier one has benign rows. ``train_rows`` counts rows with equal
+    features once.
+    """
+    spark, root = judged.sparkSession, work_dir(judged.sparkSession, "backtest")
+    is_benign = F.col(C.LABEL) == C.BENIGN_CODE
+    alike = judged.groupBy("event_day", *features).agg(
+        F.count_if(is_benign).alias("benign"), F.count_if(~is_benign).alias("malicious")
+    )
+    alike = store_partitioned(alike, f"{root}/days", "event_day")
+    first_seen = alike.where("benign > 0").groupBy(*features).agg(F.min("event_day").alias("first_day"))
+    known = store_partitioned(first_seen, f"{root}/benign", "first_day")
+    new_rows = dict(tuple(r) for r in known.groupBy("first_day").count().collect())
+    days = sorted(r[0] for r in alike.select("event_day").distinct().collect())
+    rows_before = {day: sum(n for first, n in new_rows.items() if first < day) for day in days}
+
+    def judge(day) -> tuple:
+        forest = fit_isolation_forest(known.where(F.col("first_day") < day), features, contamination=0.1)
+        verdicts = forest.predict(alike.where(F.col("event_day") == day), ("benign", "malicious"))
+        is_flagged = F.col("prediction") == -1
+        benign, malicious, alarms, found = verdicts.agg(
+            F.sum("benign"), F.sum("malicious"),
+            F.sum(F.when(is_flagged, F.col("benign")).otherwise(0)), F.sum(F.when(is_flagged, F.col("malicious")).otherwise(0)),
+        ).first()
+        return day, rows_before[day], benign, malicious, found / malicious if malicious else None, alarms / benign if benign else None
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        report = list(pool.map(judge, [day for day in days if rows_before[day]]))
+    return local_table(
+        spark, report,
+        "event_day date, train_rows bigint, benign bigint, malicious bigint, recall double, false_alarm_rate double",
+    )
+
+
+def backtest_detector_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the detector would have done in daily use: each day it is fitted on
+    earlier benign traffic only and judges that day's connections."""
+    records = merged(spark, tables_dir)
+    encoded = fit_transformation(records).encode(records, ("ts",))
+    dated = encoded.withColumn("event_day", utc_date("ts")).where("event_day is not null").drop("ts")
+    return backtest(dated, [c for c in dated.columns if c not in (C.LABEL, "event_day")])
+
+
+def whole_process(landed: DataFrame, captures: DataFrame, root: str) -> DataFrame:
+    """Transform all landed records, fit the detector and report its quality on
+    one balanced test set per malware family.
+
+    Byte and packet counts have 64 bits. The stage tables, the test sets and the
+    model are stored under ``root``. A stage that fails, a served column that is
+    no integer, and a family with too few rows raise.
+    """
+    spark = landed.sparkSession
+    served = pipeline.run_transformation(spark, landed, captures, f"{root}/stages", schema=C.WIDE_CONN_SCHEMA)
+    families = sorted(r[0] for r in served.select(C.LABEL).where(F.col(C.LABEL) != C.BENIGN_CODE).distinct().collect())
+    sets = detector_sets(served, SEED, families=families, mix_ratio=None).where("set != 'train_mixed'")
+    sets = store_partitioned(sets, f"{root}/sets", "set")
+    forest = fit_isolation_forest(sets.where("set = 'train'"), _features(served.columns), contamination=0.1)
+    forest.save(spark, f"{root}/model")
+    family = F.substring("set", len("test_") + 1, 10).cast("int").alias("family")
+    tests = sets.where(F.col("set").startswith("test_")).withColumn("truth", truth_of())
+    verdicts = forest.predict(tests, ("set", "truth"))
+    report = report_of(matrix_of(verdicts, by=["set"]), by=["set"]).select(family, "metric", "precision", "recall", "f1", "support")
+    write_parquet(report, f"{root}/report")
+    return spark.read.schema(report.schema).parquet(f"{root}/report")
+
+
+def run_whole_process(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entire process after new captures came in: land the log files, join
+    their records to the landed ones, transform, train and report per family."""
+    columns = [*C.RAW_CONN_COLUMNS, "capture_id"]
+    landed = read_table(spark, tables_dir, "conn_raw", spread_scan=True).select(*columns)
+    landed = landed.unionByName(refresh_log_landing(spark, tables_dir).select(*columns))
+    return whole_process(landed, read_table(spark, tables_dir, "captures"), work_dir(spark, "whole-process"))

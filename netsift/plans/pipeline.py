@@ -45,10 +45,11 @@ PARTITIONED_STAGES = {"serve": C.LABEL}
 @dataclass(frozen=True)
 class StageStore:
     """Folder of stored stage tables. With ``observed``, rows and NULL cells of
-    each table are counted while it is written."""
+    each table are counted while it is written. ``schema`` types the records."""
 
     root: str
     observed: dict[str, dict] | None = None
+    schema: tuple = C.TYPED_CONN_SCHEMA
 
     def attempt_dir(self, stage: str, attempt: str) -> str:
         return f"{self.root}/{stage}/{attempt}"
@@ -133,7 +134,7 @@ def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataF
     elif stage == "clean":
         # The profile, the cleaned table and the metadata table all read the
         # typed rows: parse the text once for the three of them.
-        typed = stages.type_connections(store.read(spark, "merge")).persist(StorageLevel.MEMORY_AND_DISK)
+        typed = stages.type_connections(store.read(spark, "merge"), store.schema).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             result = stages.clean_typed(typed)
             store.write(spark, "clean", result.table, {"metadata": result.metadata, "pruning": result.report})
@@ -143,14 +144,15 @@ def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataF
         result = stages.engineer_features(store.read(spark, "clean"))
         store.write(spark, "features", result.table)
     elif stage == "serve":
-        served = stages.serve_features(store.read(spark, "features"))
+        integers = tuple({kind for _, kind in store.schema} & {"int", "bigint"})
+        served = stages.serve_features(store.read(spark, "features"), allowed=("string", *integers))
         # Missing values of the served columns are counted while the table is
         # written, so the readiness check needs no second pass.
         ready = Observation("serve_output")
         table = served.table.observe(ready, *[F.count_if(missing_expr(served.table, c)).alias(c) for c in served.table.columns])
 
         def check(_: DataFrame) -> None:
-            bad = [r[0] for r in check_model_ready(served.table, ready.get) if not r[-1]]
+            bad = [r[0] for r in check_model_ready(served.table, ready.get, integers) if not r[-1]]
             enforce(not bad, f"served columns {bad} are not model-ready", raise_on_failure=True)
 
         store.write(spark, "serve", table, check=check)
@@ -161,14 +163,14 @@ def _run_stage(spark: SparkSession, store: StageStore, stage: str, landed: DataF
 
 
 def run_transformation(spark: SparkSession, landed: DataFrame, captures: DataFrame, root: str,
-                       stop_after: str | None = None) -> DataFrame | None:
+                       stop_after: str | None = None, schema=C.TYPED_CONN_SCHEMA) -> DataFrame | None:
     """Run every stage from the landed records, storing each stage table.
 
     ``stop_after`` ends the run after that stage (the remaining stages can be
-    run with :func:`resume_transformation`). Returns the served table, or
-    None when stopped early.
+    run with :func:`resume_transformation`). ``schema`` types the records. Returns
+    the served table, or None when stopped early.
     """
-    store = StageStore(root.rstrip("/"))
+    store = StageStore(root.rstrip("/"), schema=schema)
     for stage in C.STAGES:
         _run_stage(spark, store, stage, landed, captures)
         if stage == stop_after:

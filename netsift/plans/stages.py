@@ -242,12 +242,12 @@ class ServeResult:
 
 def served_layout(features: DataFrame, label: str = C.LABEL):
     """(integer columns in served order, text columns to encode)."""
-    ints = [f.name for f in features.schema.fields if f.dataType.simpleString() == "int" and f.name != label]
+    ints = [f.name for f in features.schema.fields if f.dataType.simpleString() in ("int", "bigint") and f.name != label]
     texts = [f.name for f in features.schema.fields if f.dataType.simpleString() == "string"]
     return [label] + ints, texts
 
 
-def serve_features(features: DataFrame, dedupe: bool = True) -> ServeResult:
+def serve_features(features: DataFrame, dedupe: bool = True, allowed=C.ENCODABLE_TYPES) -> ServeResult:
     """Encode every text column as integer indicators and remove duplicates.
 
     Rows with a NULL in any column are excluded; they are counted by the
@@ -255,9 +255,9 @@ def serve_features(features: DataFrame, dedupe: bool = True) -> ServeResult:
     from all remaining rows before duplicates are removed. Types are checked
     first (raises).
     """
-    type_check = check_types(features, C.ENCODABLE_TYPES)
+    type_check = check_types(features, allowed)
     bad = [c for c, _, ok in type_check if not ok]
-    enforce(not bad, f"columns {bad} are neither text nor int", raise_on_failure=True)
+    enforce(not bad, f"columns {bad} have none of the types {allowed}", raise_on_failure=True)
     ints, texts = served_layout(features)
     complete = F.lit(True)
     for c in features.columns:
