@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from netsift import config as C
 from netsift.functions.parse import strict_double
-from netsift.functions.time import epoch_seconds, utc_hour_start
+from netsift.functions.time import epoch_seconds, utc_date, utc_hour_start
 from netsift.operators.columns import col
 from netsift.plans import stages
 from netsift.session import bounded_broadcast, checkpointed, work_dir
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 RECORD_COLUMNS = C.RAW_CONN_COLUMNS + ("capture_id",)
 LATE_SECONDS = 7200
+EVENT_DAY = "_event_day"  # stored with landed records, so that files of other days can be skipped
 
 
 def connection_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,13 +44,15 @@ def land_records(stream: DataFrame, dest: str, checkpoint: str, arrival: str = "
     """Append each distinct record once to the table at ``dest``.
 
     Per micro-batch: repeats collapse to one row with the earliest arrival;
-    records already landed by earlier batches are found by scanning the
-    landed table once against the batch's records (broadcast after a size
-    check; a hash of the record plus null-safe equality of every field), so
-    the landed table is never shuffled; the rest is written as the batch's
-    own attempt. Late records are never dropped.
+    records already landed by earlier batches are found by comparing the
+    batch's records (broadcast after a size check; a hash of the record plus
+    null-safe equality of every field) with the landed ones of the same days,
+    so the landed table is never shuffled and files of other days are skipped;
+    the rest is written as the batch's own attempt. Late records are never
+    dropped.
     """
     record_cols = list(record_cols)
+    event_day = utc_date(strict_double("ts"))
 
     def same_record(left: str, right: str):
         """Join condition between columns prefixed ``left`` and ``right``."""
@@ -64,11 +67,14 @@ def land_records(stream: DataFrame, dest: str, checkpoint: str, arrival: str = "
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.groupBy(*[col(c) for c in record_cols]).agg(F.min(col(arrival)).alias("first_arrived_at"))
-        fresh = fresh.withColumn("_key", F.xxhash64(*[col(c) for c in record_cols])).persist()
+        fresh = fresh.withColumn("_key", F.xxhash64(*[col(c) for c in record_cols])).withColumn(EVENT_DAY, event_day).persist()
         kept = [fresh]
         try:
             if has_batches(spark, dest, before=batch_id):
-                prior = prefixed(read_batches(spark, dest, before=batch_id), "p_")
+                first, last, undated = fresh.agg(F.min(EVENT_DAY), F.max(EVENT_DAY), F.count_if(F.col(EVENT_DAY).isNull())).first()
+                same_days = F.col(EVENT_DAY).between(first, last)
+                same_days = same_days | F.col(EVENT_DAY).isNull() if undated else same_days
+                prior = prefixed(read_batches(spark, dest, before=batch_id).where(same_days), "p_")
                 seen = prior.join(bounded_broadcast(prefixed(fresh, "f_")), same_record("p_", "f_"), "left_semi")
                 seen = seen.persist()
                 kept.append(seen)

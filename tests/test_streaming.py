@@ -76,3 +76,27 @@ def test_streamed_encoding_equals_batch_encoding(spark, data_root):
     assert Counter(map(tuple, batch_rows.collect())) == Counter(map(tuple, expected.collect()))
     streamed = jobs.stream_encode_connections(spark, tables)
     assert Counter(map(tuple, streamed.select(*expected.columns).collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_a_batch_looks_for_its_own_days_only(spark, scratch_dir):
+    names = ", ".join(f"{c} string" for c in jobs.RECORD_COLUMNS[:-1])
+    schema = spark.createDataFrame([], f"{names}, capture_id long, arrived_at long").schema
+
+    def record(uid: str, ts: str | None, arrived: int) -> tuple:
+        return (ts, uid, *["-"] * (len(jobs.RECORD_COLUMNS) - 3), 1, arrived)
+
+    # Invented records: each comes again in a later batch; one has no start time.
+    batches = [
+        [record("a", "10", 1), record("b", "-", 1), record("c", "200000", 1)],
+        [record("a", "10", 2), record("d", "90000", 2)],
+        [record("b", "-", 3), record("e", None, 3)],
+        [record("e", None, 4), record("c", "200000", 4), record("d", "90000", 4), record("a", "10.0", 4)],
+    ]
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/in/part{k}")
+        stream = file_stream(spark, f"{scratch_dir}/in", "part*", schema)
+        run_to_end(jobs.land_records(stream, f"{scratch_dir}/table", f"{scratch_dir}/cp"))
+    landed = jobs.read_landed(spark, f"{scratch_dir}/table").select("uid", "ts", "first_arrived_at").collect()
+    assert sorted(map(tuple, landed), key=str) == [
+        ("a", "10", 1), ("a", "10.0", 4), ("b", "-", 1), ("c", "200000", 1), ("d", "90000", 2), ("e", None, 3)
+    ]
