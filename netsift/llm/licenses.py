@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.llm.storage import stored
@@ -40,11 +40,18 @@ NOTICES = {
         "it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GPL version 2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
     ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
@@ -78,11 +85,17 @@ SIMILARITY = 0.7  # share of a template's n-grams that a notice holds
 FALSE_FINDS = 0.001  # share of ordinary paragraphs that may pass the probability bound
 
 
+def words_of(text: str) -> Column:
+    return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, line number, text and words of every line that has words."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    words = F.array_remove(F.split(F.lower("paragraph"), "[^a-z0-9]+"), "")
-    return lines.withColumn("words", words).where(F.size("words") > 0)
+    """doc_id, line number, text and words of every line that has words, and the
+    text of the next line."""
+    lines = F.split("text", "\n")
+    pairs = docs.select("doc_id", lines.alias("paragraph"), F.slice(lines, 2, 1_000_000_000).alias("next"))
+    exploded = pairs.select("doc_id", F.posexplode(F.arrays_zip("paragraph", "next")).alias("line", "pair"))
+    return exploded.select("doc_id", "line", "pair.*").withColumn("words", words_of("paragraph")).where(F.size("words") > 0)
 
 
 def ngrams(words: Column) -> Column:
@@ -130,8 +143,9 @@ def fit_licences(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     other = paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("doc_id", ngrams(F.col("words")).alias("grams"))
     other = stored(other, "sample-paragraphs")
+    # Half a template may be a line of a wrapped notice: no example of other text.
     every = F.array(*[F.array(*map(F.lit, g)) for grams in known.values() for g in grams])
-    other = stored(other.where(~F.exists(every, lambda t: _share(t, F.col("grams")) >= SIMILARITY)), "other-paragraphs")
+    other = stored(other.where(~F.exists(every, lambda t: _share(t, F.col("grams")) >= SIMILARITY / 2)), "other-paragraphs")
 
     families = [OTHER, *sorted(NOTICES)]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
@@ -160,7 +174,10 @@ def _share(template: Column, grams: Column) -> Column:
 
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """The licence notices of all texts: doc_id, line (from 0), family,
-    probability, similarity to the family's nearest template, and paragraph.
+    probability, similarity to the family's nearest template, paragraph, and lines.
+
+    A line is judged alone and together with the next one, as notices are often
+    wrapped; the two together count (``lines`` is 2) where neither is a notice alone.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null
     and empty texts have no notice; repeated rows repeat their notices.
@@ -168,7 +185,13 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     out before the classifier.
     """
     cued = paragraphs(docs).where(F.arrays_overlap("words", F.array(*map(F.lit, model.cues))))
-    scored = model.probabilities(cued.withColumn("grams", ngrams(F.col("words"))))
+    alone = F.struct(F.lit(1).alias("lines"), "paragraph", "words")
+    both, both_words = F.concat_ws("\n", "paragraph", "next"), F.concat("words", words_of("next"))
+    wrapped = F.struct(F.lit(2).alias("lines"), both.alias("paragraph"), both_words.alias("words"))
+    # A last line, and one before a line without words, stands alone.
+    units = F.when(F.size(words_of("next")) > 0, F.array(alone, wrapped)).otherwise(F.array(alone))
+    judged = cued.select("doc_id", "line", F.inline(units))
+    scored = model.probabilities(judged.withColumn("grams", ngrams(F.col("words"))))
     best = F.array_max(F.slice("p", 2, len(model.families)))
     family = F.array(*map(F.lit, model.families))[F.array_position("p", best).cast("int") - 1]
     found = scored.where(1 - F.col("p")[0] > model.bound).withColumn("family", family).withColumn("probability", best)
@@ -176,8 +199,11 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     for name, grams in model.grams.items():
         shares = F.greatest(*[_share(F.array(*map(F.lit, g)), F.col("grams")) for g in grams])
         similarity = F.when(F.col("family") == name, shares).otherwise(similarity)
+    fewest = F.min("lines").over(Window.partitionBy("doc_id").orderBy("line").rangeBetween(0, 1))
     return (
         found.withColumn("similarity", similarity)
         .where(F.col("similarity") >= SIMILARITY)
-        .select("doc_id", "line", "family", "probability", "similarity", "paragraph")
+        .withColumn("fewest", fewest)
+        .where("lines = fewest")
+        .select("doc_id", "line", "family", "probability", "similarity", "paragraph", "lines")
     )

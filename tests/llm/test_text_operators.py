@@ -118,6 +118,23 @@ def test_licence_notices_are_found_and_named(documents, words):
     assert [(r["doc_id"], r["line"], r["family"]) for r in found] == [(50, 1, "MIT")]
 
 
+def test_wrapped_and_short_notices_are_found(documents, words):
+    header = [
+        "This library is free software; you can redistribute it and/or",
+        "modify it under the terms of the GNU Lesser General Public",
+        "License as published by the Free Software Foundation; either",
+    ]
+    permission = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that"
+    texts = {k: "\n".join(words(12, 50 * k + j) for j in range(5)) for k in range(40)}
+    texts |= {50: "\n".join([words(9, 1), *header, words(9, 2)]), 51: "// SPDX-License-Identifier: GPL-2.0-only\nint x;", 52: permission}
+    texts |= {53: f"{words(9, 3)}\nReleased under the MIT License.\n{words(9, 4)}\nLicensed under CC BY 4.0.", 54: "\n\n", 55: None}
+    docs = documents(texts)
+    found = licenses.licence_notices(docs, licenses.fit_licences(docs)).collect()
+    assert sorted((r["doc_id"], r["line"], r["family"], r["lines"]) for r in found) == [
+        (50, 2, "LGPL", 2), (51, 0, "GPL", 1), (52, 0, "ISC", 2), (53, 1, "MIT", 1), (53, 3, "CC-BY", 1)
+    ]
+
+
 def test_only_learning_texts_move_language_scores(spark, data_root, tmp_path):
     rows = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     changed = rows.withColumn("text", F.when(fold("doc_id", 3) == 1, F.concat(F.upper("text"), F.lit(" zq zq"))).otherwise(F.col("text")))
