@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from netsift.streaming import jobs
-from netsift.streaming.sinks import latest_per_key
+from netsift.streaming.sinks import batch_paths, latest_per_key
 from netsift.streaming.sources import file_stream, run_to_end
 
 
@@ -100,3 +100,18 @@ def test_a_batch_looks_for_its_own_days_only(spark, scratch_dir):
     assert sorted(map(tuple, landed), key=str) == [
         ("a", "10", 1), ("a", "10.0", 4), ("b", "-", 1), ("c", "200000", 1), ("d", "90000", 2), ("e", None, 3)
     ]
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, data_root, scratch_dir):
+    inbox = scratch_dir + "/inbox"
+    raw = deliver(spark, data_root, inbox, 3)
+
+    def batches(name: str, **limit) -> int:
+        stream = file_stream(spark, inbox, "part*", raw.schema, **limit)
+        run_to_end(jobs.updated_counts(jobs.class_counts(stream), f"{scratch_dir}/{name}", f"{scratch_dir}/cp-{name}"))
+        got = latest_per_key(spark, f"{scratch_dir}/{name}", ["capture_id", "label"], ["n"])
+        assert got.agg(F.sum("n")).first()[0] == raw.count()
+        return len(batch_paths(spark, f"{scratch_dir}/{name}"))
+
+    assert batches("together") == 1
+    assert batches("apart", max_bytes_per_trigger=1) == 3
