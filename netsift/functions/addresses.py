@@ -17,9 +17,11 @@ def mask_ipv6(c) -> Column:
 
 def octet(c, i: int) -> Column:
     """Piece ``i`` (1-based) of a masked address split on '.', as an int if it
-    is digits within 32-bit range, else NULL. No range check: '999' is 999."""
+    is digits within 32-bit range, else NULL. No range check: '999' is 999.
+    (An escaped character is split on directly; any other pattern would be
+    compiled anew for every row.)"""
     c = F.col(c) if isinstance(c, str) else c
-    piece = F.get(F.split(mask_ipv6(c), "[.]"), i - 1)
+    piece = F.get(F.split(mask_ipv6(c), r"\."), i - 1)
     return F.when(piece.rlike(r"^[0-9]+\z"), piece.try_cast("int"))
 
 

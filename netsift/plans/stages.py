@@ -31,7 +31,7 @@ from netsift.operators.validate import (
     check_types,
     enforce,
 )
-from netsift.session import bounded_broadcast
+from netsift.session import bounded_broadcast, compile_wide_rows
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,7 @@ def merge_capture_frames(frames) -> DataFrame:
 
 def type_connections(merged: DataFrame, schema=C.TYPED_CONN_SCHEMA) -> DataFrame:
     """Typed names and types by position; unparseable text becomes NULL."""
+    compile_wide_rows(merged.sparkSession)  # all later steps are as wide
     return type_by_position(merged, schema)
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+METHOD_LIMIT_CONF = "spark.sql.codegen.hugeMethodLimit"
+NO_METHOD_LIMIT, COMPILED_METHOD_LIMIT = "65535", "8000"
+
 # Rows below which a lookup table may be broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -38,6 +41,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def compile_wide_rows(spark: SparkSession) -> None:
+    """Let Spark run projections and aggregates over many columns compiled.
+
+    HotSpot only interprets methods above 8,000 bytes, and Spark puts a wide
+    projection into one method of up to 65,535. With the lower limit Spark splits
+    such a step into small methods. A limit that the session already has stays.
+    """
+    if spark.conf.get(METHOD_LIMIT_CONF) == NO_METHOD_LIMIT:
+        spark.conf.set(METHOD_LIMIT_CONF, COMPILED_METHOD_LIMIT)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back: later
     passes read the stored rows in parallel, and a lost executor costs a

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from netsift.operators.prune import profile_for_pruning
 from netsift.plans import stages, transform_jobs
+from netsift.session import METHOD_LIMIT_CONF
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -52,3 +53,16 @@ def test_pruning_profile_jobs_do_not_grow_with_width(spark):
     n = _jobs(spark, lambda: profile_for_pruning(narrow))
     assert n <= 2  # one aggregate: its map stage and its result
     assert _jobs(spark, lambda: profile_for_pruning(wide)) == n
+
+
+def test_wide_steps_run_compiled(spark):
+    """HotSpot compiles no method above 8,000 bytes; a limit set by the user stays."""
+    raw = spark.createDataFrame([("1",)], "a string")
+    before = spark.conf.get(METHOD_LIMIT_CONF)
+    try:
+        for given, expected in (("65535", "8000"), ("20000", "20000")):
+            spark.conf.set(METHOD_LIMIT_CONF, given)
+            stages.type_connections(raw, [("a", "int")])
+            assert spark.conf.get(METHOD_LIMIT_CONF) == expected
+    finally:
+        spark.conf.set(METHOD_LIMIT_CONF, before)
