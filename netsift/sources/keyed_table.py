@@ -1,9 +1,12 @@
 """A stored table with one row per key that deliveries are merged into.
 
-Rows lie in buckets by a hash of their key. A merge rewrites only the buckets that
-it has keys of, as a new version, and then stores a manifest with every bucket's
-version. The manifest's marker makes the whole merge visible at once: until then,
-and if the run stops, readers see the table as it was. Nothing is deleted.
+Rows lie in buckets by a hash of their key. A merge adds its own rows to their
+buckets, as a new version, and then stores a manifest with every bucket's versions;
+readers take each key's latest row from them. So a merge writes no more than it was
+given, and reads only the keys of the stored rows. A bucket is rewritten whole once
+its replaced rows outnumber the rows of an average bucket. The manifest's marker
+makes the whole merge visible at once: until then, and if the run stops, readers see
+the table as it was. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -13,16 +16,16 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netsift.operators.columns import col
-from netsift.operators.upsert import upsert_latest
 from netsift.session import create_marker, list_files, local_table, path_exists
 from netsift.sources.files import write_parquet
 
 VERSION, BUCKET = "_version", "_bucket"
+MANIFEST = "bucket int, version string, replaced bigint, stored bigint"
 
 
 @dataclass(frozen=True)
@@ -48,59 +51,79 @@ class KeyedTable:
     order: str
     buckets: int = 64
 
-    def _manifest(self, spark: SparkSession) -> tuple[dict[int, str], int]:
-        """Each bucket's current version, and the number of stored rows."""
+    def _last_manifest(self, spark: SparkSession) -> list:
+        """A row for each bucket: its versions, joined by commas, how many of their rows
+        are replaced by later ones, and the number of keys in the table."""
         folder = f"{self.root}/_merged"
         done = sorted(list_files(spark, folder)) if path_exists(spark, folder) else []
-        if not done:
-            return {}, 0
-        rows = spark.read.parquet(f"{self.root}/manifests/{done[-1]}").collect()
-        return {r["bucket"]: r["version"] for r in rows}, rows[0]["stored"]
+        return spark.read.schema(MANIFEST).parquet(f"{self.root}/manifests/{done[-1]}").collect() if done else []
+
+    def _manifest(self, spark: SparkSession) -> tuple[dict[int, str], int]:
+        """Each bucket's current versions, and the number of stored keys."""
+        rows = self._last_manifest(spark)
+        return {r["bucket"]: r["version"] for r in rows}, rows[0]["stored"] if rows else 0
 
     def _rows(self, spark: SparkSession, versions: dict[int, str]) -> DataFrame:
+        """All rows of the given versions, replaced ones too."""
         if not versions:
-            return spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
+            return spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0)).withColumn(VERSION, F.lit(""))
         stored = T.StructType([*self.schema, T.StructField(BUCKET, T.IntegerType()), T.StructField(VERSION, T.StringType())])
-        of = {v: [b for b, version in versions.items() if version == v] for v in set(versions.values())}
+        of: dict[str, list[int]] = {}
+        for bucket, joined in versions.items():
+            for version in joined.split(","):
+                of.setdefault(version, []).append(bucket)
         current = reduce(lambda a, b: a | b, [(F.col(VERSION) == v) & F.col(BUCKET).isin(b) for v, b in of.items()])
-        return spark.read.schema(stored).parquet(f"{self.root}/rows").where(current).drop(VERSION)
+        return spark.read.schema(stored).parquet(f"{self.root}/rows").where(current)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row with the greatest order, the last merged one if equal. The
+        rows of a bucket meet in one task, which can then write one file."""
+        names = [col(c) for c in self.schema.names]
+        latest = rows.repartition(BUCKET).groupBy(BUCKET, col(self.key).alias("_key")).agg(
+            F.max_by(F.struct(*names), F.struct(col(self.order), VERSION)).alias("_row")
+        )
+        return latest.select("_row.*", BUCKET)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as of the last finished merge."""
-        return self._rows(spark, self._manifest(spark)[0]).drop(BUCKET)
+        versions = self._manifest(spark)[0]
+        several = {b: v for b, v in versions.items() if "," in v}
+        single = self._rows(spark, {b: v for b, v in versions.items() if b not in several}).drop(VERSION)
+        rows = single.unionByName(self._latest(self._rows(spark, several))) if several else single
+        return rows.drop(BUCKET)
 
     def merge(self, rows: DataFrame) -> Merge:
         """Merge ``rows`` in. A key delivered several times counts once; merging
         the same rows again leaves the table as it is."""
         spark = rows.sparkSession
-        names = self.schema.names
-        versions, stored = self._manifest(spark)
+        before = {r["bucket"]: r for r in self._last_manifest(spark)}
+        stored = next((r["stored"] for r in before.values()), 0)
         bucket = F.pmod(F.xxhash64(col(self.key)), F.lit(self.buckets)).cast("int")
-        given = upsert_latest(None, rows.select(*[col(c) for c in names]), self.key, self.order).withColumn(BUCKET, bucket).persist()
-        try:
-            touched = [r[0] for r in given.select(BUCKET).distinct().collect()]
-            if not touched:
-                return Merge(0, 0, stored)
-            before = self._rows(spark, {b: v for b, v in versions.items() if b in touched})
-            both = before.withColumn("_new", F.lit(False)).unionByName(given.withColumn("_new", F.lit(True)))
-            # Rows of a bucket meet in one task, which then writes one file.
-            merged = both.repartition(BUCKET).groupBy(BUCKET, col(self.key).alias("_key")).agg(
-                F.max_by(F.struct(*[col(c) for c in names]), F.struct(col(self.order), "_new")).alias("_row"),
-                F.bool_or("_new").alias("_given"),
-                F.bool_or(~F.col("_new")).alias("_known"),
-            )
-            seen = Observation(f"merge-{uuid.uuid4().hex}")
-            merged = merged.observe(
-                seen, F.count_if(F.col("_given") & ~F.col("_known")).alias("inserted"), F.count_if(F.col("_given") & F.col("_known")).alias("updated")
-            )
-            version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-            write_parquet(merged.select("_row.*", BUCKET), f"{self.root}/rows/{VERSION}={version}", [BUCKET])
-            counts = seen.get
-            stored += counts["inserted"]
-            versions |= dict.fromkeys(touched, version)
-            manifest = local_table(spark, [(b, v, stored) for b, v in versions.items()], "bucket int, version string, stored bigint")
-            write_parquet(manifest, f"{self.root}/manifests/{version}")
-            create_marker(spark, f"{self.root}/_merged/{version}")
-            return Merge(counts["inserted"], counts["updated"], stored)
-        finally:
-            given.unpersist()
+        given = rows.select(*[col(c) for c in self.schema.names], bucket.alias(BUCKET), F.lit("").alias(VERSION))
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        write_parquet(self._latest(given), f"{self.root}/rows/{VERSION}={version}", [BUCKET])
+
+        buckets = range(self.buckets)
+        added = self._rows(spark, dict.fromkeys(buckets, version)).select(BUCKET, col(self.key).alias("_key"))
+        keys = dict(added.groupBy(BUCKET).count().collect())
+        if not keys:
+            return Merge(0, 0, stored)
+        known = self._rows(spark, {b: r["version"] for b, r in before.items() if b in keys}).select(col(self.key).alias("_known"))
+        met = added.join(known, F.col("_key").eqNullSafe(F.col("_known")), "left_semi")
+        updated = dict(met.groupBy(BUCKET).count().collect())
+        inserted = sum(keys.values()) - sum(updated.values())
+        stored += inserted
+
+        versions = {b: r["version"] for b, r in before.items()}
+        replaced = {b: (r["replaced"] or 0) + updated.get(b, 0) for b, r in before.items()}
+        versions |= {b: f"{versions[b]},{version}" if b in versions else version for b in keys}
+        worn = {b: versions[b] for b in keys if replaced.get(b, 0) * self.buckets > stored}
+        if worn:
+            whole = f"{version}-whole"
+            write_parquet(self._latest(self._rows(spark, worn)), f"{self.root}/rows/{VERSION}={whole}", [BUCKET])
+            versions |= dict.fromkeys(worn, whole)
+            replaced |= dict.fromkeys(worn, 0)
+        manifest = local_table(spark, [(b, v, replaced.get(b, 0), stored) for b, v in versions.items()], MANIFEST)
+        write_parquet(manifest, f"{self.root}/manifests/{version}")
+        create_marker(spark, f"{self.root}/_merged/{version}")
+        return Merge(inserted, sum(updated.values()), stored)

@@ -50,3 +50,21 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, table, monkeypatch):
     assert rows(table, spark) == [("a", 1, "x")]
     later = KeyedTable(table.root, table.schema, "uid", "at", buckets=4)  # as another session opens it
     assert later.merge(spark.createDataFrame([("b", 2, "y")], SCHEMA)) == Merge(1, 0, 2)
+
+
+def test_a_merge_writes_only_the_rows_it_was_given(spark, table):
+    def written() -> int:
+        return spark.read.parquet(f"{table.root}/rows").count()
+
+    table.merge(spark.createDataFrame([(f"k{k}", 1, None) for k in range(200)], SCHEMA))
+    assert table.merge(spark.createDataFrame([("k7", 2, "new"), ("n", 1, None)], SCHEMA)) == Merge(1, 1, 201)
+    assert written() == 202
+    assert len(rows(table, spark)) == 201 and ("k7", 2, "new") in rows(table, spark)
+
+
+def test_a_bucket_of_mostly_replaced_rows_is_rewritten(spark, table):
+    for at in range(1, 5):
+        table.merge(spark.createDataFrame([(f"k{k}", at, None) for k in range(40)], SCHEMA))
+    versions, stored = table._manifest(spark)
+    assert stored == 40 and max(v.count(",") for v in versions.values()) <= 2
+    assert rows(table, spark) == sorted((f"k{k}", 4, None) for k in range(40))
