@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netsift.operators.columns import col, type_by_position
-from netsift.session import replace_mode
+from netsift.session import replace_mode, work_dir
 
 CSV_OPTIONS = {
     "header": "true",
@@ -89,10 +89,11 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     """Write a folder holding exactly one headered CSV file (replaced when
     written again in this run).
 
-    Only the final write is one task; everything before it stays parallel
-    (a shuffle to one partition, not a coalesce of the whole plan).
+    Only the final write is one task. Everything before it stays parallel and is
+    stored as Parquet first, in which that task has far less to read than in
+    shuffled rows.
     """
-    write_csv(df.repartition(1), path)
+    write_csv(stored(df, "single-csv").coalesce(1), path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
@@ -104,6 +105,15 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a new shared folder and read back, for wide
+    tables that several passes read: each reads only the columns that it needs."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    write_parquet(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def store_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``column`` and return the stored
     table with the original column order and types. Readers filtering on

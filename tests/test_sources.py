@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from netsift.config import RAW_CONN_COLUMNS
-from netsift.sources import conn_log, landing
+from netsift.sources import conn_log, files, landing
 from netsift.sources.files import read_csv_raw, read_written_csv, write_csv, write_single_csv
 
 # A made-up labelled log: header comments, three records, one truncated
@@ -124,3 +124,11 @@ def test_line_numbers_are_exact_across_splits(spark, scratch_dir):
     for r in lines:
         k, _, i = r["line"].split("-")
         assert r["file_name"].endswith(f"big{k}.log") and r["line_no"] == int(i)
+
+
+def test_the_task_that_writes_a_single_csv_reads_no_shuffled_rows(spark, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(files, "write_csv", lambda df, path: written.append(df))
+    write_single_csv(spark.range(100).repartition(5), scratch_dir + "/one")
+    assert written[0].rdd.getNumPartitions() == 1 and written[0].count() == 100
+    assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
