@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from netsift.operators.columns import col
 
 EULER = 0.5772156649015329
+ROWS_AT_ONCE = 1024  # rows scored together; their products with all splits of a tree fit the cache
 NODE_SCHEMA = "tree int, node int, normal array<double>, threshold double, left int, right int, size long"
 SETTINGS_SCHEMA = "features array<string>, mean array<double>, scale array<double>, sample_size int, threshold double"
 
@@ -99,19 +100,35 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int, extended:
 
 
 def path_lengths(trees, x: np.ndarray) -> np.ndarray:
-    """Mean path length of each row over the trees."""
+    """Mean path length of each row over the trees.
+
+    One matrix product tests a block of rows against all splits of a tree. That is
+    many times faster than gathering the normals of the splits that each row meets.
+    """
     total = np.zeros(len(x))
     for normals, thresh, left, right, size in trees:
-        node = np.zeros(len(x), dtype=np.int64)
-        depth = np.zeros(len(x))
-        active = np.flatnonzero(left[node] >= 0)
-        while active.size:
-            nd = node[active]
-            go_left = np.einsum("ij,ij->i", x[active], normals[nd]) < thresh[nd]
-            node[active] = np.where(go_left, left[nd], right[nd])
-            depth[active] += 1
-            active = active[left[node[active]] >= 0]
-        total += depth + average_path(size[node])
+        splits = np.flatnonzero(left >= 0)
+        place = np.zeros(len(left), dtype=np.int64)  # a split's column in the product
+        place[splits] = np.arange(len(splits))
+        # The node after 2 * node + (row goes left); a row stays in its leaf.
+        after = np.repeat(np.arange(len(left)), 2)
+        after[2 * splits], after[2 * splits + 1] = right[splits], left[splits]
+        ends, levels, level = average_path(size), 0, splits[:1]
+        while level.size:
+            levels += 1
+            level = np.concatenate([left[level], right[level]])
+            ends[level] += levels
+            level = level[left[level] >= 0]
+        across, limits = normals[splits].T, thresh[splits]
+        for start in range(0, len(x), ROWS_AT_ONCE):
+            rows = x[start : start + ROWS_AT_ONCE]
+            node = np.zeros(len(rows), dtype=np.int64)
+            if levels:
+                goes_left = (rows @ across < limits).ravel()
+                first = np.arange(len(rows)) * len(splits)
+                for _ in range(levels):
+                    node = after[2 * node + goes_left[first + place[node]]]
+            total[start : start + ROWS_AT_ONCE] += ends[node]
     return total / len(trees)
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from netsift.models.isolation_forest import fit_isolation_forest
+from netsift.models.isolation_forest import ROWS_AT_ONCE, average_path, fit_isolation_forest, grow_tree, path_lengths
 from netsift.models.one_class_svm import fit_one_class_svm
 
 FEATURES = ["a", "b", "c"]
@@ -75,3 +76,20 @@ def test_models_round_trip_through_storage(spark, scratch_dir):
     svm.save(spark, scratch_dir + "/svm")
     back = OneClassSVMModel.load(spark, scratch_dir + "/svm")
     assert [r["decision"] for r in back.predict(probe).collect()] == [r["decision"] for r in svm.predict(probe).collect()]
+
+
+def test_path_lengths_equal_a_walk_down_each_tree():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(0, 9, (ROWS_AT_ONCE + 50, 4)).astype(float)
+    grown = [grow_tree(rows[: 64 * k], rng, 6) for k in range(1, 4)] + [grow_tree(rows[:1], rng, 6)]
+
+    def walk(nodes, row) -> float:
+        at, steps = nodes[0], 0
+        while at[3] >= 0:
+            at, steps = nodes[at[3] if row @ np.array(at[1]) < at[2] else at[4]], steps + 1
+        return steps + average_path([at[5]])[0]
+
+    trees = [tuple(np.array([n[i] for n in g], dtype=t) for i, t in ((1, float), (2, float), (3, int), (4, int), (5, float))) for g in grown]
+    expected = [np.mean([walk(g, row) for g in grown]) for row in rows]
+    assert np.allclose(path_lengths(trees, rows), expected)
+    assert len(path_lengths(trees, rows[:0])) == 0
