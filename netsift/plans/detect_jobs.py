@@ -18,11 +18,11 @@ from netsift.operators.metrics import confusion_matrix as matrix_of
 from netsift.operators.ranking import global_rank
 from netsift.operators.sampling import SampleSizeError, detector_sets, seeded_rank
 from netsift.plans import pipeline, stages
-from netsift.plans.fitted import Detector, fit_detector, fit_transformation
+from netsift.plans.fitted import Detector, fit_detector, fit_typed
 from netsift.plans.ingest_jobs import refresh_log_landing
 from netsift.plans.transform_jobs import merged, serve_features
 from netsift.session import checkpointed, local_table, work_dir
-from netsift.sources.files import store_partitioned, write_parquet
+from netsift.sources.files import store_partitioned, stored, write_parquet
 from netsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -344,8 +344,8 @@ def backtest(judged: DataFrame, features: list[str]) -> DataFrame:
 def backtest_detector_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the detector would have done in daily use: each day it is fitted on
     earlier benign traffic only and judges that day's connections."""
-    records = merged(spark, tables_dir)
-    encoded = fit_transformation(records).encode(records, ("ts",))
+    records = stored(stages.type_connections(merged(spark, tables_dir)), "typed")
+    encoded = fit_typed(records).encode_typed(records, ("ts",))
     dated = encoded.withColumn("event_day", utc_date("ts")).where("event_day is not null").drop("ts")
     return backtest(dated, [c for c in dated.columns if c not in (C.LABEL, "event_day")])
 

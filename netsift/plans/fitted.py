@@ -21,8 +21,8 @@ from netsift.operators.encode import CategoryModel
 from netsift.operators.history import CollapseModel, FlagRules, ReductionModel
 from netsift.operators.sampling import detector_sets
 from netsift.plans import stages
-from netsift.session import checkpointed, local_table, work_dir
-from netsift.sources.files import store_partitioned, write_parquet
+from netsift.session import local_table, work_dir
+from netsift.sources.files import store_partitioned, stored, write_parquet
 
 
 def _tuples(value):
@@ -45,7 +45,10 @@ class FittedTransformation:
         with. Rows with NULL in a feature are left out; duplicates stay.
         """
         further = merged.dtypes[len(C.TYPED_CONN_SCHEMA) :]
-        typed = stages.type_connections(merged, [*C.TYPED_CONN_SCHEMA, *further])
+        return self.encode_typed(stages.type_connections(merged, [*C.TYPED_CONN_SCHEMA, *further]), keep)
+
+    def encode_typed(self, typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """The same for records that are typed already."""
         kept = [F.struct(*[col(c) for c in keep]).alias("_kept")] if keep else []
         features = stages.complete_rows(
             stages.transform_features(typed.select(*[col(c) for c in self.columns], *kept), self.history)
@@ -69,7 +72,13 @@ class FittedTransformation:
 
 def fit_transformation(merged: DataFrame) -> FittedTransformation:
     """Learn the transformation from merged records."""
-    cleaned = stages.clean_typed(checkpointed(stages.type_connections(merged))).table
+    return fit_typed(stored(stages.type_connections(merged), "typed"))
+
+
+def fit_typed(typed: DataFrame) -> FittedTransformation:
+    """Learn the transformation from typed records. They are read several times, so
+    they should be stored."""
+    cleaned = stages.clean_typed(typed).table
     features = stages.engineer_features(cleaned)
     return FittedTransformation(tuple(cleaned.columns), features.history, stages.serve_features(features.table).categories)
 
@@ -98,7 +107,8 @@ class Detector:
 def fit_detector(merged: DataFrame, seed: int, contamination: float = 0.1) -> Detector:
     """Learn the transformation, serve the records once, and fit the forest on
     the benign training set drawn from them."""
-    transformation = fit_transformation(merged)
-    served = store_partitioned(transformation.encode(merged).dropDuplicates(), work_dir(merged.sparkSession, "served"), C.LABEL)
+    typed = stored(stages.type_connections(merged), "typed")
+    transformation = fit_typed(typed)
+    served = store_partitioned(transformation.encode_typed(typed).dropDuplicates(), work_dir(merged.sparkSession, "served"), C.LABEL)
     train = detector_sets(served, seed).where(F.col("set") == "train")
     return Detector(transformation, fit_isolation_forest(train, served.columns[1:], contamination=contamination))

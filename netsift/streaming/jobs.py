@@ -20,8 +20,8 @@ from netsift.functions.parse import strict_double
 from netsift.functions.time import epoch_seconds, utc_date, utc_hour_start
 from netsift.operators.columns import col
 from netsift.plans import stages
-from netsift.session import bounded_broadcast, checkpointed, work_dir
-from netsift.sources.files import store_partitioned
+from netsift.session import bounded_broadcast, work_dir
+from netsift.sources.files import store_partitioned, stored
 from netsift.sources.tables import read_table, table_path
 from netsift.streaming.sinks import has_batches, latest_per_key, read_batches, write_batch
 from netsift.streaming.sources import file_stream, run_to_end
@@ -171,7 +171,7 @@ def fitted_serving(spark: SparkSession, tables_dir: str) -> ServingState:
     """Learn the cleaning, feature and encoding state from the batch table."""
     captures = read_table(spark, tables_dir, "captures")
     merged = stages.merge_landed(read_table(spark, tables_dir, "conn_raw", spread_scan=True), captures)
-    cleaned = stages.clean_typed(checkpointed(stages.type_connections(merged)))
+    cleaned = stages.clean_typed(stored(stages.type_connections(merged), "typed"))
     feats = stages.engineer_features(cleaned.table)
     served = stages.serve_features(feats.table)
     return ServingState(captures, cleaned.profile.dropped, feats.history, served.categories, served.table)
