@@ -20,9 +20,9 @@ from netsift.operators.history import FlagRules, fit_collapse, fit_reduction, ra
 from netsift.operators.drift import daily_drift
 from netsift.operators.prune import column_statistics, judge_statistics, profile_for_pruning, prune_report
 from netsift.plans import stages
-from netsift.session import checkpointed, local_table, work_dir
+from netsift.session import local_table, work_dir
 from netsift.sources import landing
-from netsift.sources.files import store_partitioned
+from netsift.sources.files import store_partitioned, stored
 from netsift.sources.tables import read_table
 
 
@@ -39,9 +39,9 @@ def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed table stored once in the checkpoint folder, for jobs that
-    read it several times (fits, then the transform)."""
-    return checkpointed(typed(spark, tables_dir))
+    """The typed table stored once, for jobs that read it several times (fits,
+    then the transform)."""
+    return stored(typed(spark, tables_dir), "typed")
 
 
 def stage_store(spark: SparkSession):
@@ -92,8 +92,9 @@ def cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, tables_dir: str) -> stages.FeatureResult:
-    """The feature table with its checks and history model; nothing is stored."""
-    return stages.engineer_features(cleaned_table(spark, tables_dir))
+    """The feature table with its checks and history model, made from typed records
+    that are stored once."""
+    return stages.engineer_features(stages.clean_typed(typed_stage(spark, tables_dir)).table)
 
 
 def serve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
