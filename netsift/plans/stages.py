@@ -271,7 +271,8 @@ def serve_features(features: DataFrame, dedupe: bool = True, allowed=C.ENCODABLE
     metrics = seen.get
     log.info("serve: %s of %s rows excluded for NULL values", metrics["excluded"], metrics["rows"])
     encoded = encode_rows(features, model)
-    table = encoded.dropDuplicates() if dedupe else encoded
+    # Every label is known, so equal features are equal served rows; these are wider.
+    table = encode_rows(features.select(*[col(c) for c in (*ints, *texts)]).dropDuplicates(), model) if dedupe else encoded
     return ServeResult(table, model, type_check, encoded, int(metrics["rows"]), int(metrics["excluded"]))
 
 

@@ -342,12 +342,11 @@ def validate_served_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def served_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served rows per class and the duplicates removed from each."""
-    served = stages.serve_features(features(spark, tables_dir).table)
-    before = served.encoded.groupBy(C.LABEL).agg(F.count(F.lit(1)).alias("before_dedupe"))
-    after = served.table.groupBy(C.LABEL).agg(F.count(F.lit(1)).alias("served"))
-    return after.join(before, C.LABEL).select(
-        C.LABEL, "served", "before_dedupe", (F.col("before_dedupe") - F.col("served")).alias("removed")
-    )
+    encoded = stages.serve_features(stored(features(spark, tables_dir).table, "features")).encoded
+    # Equal rows are counted as they are merged, so one pass gives both numbers.
+    distinct = encoded.groupBy(*[col(c) for c in encoded.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    balance = distinct.groupBy(C.LABEL).agg(F.count(F.lit(1)).alias("served"), F.sum("_n").alias("before_dedupe"))
+    return balance.select(C.LABEL, "served", "before_dedupe", (F.col("before_dedupe") - F.col("served")).alias("removed"))
 
 
 def history_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from netsift import config as C
 from netsift.plans import transform_jobs
 from netsift.sources.tables import read_table
 from netsift.streaming import jobs
@@ -35,3 +36,23 @@ def test_streamed_records_are_scored(spark, data_root):
     known = {r["uid"] for r in read_table(spark, tables, "conn_raw").select("uid").collect()}
     assert rows and {r["uid"] for r in rows} <= known
     assert all(r["truth"] in (1, -1) and r["prediction"] in (1, -1) and 0 <= r["score"] <= 1 for r in rows)
+
+
+def test_served_rows_and_duplicates_are_counted_in_one_pass(spark, scratch_dir, capsys):
+    def record(uid, host, label, capture=1):  # made up for this test
+        known = {"ts": "1769990400.5", "uid": uid, "id_orig_h": host, "id_orig_p": "4000", "id_resp_h": "10.0.0.1", "id_resp_p": "80",
+                 "proto": "tcp", "orig_pkts": "3", "conn_state": "SF", "history": "S", "label": label}
+        return [known.get(c, "-") for c in C.RAW_CONN_COLUMNS] + [capture]
+
+    rows = [record("C1", "10.0.0.2", "Benign"), record("C2", "10.0.0.2", "Benign"), record("C3", "10.0.0.3", "Benign"),
+            record("C4", "10.0.0.2", "Malicious"), record("C5", "10.0.0.2", "Malicious"), record("C6", "10.0.0.2", "Malicious"),
+            record("C7", None, "Malicious"), record("C8", "10.0.0.2", "Malicious", capture=2)]
+    schema = ", ".join(f"{c} string" for c in C.RAW_CONN_COLUMNS) + ", capture_id bigint"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/conn_raw.parquet")
+    captures = spark.createDataFrame([(1, 1, "Benign"), (2, 2, "Benign")], "capture_id bigint, class_code int, benign_value string")
+    captures.write.parquet(f"{scratch_dir}/captures.parquet")
+    balance = transform_jobs.served_class_balance(spark, scratch_dir)
+    capsys.readouterr()
+    balance.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert {tuple(r) for r in balance.collect()} == {(0, 2, 3, 1), (1, 1, 3, 2), (2, 1, 1, 0)}
