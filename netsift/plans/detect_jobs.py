@@ -18,9 +18,9 @@ from netsift.operators.metrics import confusion_matrix as matrix_of
 from netsift.operators.ranking import global_rank
 from netsift.operators.sampling import SampleSizeError, detector_sets, seeded_rank
 from netsift.plans import pipeline, stages
-from netsift.plans.fitted import Detector, fit_detector, fit_typed
+from netsift.plans.fitted import Detector, fit_detector, fit_typed, fit_typed_detector
 from netsift.plans.ingest_jobs import refresh_log_landing
-from netsift.plans.transform_jobs import merged, serve_features
+from netsift.plans.transform_jobs import merged, serve_features, typed_stage
 from netsift.session import checkpointed, local_table, work_dir
 from netsift.sources.files import store_partitioned, stored, write_parquet
 from netsift.sources.tables import read_table
@@ -241,7 +241,12 @@ def iiot_as_connection_features(records: DataFrame, feats, categories) -> DataFr
 def stored_detector(spark: SparkSession, tables_dir: str, root: str) -> Detector:
     """The detector learned from the landed connections, stored under ``root``
     and loaded from there, as a later session would."""
-    fit_detector(merged(spark, tables_dir), SEED).save(spark, f"{root}/detector")
+    return reloaded(fit_detector(merged(spark, tables_dir), SEED), spark, root)
+
+
+def reloaded(detector: Detector, spark: SparkSession, root: str) -> Detector:
+    """The detector as stored under ``root`` and loaded from there."""
+    detector.save(spark, f"{root}/detector")
     return Detector.load(spark, f"{root}/detector")
 
 
@@ -270,8 +275,9 @@ def detect_in_new_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_infected_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every originating address with its connections and those flagged, the
     device with most flagged ones first."""
-    detector = stored_detector(spark, tables_dir, work_dir(spark, "infected-devices"))
-    encoded = detector.transformation.encode(merged(spark, tables_dir), ("idOrigH", "ts"))
+    records = typed_stage(spark, tables_dir)
+    detector = reloaded(fit_typed_detector(records, SEED), spark, work_dir(spark, "infected-devices"))
+    encoded = detector.transformation.encode_typed(records, ("idOrigH", "ts"))
     # Equal connections of a device are counted first and scored once.
     features = [c for c in encoded.columns if c not in (C.LABEL, "idOrigH", "ts")]
     alike = encoded.groupBy("idOrigH", *features).agg(

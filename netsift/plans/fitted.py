@@ -78,9 +78,16 @@ def fit_transformation(merged: DataFrame) -> FittedTransformation:
 def fit_typed(typed: DataFrame) -> FittedTransformation:
     """Learn the transformation from typed records. They are read several times, so
     they should be stored."""
+    return fit_and_serve(typed)[0]
+
+
+def fit_and_serve(typed: DataFrame) -> tuple[FittedTransformation, DataFrame]:
+    """The transformation learned from typed records, and their served rows without
+    duplicates. The features are computed once and stored for both."""
     cleaned = stages.clean_typed(typed).table
     features = stages.engineer_features(cleaned)
-    return FittedTransformation(tuple(cleaned.columns), features.history, stages.serve_features(features.table).categories)
+    served = stages.serve_features(stored(features.table, "features"))
+    return FittedTransformation(tuple(cleaned.columns), features.history, served.categories), served.table
 
 
 @dataclass(frozen=True)
@@ -107,8 +114,12 @@ class Detector:
 def fit_detector(merged: DataFrame, seed: int, contamination: float = 0.1) -> Detector:
     """Learn the transformation, serve the records once, and fit the forest on
     the benign training set drawn from them."""
-    typed = stored(stages.type_connections(merged), "typed")
-    transformation = fit_typed(typed)
-    served = store_partitioned(transformation.encode_typed(typed).dropDuplicates(), work_dir(merged.sparkSession, "served"), C.LABEL)
+    return fit_typed_detector(stored(stages.type_connections(merged), "typed"), seed, contamination)
+
+
+def fit_typed_detector(typed: DataFrame, seed: int, contamination: float = 0.1) -> Detector:
+    """The same for records that are typed already. They should be stored."""
+    transformation, served = fit_and_serve(typed)
+    served = store_partitioned(served, work_dir(typed.sparkSession, "served"), C.LABEL)
     train = detector_sets(served, seed).where(F.col("set") == "train")
     return Detector(transformation, fit_isolation_forest(train, served.columns[1:], contamination=contamination))

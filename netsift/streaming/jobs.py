@@ -173,7 +173,7 @@ def fitted_serving(spark: SparkSession, tables_dir: str) -> ServingState:
     merged = stages.merge_landed(read_table(spark, tables_dir, "conn_raw", spread_scan=True), captures)
     cleaned = stages.clean_typed(stored(stages.type_connections(merged), "typed"))
     feats = stages.engineer_features(cleaned.table)
-    served = stages.serve_features(feats.table)
+    served = stages.serve_features(stored(feats.table, "features"))
     return ServingState(captures, cleaned.profile.dropped, feats.history, served.categories, served.table)
 
 

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from netsift.plans import detect_jobs, transform_jobs
-from netsift.plans.fitted import Detector, FittedTransformation, fit_transformation
+from netsift.plans import detect_jobs, stages, transform_jobs
+from netsift.plans.fitted import Detector, FittedTransformation, fit_and_serve, fit_transformation
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,14 @@ def test_training_sets_are_judged_on_the_same_rows(spark, tables):
         support.setdefault((r["test_set"], r["metric"]), set()).add(r["support"])
     assert len(rows) == 20 and all(len(s) == 1 for s in support.values())
     assert support["test_1", "1"] == support["test_1", "-1"]
+
+
+def test_records_are_served_from_the_features_they_are_learned_from(merged, capsys):
+    typed = stages.type_connections(merged)
+    fitted, served = fit_and_serve(typed)
+    expected = fitted.encode_typed(typed).dropDuplicates()
+    assert served.columns == expected.columns
+    assert Counter(map(tuple, served.collect())) == Counter(map(tuple, expected.collect()))
+    capsys.readouterr()
+    served.explain()
+    assert "RLIKE" not in capsys.readouterr().out.upper()  # no text is parsed again
