@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netsift.functions.parse import digits_at_ends
 
 MASKED_ADDRESS = "0.0.0.0"
 
@@ -22,7 +23,7 @@ def octet(c, i: int) -> Column:
     compiled anew for every row.)"""
     c = F.col(c) if isinstance(c, str) else c
     piece = F.get(F.split(mask_ipv6(c), r"\."), i - 1)
-    return F.when(piece.rlike(r"^[0-9]+\z"), piece.try_cast("int"))
+    return F.when(digits_at_ends(piece), piece.try_cast("int"))
 
 
 def octet_columns(name: str, source=None) -> list[Column]:

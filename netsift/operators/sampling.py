@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.operators.columns import col
+from netsift.session import checkpointed
 
 BUCKET_BITS = 16
 
@@ -31,7 +32,8 @@ def seeded_rank(df: DataFrame, seed: int, group_col: str | None = None, name: st
     h = F.xxhash64(F.lit(seed), *[col(c) for c in cols])
     keyed = df.select("*", h.alias("_h"), F.shiftrightunsigned(h, 64 - BUCKET_BITS).alias("_b"))
     groups = [group_col] if group_col else []
-    hist = keyed.groupBy(*[col(g) for g in groups], "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # Read for the sizes, then for the offsets; stored, so that the rows are hashed once for both.
+    hist = checkpointed(keyed.groupBy(*[col(g) for g in groups], "_b").agg(F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(*[col(g) for g in groups]).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = hist.select(*[col(g) for g in groups], "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     sizes = {(r[group_col] if group_col else None): int(r["n"]) for r in

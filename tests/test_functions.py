@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from netsift.functions.addresses import octet_columns
 from netsift.functions.flags import first_flag
-from netsift.functions.parse import strict_double, strict_int
+from netsift.functions.parse import strict_bigint, strict_double, strict_int
 from netsift.functions.ports import bucket_port
 from netsift.functions.states import collapse_conn_state
 from netsift.functions.time import utc_date, utc_hour_start
@@ -74,3 +74,15 @@ def test_a_line_end_is_not_part_of_a_number(spark):
 def test_times_outside_the_calendar_have_no_day_or_hour(spark):
     rows = values(spark, [1.77e15, -1e18, 3600.0], "double").select(utc_date("v"), utc_hour_start("v")).collect()
     assert [tuple(map(str, r)) for r in rows] == [("None",) * 2] * 2 + [("1970-01-01", "1970-01-01 01:00:00")]
+
+
+def test_only_digits_make_a_whole_number_and_no_pattern_is_matched(spark):
+    texts = ["7", "-7", "007", "-", "--7", "7-", "+7", " 7", "7 ", "7\t", "1 2", "1.5", "1e5", "7L", "1\u06631", "4294967296", "", None]
+    whole = [7, -7, 7] + [None] * 12 + [4294967296, None, None]
+    read = values(spark, texts).select(strict_bigint("v"), strict_int("v"), octet_columns("v")[0])
+    got = [tuple(r) for r in read.collect()]
+    assert [r[0] for r in got] == whole
+    assert [r[1] for r in got] == [None if n == 4294967296 else n for n in whole]
+    octets = dict(zip(texts, (r[2] for r in got)))
+    assert (octets["007"], octets["1.5"], octets["-7"], octets["7 "], octets["4294967296"]) == (7, 1, None, None, None)
+    assert "RLIKE" not in read._jdf.queryExecution().optimizedPlan().toString()

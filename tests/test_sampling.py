@@ -54,6 +54,19 @@ def test_seeded_rank_is_a_permutation(spark):
     assert sizes == {0: 203, 1: 150, 2: 90}
 
 
+def test_seeded_rank_reads_the_rows_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    ranked, _ = seeded_rank(spark.range(100).mapInPandas(counted, "id bigint"), 9)
+    assert len(ranked.collect()) == 100
+    assert read.value == 200
+
+
 def test_global_rank_matches_a_sort(spark):
     df = spark.range(5000).selectExpr("id", "(id * 7919) % 101 AS k").repartition(9)
     ranked = global_rank(df, [F.col("k").desc(), F.col("id").asc()]).collect()
