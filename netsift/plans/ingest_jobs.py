load_daily_deliveries: read the stored keys once for all days

Symptom: Every day's merge read the keys of the whole stored table again, so a backlog of days cost its length times the table.
Evidence: For 1.78 million records over 18 days, a run read 25.8 million rows, with 17 sort-merge joins and 673 MB shuffled.
Fix: KeyedTable.merge_each writes each day's rows as before, then reads the keys of the old and new rows once and finds the delivery that brought each key first. Each day is still committed on its own and in order; merge() is the case of one delivery.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1604 -> 1167 s, shuffle 6.82 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.41 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 6759 -> 5023 s, shuffle 41.40 -> 18.41 GB, spill 14.11 -> 14.11 GB, read 33.87 -> 14.32 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1588 -> 1178 s, shuffle 6.82 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.41 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -247,10 +247,9 @@ def load_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = utc_date(epoch_seconds("arrived_at", raw.schema["arrived_at"].dataType))
     # Arrivals are stored by day once, so loading a day reads only its own rows.
     arrivals = store_partitioned(raw.withColumn("arrival_day", day), f"{root}/arrivals", "arrival_day")
-    report = []
-    for arrival_day, delivered in sorted(arrivals.groupBy("arrival_day").count().collect()):
-        done = table.merge(arrivals.where(F.col("arrival_day") == arrival_day))
-        report.append((arrival_day, delivered, done.inserted, done.updated, done.stored))
+    days = sorted(arrivals.groupBy("arrival_day").count().collect())
+    merges = table.merge_each([arrivals.where(F.col("arrival_day") == arrival_day) for arrival_day, _ in days])
+    report = [(*day, done.inserted, done.updated, done.stored) for day, done in zip(days, merges)]
     return local_table(spark, report, "arrival_day date, delivered bigint, inserted bigint, updated bigint, stored bigint")
 
 

@@ -68,3 +68,44 @@ def test_a_bucket_of_mostly_replaced_rows_is_rewritten(spark, table):
     versions, stored = table._manifest(spark)
     assert stored == 40 and max(v.count(",") for v in versions.values()) <= 2
     assert rows(table, spark) == sorted((f"k{k}", 4, None) for k in range(40))
+
+
+def test_deliveries_merged_together_do_what_single_merges_do(spark, table, scratch_dir):
+    given = [
+        [("a", 1, "x"), ("b", 1, "x"), (None, 1, "x")],
+        [("b", 2, "y"), ("b", 2, "y"), ("c", 2, None)],
+        [],
+        [("a", 0, "late"), (None, 4, "z"), ("d", 4, "z"), ("c", 4, "z")],
+    ]
+    frames = [spark.createDataFrame(rows, SCHEMA) for rows in given]
+    single = KeyedTable(f"{scratch_dir}/single", table.schema, "uid", "at", buckets=4)
+    for t in (table, single):
+        t.merge(spark.createDataFrame([("d", 1, "first")], SCHEMA))
+    assert table.merge_each(frames) == [single.merge(f) for f in frames] == [Merge(3, 0, 4), Merge(1, 1, 5), Merge(0, 0, 5), Merge(0, 4, 5)]
+    assert sorted(map(str, table.read(spark).collect())) == sorted(map(str, single.read(spark).collect()))
+    assert table.merge_each([]) == []
+
+
+def test_stored_keys_are_read_once_for_deliveries_merged_together(spark, table, monkeypatch):
+    reads, read = [], KeyedTable._rows
+    monkeypatch.setattr(KeyedTable, "_rows", lambda self, *given: reads.append(given) or read(self, *given))
+    frames = [spark.createDataFrame([(f"k{day}-{k}", day, None) for k in range(9)], SCHEMA) for day in range(4)]
+    assert table.merge_each(frames)[-1] == Merge(9, 0, 36)
+    assert len(reads) == 1
+
+
+def test_a_stop_between_deliveries_leaves_the_earlier_ones(spark, table, monkeypatch):
+    made = []
+
+    def second_stops(session, path):
+        if made:
+            raise KeyboardInterrupt
+        made.append(path)
+        create(session, path)
+
+    create = keyed_table.create_marker
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(keyed_table, "create_marker", second_stops)
+        table.merge_each([spark.createDataFrame([(uid, 1, None)], SCHEMA) for uid in "ab"])
+    assert rows(table, spark) == [("a", 1, None)]
+    assert table.merge(spark.createDataFrame([("b", 1, None)], SCHEMA)) == Merge(1, 0, 2)
