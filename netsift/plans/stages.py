@@ -292,9 +292,10 @@ def encode_rows(features: DataFrame, model: CategoryModel) -> DataFrame:
     return kept.select(*[col(c) for c in ints], *[e for t in texts for e in model.indicators(t)])
 
 
-def readiness_check(served: DataFrame, raise_on_failure: bool = True) -> list:
-    """Every served column int without NULL or NaN (one aggregate)."""
-    rows = check_model_ready(served)
+def readiness_check(served: DataFrame, raise_on_failure: bool = True, missing: dict | None = None) -> list:
+    """Every served column int without NULL or NaN (one aggregate, unless the
+    ``missing`` values of each column are counted already)."""
+    rows = check_model_ready(served, missing)
     bad = [r[0] for r in rows if not r[-1]]
     enforce(not bad, f"served columns {bad} are not model-ready", raise_on_failure)
     return rows

@@ -6,7 +6,7 @@ Every job takes the Spark session and the folder holding the tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from netsift import config as C
@@ -17,6 +17,7 @@ from netsift.functions.time import utc_date
 from netsift.operators import encode, profile
 from netsift.operators.columns import col, column_kind, filter_class
 from netsift.operators.history import FlagRules, fit_collapse, fit_reduction, rare_round
+from netsift.operators.profile import missing_expr
 from netsift.operators.drift import daily_drift
 from netsift.operators.prune import column_statistics, judge_statistics, profile_for_pruning, prune_report
 from netsift.plans import stages
@@ -99,9 +100,12 @@ def features(spark: SparkSession, tables_dir: str) -> stages.FeatureResult:
 
 def serve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-integer served table, checked and stored (partitioned by class)."""
-    served = stages.serve_features(engineer_features(spark, tables_dir))
+    served = stages.serve_features(engineer_features(spark, tables_dir)).table
+    # Missing values are counted while the table is written, so checking it needs no pass.
+    seen = Observation("served")
+    counted = served.observe(seen, *[F.count_if(missing_expr(served, c)).alias(c) for c in served.columns])
     store = stage_store(spark)
-    store.write(spark, "serve", served.table, check=stages.readiness_check)
+    store.write(spark, "serve", counted, check=lambda table: stages.readiness_check(table, missing=seen.get))
     return store.read(spark, "serve")
 
 

@@ -91,9 +91,9 @@ def write_single_csv(df: DataFrame, path: str) -> None:
 
     Only the final write is one task. Everything before it stays parallel and is
     stored as Parquet first, in which that task has far less to read than in
-    shuffled rows.
+    shuffled rows; a table that is stored like that already isn't copied.
     """
-    write_csv(stored(df, "single-csv").coalesce(1), path)
+    write_csv(stored(df, "single-csv", copy=False).coalesce(1), path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
@@ -105,9 +105,23 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` is all rows of stored Parquet files, with nothing to compute."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return (
+        source.nodeName() == "LogicalRelation"
+        and source.relation().toString() == "parquet"
+        and plan.outputSet().subsetOf(source.outputSet())
+    )
+
+
+def stored(df: DataFrame, name: str, copy: bool = True) -> DataFrame:
     """``df`` written once as Parquet to a new shared folder and read back, for wide
-    tables that several passes read: each reads only the columns that it needs."""
+    tables that several passes read: each reads only the columns that it needs.
+    Without ``copy``, a table that is stored already is returned as it is."""
+    if not copy and is_stored(df):
+        return df
     spark = df.sparkSession
     path = work_dir(spark, name)
     write_parquet(df, path)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from netsift.operators import validate
 from netsift.operators.prune import profile_for_pruning
 from netsift.plans import stages, transform_jobs
 from netsift.session import METHOD_LIMIT_CONF
@@ -66,3 +68,14 @@ def test_wide_steps_run_compiled(spark):
             assert spark.conf.get(METHOD_LIMIT_CONF) == expected
     finally:
         spark.conf.set(METHOD_LIMIT_CONF, before)
+
+
+def test_the_served_table_is_checked_without_reading_it_again(spark, data_root, monkeypatch):
+    checked, passes = [], []
+    check, count = stages.check_model_ready, validate.model_ready_metrics
+    monkeypatch.setattr(stages, "check_model_ready", lambda *given: checked.extend(check(*given)) or check(*given))
+    monkeypatch.setattr(validate, "model_ready_metrics", lambda df: passes.append(df) or count(df))
+    served = transform_jobs.serve_features(spark, str(data_root / "sf0.001"))
+    assert [row[:3] for row in checked] == [(c, "int", 0) for c in served.columns] and not passes
+    with pytest.raises(validate.ValidationError):
+        stages.readiness_check(served, missing={c: int(c == "label") for c in served.columns})

@@ -132,3 +132,19 @@ def test_the_task_that_writes_a_single_csv_reads_no_shuffled_rows(spark, scratch
     write_single_csv(spark.range(100).repartition(5), scratch_dir + "/one")
     assert written[0].rdd.getNumPartitions() == 1 and written[0].count() == 100
     assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stored_table_is_not_copied_for_a_single_csv(spark, scratch_dir, monkeypatch):
+    rows = spark.range(100).selectExpr("CAST(id % 3 AS INT) AS label", "CAST(id AS INT) AS n", "IF(id > 5, id, NULL) AS m")
+    rows.write.partitionBy("label").parquet(scratch_dir + "/t")
+    table = spark.read.parquet(scratch_dir + "/t")
+    selected = table.select(table["label"].cast("int").alias("label"), "m", "n")
+    copies, write = [], files.write_parquet
+    monkeypatch.setattr(files, "write_parquet", lambda df, path, *by: copies.append(path) or write(df, path, *by))
+    write_single_csv(selected, scratch_dir + "/one")
+    assert not copies and len([f for f in os.listdir(scratch_dir + "/one") if f.startswith("part-")]) == 1
+    back = files.read_csv_schema(spark, scratch_dir + "/one", selected.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.select("label", "m", "n").collect()))
+    for k, other in enumerate((table.where("n > 5"), table.selectExpr("n + 1 AS n"), table.distinct(), back)):
+        write_single_csv(other, f"{scratch_dir}/other{k}")
+        assert len(copies) == k + 1
